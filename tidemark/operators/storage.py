@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.session import pickle_by_value
+
 DATA = "DATA"
 POSITION_DELETES = "POSITION_DELETES"
 EQUALITY_DELETES = "EQUALITY_DELETES"
@@ -188,4 +190,5 @@ def compaction_bin_packing(files: DataFrame, target_bytes: int = MESSAGE_TABLE_T
 
     schema = ("file_path string, table_name string, partition_value string, bin_no int, "
               "bin_bytes bigint")
+    pickle_by_value(__name__)
     return candidates.groupBy(*_PART).applyInPandas(pack, schema)

@@ -83,3 +83,134 @@ def partition_values_all_transforms(spark: SparkSession, root: str) -> DataFrame
 def export_current_rows_as_json(spark: SparkSession, root: str) -> DataFrame:
     """Current rows as JSON messages under the wire names."""
     return C.export_rows_as_json(C.resolve(valid_change_log(spark, root)))
+
+
+# Reference SQL (DuckDB) for these jobs, over the change log registered as a view.
+# Valid, distinct changes and the winner order shared by the queries below.
+_VALID = """
+WITH v AS (
+  SELECT * REPLACE (upper(trim(op)) AS op) FROM (SELECT DISTINCT * FROM change_log)
+  WHERE id IS NOT NULL AND upper(trim(op)) IN ('U', 'D'))
+"""
+_PAYLOAD = "type, message, rawDatetime, processId, clientId, processedDatetime"
+_WINNER = "row_number() OVER (PARTITION BY table_name, id ORDER BY load_id DESC, seq DESC, change_id DESC)"
+
+CURRENT_ROWS_SQL = _VALID + f"""
+SELECT table_name, id, {_PAYLOAD}, load_id, seq
+FROM (SELECT *, {_WINNER} AS rn FROM v) WHERE rn = 1 AND op = 'U'
+"""
+
+ROWS_AS_OF_LOAD_23_SQL = _VALID + f"""
+SELECT table_name, id, {_PAYLOAD}, load_id, seq
+FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 23) WHERE rn = 1 AND op = 'U'
+"""
+
+ROWS_AS_OF_TIME_SQL = _VALID + f"""
+SELECT table_name, id, {_PAYLOAD}, load_id, seq
+FROM (SELECT *, {_WINNER} AS rn FROM v WHERE loaded_at <= TIMESTAMP '2026-03-05 12:00:00')
+WHERE rn = 1 AND op = 'U'
+"""
+
+NET_CHANGES_SINCE_40_SQL = _VALID + f"""
+SELECT table_name, id, op, load_id, seq, {_PAYLOAD}
+FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id > 40) WHERE rn = 1
+"""
+
+DELETED_KEYS_SQL = _VALID + f"""
+SELECT table_name, id, load_id AS deleted_in_load, n_changes
+FROM (SELECT *, {_WINNER} AS rn, count(*) OVER (PARTITION BY table_name, id) AS n_changes FROM v)
+WHERE rn = 1 AND op = 'D'
+"""
+
+HOT_KEYS_SQL = _VALID + """
+SELECT table_name, rank, id, n_changes FROM (
+  SELECT table_name, id, n_changes,
+         row_number() OVER (PARTITION BY table_name ORDER BY n_changes DESC, id)::INT AS rank
+  FROM (SELECT table_name, id, count(*) AS n_changes FROM v GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+LOAD_HISTORY_SQL = _VALID + """
+, loads AS (
+  SELECT table_name, load_id, max(loaded_at) AS loaded_at, count(*) AS n_changes,
+         count(*) FILTER (WHERE op = 'U') AS n_upserts, count(*) FILTER (WHERE op = 'D') AS n_deletes
+  FROM v GROUP BY ALL),
+state AS (
+  SELECT l.table_name, l.load_id AS at_load, v.op,
+         row_number() OVER (PARTITION BY l.table_name, l.load_id, v.id
+                            ORDER BY v.load_id DESC, v.seq DESC, v.change_id DESC) AS rn
+  FROM loads l JOIN v ON v.table_name = l.table_name AND v.load_id <= l.load_id),
+live AS (SELECT table_name, at_load, count(*) FILTER (WHERE op = 'U') AS live_rows
+         FROM state WHERE rn = 1 GROUP BY ALL)
+SELECT l.table_name, l.load_id, l.loaded_at, l.n_changes, l.n_upserts, l.n_deletes,
+       sum(l.n_changes) OVER (PARTITION BY l.table_name ORDER BY l.load_id) AS running_changes,
+       live.live_rows
+FROM loads l JOIN live ON live.table_name = l.table_name AND live.at_load = l.load_id
+"""
+
+_SURVIVORS = """
+, loads AS (SELECT table_name, load_id, max(loaded_at) AS loaded_at FROM v GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY load_id DESC)::INT
+                    AS newest_rank FROM loads),
+survivors AS (SELECT * FROM ranked
+              WHERE loaded_at >= TIMESTAMP '2026-03-09 00:30:00' - INTERVAL 1 HOUR OR newest_rank <= 3)
+"""
+
+SURVIVING_LOADS_SQL = _VALID + _SURVIVORS + """
+SELECT table_name, load_id, loaded_at, newest_rank FROM survivors
+"""
+
+EXPIRED_HISTORY_SQL = _VALID + _SURVIVORS + f"""
+, bounds AS (
+  SELECT r.table_name,
+         max(r.load_id) FILTER (WHERE s.load_id IS NULL) AS expired_upto,
+         min(s.load_id) AS oldest_load
+  FROM ranked r LEFT JOIN survivors s ON s.table_name = r.table_name AND s.load_id = r.load_id
+  GROUP BY r.table_name),
+base AS (
+  SELECT *, {_WINNER} AS rn
+  FROM (SELECT v.* FROM v JOIN bounds b ON v.table_name = b.table_name
+        WHERE v.load_id <= b.expired_upto))
+SELECT change_id, table_name, id, op, seq, load_id, loaded_at, {_PAYLOAD}, false AS is_baseline
+FROM v WHERE (table_name, load_id) IN (SELECT (table_name, load_id) FROM survivors)
+UNION ALL
+SELECT base.change_id, base.table_name, base.id, 'U', -1, b.oldest_load, s.loaded_at,
+       {', '.join('base.' + c.strip() for c in _PAYLOAD.split(','))}, true
+FROM base JOIN bounds b ON base.table_name = b.table_name
+JOIN survivors s ON s.table_name = b.table_name AND s.load_id = b.oldest_load
+WHERE base.rn = 1 AND base.op = 'U'
+"""
+
+INVALID_CHANGES_SQL = """
+SELECT change_id, table_name, id, op, seq, load_id, loaded_at,
+       CASE WHEN id IS NULL THEN 'null_id' ELSE 'bad_op' END AS reason
+FROM change_log
+WHERE id IS NULL OR op IS NULL OR upper(trim(op)) NOT IN ('U', 'D')
+"""
+
+OUT_OF_ORDER_SQL = """
+SELECT change_id, load_id, seq, max_prior_seq FROM (
+  SELECT change_id, load_id, seq,
+         max(seq) OVER (PARTITION BY load_id ORDER BY change_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_seq
+  FROM (SELECT DISTINCT * FROM change_log))
+WHERE seq < max_prior_seq
+"""
+
+PARTITION_VALUES_SQL = """
+SELECT change_id, processedDatetime, strftime(processedDatetime, '%Y') AS year,
+       strftime(processedDatetime, '%Y-%m') AS month, strftime(processedDatetime, '%Y-%m-%d') AS day,
+       strftime(processedDatetime, '%Y-%m-%d-%H') AS hour, NULL::VARCHAR AS void
+FROM change_log
+"""
+
+DIFF_20_30_SQL = _VALID + f"""
+, a AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 20) WHERE rn = 1 AND op = 'U'),
+b AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 30) WHERE rn = 1 AND op = 'U')
+SELECT coalesce(a.table_name, b.table_name) AS table_name, coalesce(a.id, b.id) AS id,
+       CASE WHEN a.id IS NULL THEN 'added' WHEN b.id IS NULL THEN 'removed' ELSE 'updated' END AS change
+FROM a FULL OUTER JOIN b ON a.table_name = b.table_name AND a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL
+   OR (a.type, a.message, a.rawDatetime, a.processId, a.clientId, a.processedDatetime)
+      IS DISTINCT FROM (b.type, b.message, b.rawDatetime, b.processId, b.clientId, b.processedDatetime)
+"""

@@ -87,3 +87,37 @@ def widen_types_with_report(spark: SparkSession, root: str):
     schema, changes = E.evolve_schema(df.schema, wanted)
     refused = [c for c in changes if not c.applied]
     return E.read_under(df, schema), refused
+
+
+# Reference SQL (DuckDB) for these jobs, over the export registered as a view.
+POSITIONAL_INSERT_SQL = """
+SELECT id, type, message, datetime, processId::BIGINT AS processId, clientId::BIGINT AS clientId
+FROM legacy_rows
+"""
+
+CANONICAL_LOAD_SQL = """
+SELECT id, type, message, NULL::VARCHAR AS rawDatetime, processId::BIGINT AS processId,
+       clientId::BIGINT AS clientId, NULL::TIMESTAMP AS processedDatetime
+FROM legacy_rows WHERE id IS NOT NULL
+"""
+
+NULL_ID_REJECTS_SQL = """
+SELECT *, 'null_id' AS reason FROM legacy_rows WHERE id IS NULL
+"""
+
+MODEL_TABLE_SQL = """
+SELECT id, type, message, NULL::VARCHAR AS rawDatetime, processId::BIGINT AS processId,
+       clientId::BIGINT AS clientId, NULL::TIMESTAMP AS processedDatetime
+FROM legacy_rows
+"""
+
+EVOLVED_COLUMNS_SQL = """
+SELECT id, type, message, datetime, processId, clientId, qty, score, seen, NULL::VARCHAR AS region
+FROM legacy_rows
+"""
+
+WIDENED_TYPES_SQL = """
+SELECT id, type, message, datetime, processId, clientId, qty::BIGINT AS qty, score::DOUBLE AS score,
+       note, seen
+FROM legacy_rows
+"""

@@ -214,3 +214,9 @@ def unified_message_table(spark: SparkSession, root: str) -> DataFrame:
         part.select(*CANONICAL, "source").write.mode("append").partitionBy("source").parquet(path)
     schema = model.extended_schema(model.CANONICAL_SCHEMA, ("source", "string"))
     return spark.read.schema(schema).parquet(path)
+
+
+# Reference SQL (DuckDB) for the pass-through scan of landed objects.
+LANDED_LINES_SQL = """
+SELECT object_key, line_no, line FROM landed_lines
+"""

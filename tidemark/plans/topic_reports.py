@@ -163,3 +163,55 @@ def relay_resume_from_commits(spark: SparkSession, root: str,
     pending = O.from_resume_positions(read_capture(spark, root, model.MESSAGE_TOPIC), resume)
     return relay_records(pending).select(*_POSITION, "value", "id", "type", "message",
                                          "rawDatetime", "process_id", "client_id")
+
+
+# Reference SQL (DuckDB) for the jobs that need no payload decoding.
+TOPIC_VALUES_SQL = """
+SELECT kpartition, koffset, value FROM topic_records WHERE topic = 'bench.messages'
+"""
+
+REPLAYED_ROWS_SQL = """
+SELECT topic, kpartition, koffset, count(*) AS n_copies
+FROM topic_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+PAYLOAD_SIZES_SQL = """
+SELECT topic, strftime(broker_ts, '%Y-%m-%d') AS day, count(*) AS n, sum(strlen(value)) AS total_bytes,
+       max(strlen(value)) AS max_bytes, avg(strlen(value)) AS avg_bytes,
+       count(*) FILTER (WHERE strlen(value) > 4096) AS n_over_4k
+FROM topic_records WHERE value IS NOT NULL GROUP BY ALL
+"""
+
+PARTITION_SUMMARY_SQL = """
+SELECT topic, kpartition, count(*) AS n_rows, count(DISTINCT koffset) AS n_records,
+       count(*) - count(DISTINCT koffset) AS n_replayed,
+       count(DISTINCT koffset) FILTER (WHERE value IS NULL) AS n_tombstones,
+       min(koffset) AS min_offset, max(koffset) AS max_offset,
+       min(broker_ts) AS first_ts, max(broker_ts) AS last_ts, count(DISTINCT record_key) AS n_keys
+FROM topic_records GROUP BY topic, kpartition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, kpartition
+                                               ORDER BY committed_at DESC, commit_id DESC) AS rn
+                 FROM offset_commits) WHERE rn = 1),
+pos AS (SELECT DISTINCT topic, kpartition, koffset FROM topic_records)
+SELECT l.group_id, l.topic, l.kpartition, l.committed_offset,
+       (SELECT max(koffset) + 1 FROM pos p WHERE p.topic = l.topic AND p.kpartition = l.kpartition)
+           AS end_offset,
+       (SELECT count(*) FROM pos p WHERE p.topic = l.topic AND p.kpartition = l.kpartition
+           AND p.koffset >= l.committed_offset) AS records_behind
+FROM latest l
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, kpartition
+                                                 ORDER BY committed_at, commit_id) AS previous_offset
+           FROM offset_commits),
+pos AS (SELECT DISTINCT topic, kpartition, koffset FROM topic_records)
+SELECT commit_id, group_id, topic, kpartition, previous_offset, committed_offset,
+       (SELECT count(*) FROM pos p WHERE p.topic = c.topic AND p.kpartition = c.kpartition
+           AND p.koffset >= c.committed_offset AND p.koffset < c.previous_offset) AS n_reread
+FROM c WHERE committed_offset < previous_offset
+"""

@@ -38,13 +38,28 @@ def shared_root(spark: SparkSession) -> str:
     replaced without losing work.  The setting must be present: jobs never
     fall back to a machine-local temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        # A single-machine session: its own disk is the shared folder.
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def pickle_by_value(module_name: str) -> None:
+    """Ship a module's functions to Python workers by value, so pandas-based
+    steps run even where the package is installed on the driver only."""
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder below the shared root for one job run."""
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,17 +8,21 @@ optional sign and digits; an explicit null or empty text reads as 0.  Text
 fields accept strings, numbers and booleans (as their JSON text).  Anything
 else rejects the whole record.
 
-The work is two JVM-side parses per record and no Python:
+The work is JVM-side and needs two parses per record:
 
 * ``from_json`` into a struct whose fields are ``VARIANT`` keeps the JSON type
   of every value (so ``"7"``, ``7`` and ``7.9`` can be told apart), applies
   last-wins to repeated keys and flags broken text in a corrupt-record column;
 * ``json_object_keys`` lists the top-level keys for the unknown-key check.
+
+:func:`decode_frame` evaluates the rules in stages (parse, inspect each
+field once, convert, classify) so no inspection is repeated per rule;
+:func:`decode_payload` gives the same result as a single column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import model
@@ -41,8 +45,11 @@ PARSE_OPTIONS = {
 
 BYTE_ORDER_MARK = "﻿"
 
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_SCALAR_KINDS = _INTEGER_KINDS + ("BOOLEAN", "STRING")
+INTEGER_KEYS = ("id", "process_id", "client_id")
+TEXT_KEYS = ("type", "message", "rawDatetime")
+
+_NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_SCALAR_KINDS = _NUMBER_KINDS + ("BOOLEAN", "STRING")
 
 
 def parse_payload(value: Column) -> Column:
@@ -50,86 +57,111 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value, PARSE_SCHEMA, PARSE_OPTIONS)
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _is_numeric(kind: Column) -> Column:
-    return kind.isin(*_INTEGER_KINDS) | kind.startswith("DECIMAL")
-
-
-def _integer(v: Column) -> tuple[Column, Column]:
-    """(value, bad) for an integer field given as VARIANT (null when missing)."""
-    kind = _kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    value = (
-        F.when(v.isNull(), F.lit(None).cast("bigint"))
-        .when(kind == "VOID", F.lit(0).cast("bigint"))
-        .when(_is_numeric(kind), F.try_variant_get(v, "$", "bigint"))
-        .when(kind == "STRING",
-              F.when(text == "", F.lit(0).cast("bigint"))
-              .when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")))
-    )
-    bad = v.isNotNull() & value.isNull()
-    return value, bad
-
-
-def _text(v: Column) -> tuple[Column, Column]:
-    """(value, bad) for a text field given as VARIANT (null when missing)."""
-    kind = _kind(v)
-    value = F.when(kind.isin(*_SCALAR_KINDS) | kind.startswith("DECIMAL"),
-                   F.try_variant_get(v, "$", "string"))
-    bad = v.isNotNull() & (kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return value, bad
-
-
-def decode_payload(value: Column, parsed: Column | None = None) -> Column:
-    """Decode a payload column into ``struct<outcome, reason, id, type, message,
-    rawDatetime, processId, clientId>``.
-
-    ``outcome`` is kept, empty or rejected; ``reason`` (only for rejects) is
-    syntax, not_object, unknown_key, bad_value or null_id, checked in that
-    order.  Fields are null unless the record is kept.  ``parsed`` may pass a
-    column already holding :func:`parse_payload` of ``value``.
-    """
-    p = parse_payload(value) if parsed is None else parsed
-
-    corrupt = p.getField("_corrupt_record").isNotNull()
-    # Broken text is a syntax error; valid JSON that is not an object (null,
-    # arrays, scalars) is not_object; so are null, empty and blank payloads.
-    valid_other_json = (F.try_parse_json(value).isNotNull()
-                        | F.json_array_length(value).isNotNull())
-    syntax = value.isNotNull() & (
-        value.startswith(BYTE_ORDER_MARK) | (corrupt & ~valid_other_json))
-    not_object = value.isNull() | p.isNull() | corrupt
-
+# --- stage 1: inspect each parsed field once ---------------------------------
+
+def _inspections(value: Column, parsed: Column) -> dict[str, Column]:
+    """Columns describing the parse: per key its JSON kind (null when the key
+    is missing), its text and, for integer keys, its 64-bit value."""
+    out = {}
+    for key in model.KNOWN_KEYS:
+        v = parsed.getField(key)
+        out[f"_k_{key}"] = F.schema_of_variant(v)
+        if key != model.PROCESSING_KEY:
+            out[f"_s_{key}"] = F.try_variant_get(v, "$", "string")
+        if key in INTEGER_KEYS:
+            out[f"_n_{key}"] = F.try_variant_get(v, "$", "bigint")
+    corrupt = parsed.getField("_corrupt_record").isNotNull()
+    out["_corrupt"] = corrupt
+    out["_blank"] = parsed.isNull()
+    # Only broken text needs the second opinion: is it valid JSON of another kind?
+    out["_other_json"] = F.when(corrupt, F.try_parse_json(value).isNotNull()
+                                | F.json_array_length(value).isNotNull())
+    out["_bom"] = value.startswith(BYTE_ORDER_MARK)
+    out["_null"] = value.isNull()
     keys = F.json_object_keys(value)
-    unknown_key = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in model.KNOWN_KEYS]))) > 0
-
-    rid, bad_id = _integer(p.getField("id"))
-    rtype, bad_type = _text(p.getField("type"))
-    rmsg, bad_msg = _text(p.getField("message"))
-    rraw, bad_raw = _text(p.getField("rawDatetime"))
-    rproc, bad_proc = _integer(p.getField("process_id"))
-    rclient, bad_client = _integer(p.getField("client_id"))
-    stamp = p.getField(model.PROCESSING_KEY)
-    bad_stamp = stamp.isNotNull() & (_kind(stamp) != "VOID")
-    bad_value = bad_id | bad_type | bad_msg | bad_raw | bad_proc | bad_client | bad_stamp
-
-    all_null = (rid.isNull() & rtype.isNull() & rmsg.isNull() & rraw.isNull()
-                & rproc.isNull() & rclient.isNull())
-
+    known = F.array(*[F.lit(k) for k in model.KNOWN_KEYS])
+    out["_unknown"] = F.size(F.array_except(keys, known)) > 0
+    return out
+
+
+# --- stage 2: convert fields ----------------------------------------------------
+
+def _integer(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
+    value = (F.when(kind.isNull(), F.lit(None).cast("bigint"))
+             .when(kind == "VOID", F.lit(0).cast("bigint"))
+             .when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), number)
+             .when(kind == "STRING",
+                   F.when(text == "", F.lit(0).cast("bigint"))
+                   .when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))))
+    return value, kind.isNotNull() & value.isNull()
+
+
+def _text(kind: Column, text: Column) -> tuple[Column, Column]:
+    value = F.when(kind.isin(*_SCALAR_KINDS) | kind.startswith("DECIMAL"), text)
+    return value, kind.startswith("OBJECT") | kind.startswith("ARRAY")
+
+
+def _conversions(c) -> dict[str, Column]:
+    """Field values and a combined bad-value flag from stage-1 columns ``c``."""
+    out, bad = {}, F.lit(False)
+    for key in model.WIRE_KEYS:
+        kind, text = c(f"_k_{key}"), c(f"_s_{key}")
+        if key in INTEGER_KEYS:
+            value, is_bad = _integer(kind, text, c(f"_n_{key}"))
+        else:
+            value, is_bad = _text(kind, text)
+        out[f"_v_{key}"] = value
+        bad = bad | F.coalesce(is_bad, F.lit(False))
+    stamp = c(f"_k_{model.PROCESSING_KEY}")
+    out["_bad"] = bad | (stamp.isNotNull() & (stamp != "VOID"))
+    return out
+
+
+# --- stage 3: classify ----------------------------------------------------------
+
+def _classified(c) -> list[Column]:
+    """outcome, reason and the canonical fields from stage-1/2 columns ``c``."""
+    values = {model.WIRE_TO_COLUMN[k]: c(f"_v_{k}") for k in model.WIRE_KEYS}
+    all_null = None
+    for v in values.values():
+        all_null = v.isNull() if all_null is None else all_null & v.isNull()
+    syntax = ~c("_null") & (c("_bom") | (c("_corrupt") & ~F.coalesce(c("_other_json"), F.lit(False))))
+    not_object = c("_null") | c("_blank") | c("_corrupt")
     reason = (F.when(syntax, F.lit(model.SYNTAX))
               .when(not_object, F.lit(model.NOT_OBJECT))
-              .when(unknown_key, F.lit(model.UNKNOWN_KEY))
-              .when(bad_value, F.lit(model.BAD_VALUE))
+              .when(c("_unknown"), F.lit(model.UNKNOWN_KEY))
+              .when(c("_bad"), F.lit(model.BAD_VALUE))
               .when(all_null, F.lit(None).cast("string"))
-              .when(rid.isNull(), F.lit(model.NULL_ID)))
+              .when(values["id"].isNull(), F.lit(model.NULL_ID)))
     outcome = (F.when(reason.isNotNull(), F.lit(model.REJECTED))
                .when(all_null, F.lit(model.EMPTY))
                .otherwise(F.lit(model.KEPT)))
     kept = outcome == model.KEPT
-    fields = {"id": rid, "type": rtype, "message": rmsg, "rawDatetime": rraw,
-              "processId": rproc, "clientId": rclient}
-    return F.struct(outcome.alias("outcome"), reason.alias("reason"),
-                    *[F.when(kept, c).alias(name) for name, c in fields.items()])
+    return [outcome.alias("outcome"), reason.alias("reason"),
+            *[F.when(kept, v).alias(name) for name, v in values.items()]]
+
+
+def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None) -> DataFrame:
+    """Append ``outcome, reason`` and the six canonical fields to ``df``.
+
+    ``parsed`` may name a column already holding :func:`parse_payload` of
+    ``value``; it is kept, so callers can read other keys from it.
+    """
+    keep = list(df.columns)
+    if parsed is None:
+        parsed = "_parsed"
+        df = df.withColumn(parsed, parse_payload(F.col(value)))
+    stage1 = df.select("*", *[c.alias(n) for n, c in
+                              _inspections(F.col(value), F.col(parsed)).items()])
+    stage2 = stage1.select("*", *[c.alias(n) for n, c in _conversions(F.col).items()])
+    return stage2.select(*keep, *_classified(F.col))
+
+
+def decode_payload(value: Column, parsed: Column | None = None) -> Column:
+    """The decode of one payload column as a single struct expression:
+    ``struct<outcome, reason, id, type, message, rawDatetime, processId, clientId>``."""
+    p = parse_payload(value) if parsed is None else parsed
+    stage1 = _inspections(value, p)
+    stage2 = _conversions(lambda n: stage1[n])
+    merged = {**stage1, **stage2}
+    return F.struct(*_classified(lambda n: merged[n]))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import model
-from tidemark.functions.decode import decode_payload
+from tidemark.functions.decode import decode_frame
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
 from tidemark.operators.messages import decode_records, kept
@@ -58,12 +58,10 @@ def relay_clean_messages(spark: SparkSession, root: str) -> DataFrame:
                            f"{work}/out", f"{work}/rejects", f"{work}/checkpoint",
                            trigger={"availableNow": True})
     query.awaitTermination()
-    published = spark.read.text(f"{work}/out")
-    d = decode_payload(F.col("value"))
-    return published.select("value", d.alias("d")).select(
-        "value", F.col("d.id").alias("id"), F.col("d.type").alias("type"),
-        F.col("d.message").alias("message"), F.col("d.rawDatetime").alias("rawDatetime"),
-        F.col("d.processId").alias("process_id"), F.col("d.clientId").alias("client_id"))
+    published = decode_frame(spark.read.text(f"{work}/out"))
+    return published.select(
+        "value", "id", "type", "message", "rawDatetime",
+        F.col("processId").alias("process_id"), F.col("clientId").alias("client_id"))
 
 
 def stream_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:

@@ -22,11 +22,22 @@ CAPTURE_SCHEMA = (
 
 
 def read_capture(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """Batch scan of the capture, optionally one topic (the filter reaches the scan)."""
-    df = read_input(spark, root, TOPIC_RECORDS)
+    """Batch scan of the capture, optionally one topic (the filter reaches the scan).
+
+    Decoding is CPU-heavy per record, so a capture that arrives as fewer
+    scan splits than the cluster has cores is spread over all of them.
+    """
+    df = spread(read_input(spark, root, TOPIC_RECORDS))
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
+    partitions; a large input already has enough and is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def read_topic_values(spark: SparkSession, root: str, topic: str) -> DataFrame:
     """One topic from the earliest offset, values only, as plain strings."""
     return read_capture(spark, root, topic).select("kpartition", "koffset", "value")

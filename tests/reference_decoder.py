@@ -86,3 +86,30 @@ def decode(value):
     if out[0] is None:
         return rejected("null_id")
     return ("kept", None, *out)
+
+
+_EVENT = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,6})$")
+
+
+def payload_event_time(value):
+    """Event time from the payload's rawDatetime string, or None."""
+    import datetime as dt
+    if value is None or value.startswith("﻿"):
+        return None
+    try:
+        obj, _ = _DECODER.raw_decode(value.lstrip(" \t\r\n"))
+    except ValueError:
+        return None
+    if not isinstance(obj, _Object):
+        return None
+    raw = dict(obj).get("rawDatetime")
+    if not isinstance(raw, str):
+        return None
+    m = _EVENT.match(raw)
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac = m.groups()
+    try:
+        return dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int(frac.ljust(6, "0")))
+    except ValueError:
+        return None

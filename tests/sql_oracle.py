@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
+        return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        return dt.datetime(v.year, v.month, v.day, v.hour, v.minute, v.second, v.microsecond)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

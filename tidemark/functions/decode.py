@@ -141,20 +141,34 @@ def _classified(c) -> list[Column]:
             *[F.when(kept, v).alias(name) for name, v in values.items()]]
 
 
-def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None) -> DataFrame:
+def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None,
+                 extra: dict[str, Column] | None = None) -> DataFrame:
     """Append ``outcome, reason`` and the six canonical fields to ``df``.
 
     ``parsed`` may name a column already holding :func:`parse_payload` of
-    ``value``; it is kept, so callers can read other keys from it.
+    ``value``.  ``extra`` adds more columns computed from the row (for
+    instance from the parsed payload) alongside the decode.
+
+    Each stage is one struct column, which keeps the plan small for the
+    optimizer.  The results leave through a one-row ``inline`` generator:
+    a later filter on them (``outcome = 'kept'``) then stays after the
+    decode instead of being pushed below it, where it would parse every
+    payload a second time.
     """
-    keep = list(df.columns)
+    keep = [c for c in df.columns if c != "_parsed"]
     if parsed is None:
         parsed = "_parsed"
         df = df.withColumn(parsed, parse_payload(F.col(value)))
-    stage1 = df.select("*", *[c.alias(n) for n, c in
-                              _inspections(F.col(value), F.col(parsed)).items()])
-    stage2 = stage1.select("*", *[c.alias(n) for n, c in _conversions(F.col).items()])
-    return stage2.select(*keep, *_classified(F.col))
+    inspections = _inspections(F.col(value), F.col(parsed))
+    stage1 = df.withColumn("_i", F.struct(*[c.alias(n) for n, c in inspections.items()]))
+    conversions = _conversions(lambda n: F.col("_i").getField(n))
+    stage2 = stage1.withColumn("_c", F.struct(*[c.alias(n) for n, c in conversions.items()]))
+
+    def field(n: str) -> Column:
+        return F.col("_c").getField(n) if n in conversions else F.col("_i").getField(n)
+
+    outputs = _classified(field) + [c.alias(n) for n, c in (extra or {}).items()]
+    return stage2.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
 def decode_payload(value: Column, parsed: Column | None = None) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql.window import Window
 
 from tidemark import model
 from tidemark.functions.decode import decode_frame, parse_payload
-from tidemark.functions.event_time import (day_text, event_time_with_fallback,
-                                           seconds_between, trunc_hour)
+from tidemark.functions.event_time import (day_text, payload_event_time, seconds_between,
+                                           trunc_hour)
 
 DECODED_COLUMNS = ("outcome", "reason") + model.PAYLOAD_COLUMNS
 
@@ -30,14 +30,13 @@ def decode_records(df: DataFrame, value: str = "value",
     The payload is parsed once and shared by both.
     """
     parsed = df.withColumn("_parsed", parse_payload(F.col(value)))
-    out = decode_frame(parsed, value, parsed="_parsed")
-    extra = []
+    extra = {}
     if event_time_fallback is not None:
         fallback = (F.col(event_time_fallback) if isinstance(event_time_fallback, str)
                     else event_time_fallback)
-        out = out.withColumn("_event", event_time_with_fallback(F.col("_parsed"), fallback))
-        extra = ["_event.event_ts", "_event.from_payload"]
-    return out.select(*[F.col(c) for c in df.columns], *DECODED_COLUMNS, *extra)
+        ts = payload_event_time(F.col("_parsed"))
+        extra = {"event_ts": F.coalesce(ts, fallback), "from_payload": ts.isNotNull()}
+    return decode_frame(parsed, value, parsed="_parsed", extra=extra)
 
 
 def kept(df: DataFrame) -> DataFrame:

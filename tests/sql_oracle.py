@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day, v.hour, v.minute, v.second, v.microsecond)
     if isinstance(v, list):
@@ -47,8 +47,25 @@ def compare(df, folder: str, sql: str) -> None:
     assert sorted(cols) == sorted(spark_cols), (cols, spark_cols)
     index = [cols.index(c) for c in spark_cols]
     want = [tuple(_norm(r[i]) for i in index) for r in expected]
-    got_c, want_c = Counter(rows), Counter(want)
-    missing, extra = want_c - got_c, got_c - want_c
-    assert not missing and not extra, (
-        f"{len(rows)} rows vs {len(want)} expected; missing {list(missing.items())[:3]}; "
-        f"extra {list(extra.items())[:3]}")
+    assert_same_rows(rows, want)
+
+
+def _coarse(row):
+    return repr(tuple(float(f"{v:.4g}") if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
+    """Equal as multisets; floats compared with a small tolerance."""
+    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
+    exact_g, exact_w = Counter(got), Counter(want)
+    if exact_g == exact_w:
+        return
+    g_sorted, w_sorted = sorted(got, key=_coarse), sorted(want, key=_coarse)
+    for g, w in zip(g_sorted, w_sorted):
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), (g, w)

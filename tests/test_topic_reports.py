@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from reference_decoder import decode, payload_event_time
-from sql_oracle import _norm
+from sql_oracle import _norm, assert_same_rows
 from tidemark.plans import topic_reports as R
 
 FIELDS = ["outcome", "reason", "id", "type", "message", "rawDatetime", "processId", "clientId"]
@@ -35,7 +35,7 @@ def _msgs(frame):
 
 
 def _rows(df):
-    return sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=repr)
+    return [tuple(_norm(r[c]) for c in df.columns) for r in df.collect()]
 
 
 def _expect(records, columns):
@@ -44,11 +44,11 @@ def _expect(records, columns):
         out.append(tuple(_norm(None if (not isinstance(rec[c], (list, tuple, str)) and pd.isna(rec[c]))
                                else (rec[c].item() if hasattr(rec[c], "item") else rec[c]))
                          for c in columns))
-    return sorted(out, key=repr)
+    return out
 
 
 def _check(df, records):
-    assert _rows(df) == _expect(records, df.columns)
+    assert_same_rows(_rows(df), _expect(records, df.columns))
 
 
 def _day(ts):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import model
-from tidemark.functions.decode import decode_frame
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
 from tidemark.operators.messages import decode_records, kept
@@ -50,18 +49,22 @@ def ingest_messages_to_table(spark: SparkSession, root: str) -> DataFrame:
     return SI.read_message_table(spark, f"{work}/table").select(*CANONICAL)
 
 
+WIRE_ROW_SCHEMA = ("id bigint, type string, message string, rawDatetime string, "
+                   "process_id bigint, client_id bigint")
+
+
 def relay_clean_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the message topic through the relay; the published values are
-    read back from the output folder and decoded to show what they carry."""
+    read back from the output folder next to the fields they carry (a plain
+    JSON read, so a null stays null)."""
     work = new_work_dir(spark, "relay")
     query = SR.start_relay(stream_capture_table(spark, root, model.MESSAGE_TOPIC),
                            f"{work}/out", f"{work}/rejects", f"{work}/checkpoint",
                            trigger={"availableNow": True})
     query.awaitTermination()
-    published = decode_frame(spark.read.text(f"{work}/out"))
-    return published.select(
-        "value", "id", "type", "message", "rawDatetime",
-        F.col("processId").alias("process_id"), F.col("clientId").alias("client_id"))
+    published = spark.read.text(f"{work}/out")
+    return published.select("value", F.from_json("value", WIRE_ROW_SCHEMA).alias("m")).select(
+        "value", "m.*")
 
 
 def stream_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:

@@ -119,8 +119,8 @@ def _conversions(c) -> dict[str, Column]:
 
 # --- stage 3: classify ----------------------------------------------------------
 
-def _classified(c) -> list[Column]:
-    """outcome, reason and the canonical fields from stage-1/2 columns ``c``."""
+def _verdict(c) -> tuple[Column, Column, Column]:
+    """(outcome, reason, values) from stage-1/2 columns ``c``."""
     values = {model.WIRE_TO_COLUMN[k]: c(f"_v_{k}") for k in model.WIRE_KEYS}
     all_null = None
     for v in values.values():
@@ -136,6 +136,12 @@ def _classified(c) -> list[Column]:
     outcome = (F.when(reason.isNotNull(), F.lit(model.REJECTED))
                .when(all_null, F.lit(model.EMPTY))
                .otherwise(F.lit(model.KEPT)))
+    return outcome, reason, values
+
+
+def _classified(c) -> list[Column]:
+    """outcome, reason and the canonical fields (null unless kept)."""
+    outcome, reason, values = _verdict(c)
     kept = outcome == model.KEPT
     return [outcome.alias("outcome"), reason.alias("reason"),
             *[F.when(kept, v).alias(name) for name, v in values.items()]]
@@ -167,8 +173,13 @@ def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None,
     def field(n: str) -> Column:
         return F.col("_c").getField(n) if n in conversions else F.col("_i").getField(n)
 
-    outputs = _classified(field) + [c.alias(n) for n, c in (extra or {}).items()]
-    return stage2.select(*keep, F.inline(F.array(F.struct(*outputs))))
+    outcome, reason, values = _verdict(field)
+    stage3 = stage2.withColumn("_o", F.struct(outcome.alias("outcome"), reason.alias("reason")))
+    kept = F.col("_o.outcome") == model.KEPT
+    outputs = ([F.col("_o.outcome").alias("outcome"), F.col("_o.reason").alias("reason")]
+               + [F.when(kept, v).alias(name) for name, v in values.items()]
+               + [c.alias(n) for n, c in (extra or {}).items()])
+    return stage3.select(*keep, F.inline(F.array(F.struct(*outputs))))
 
 
 def decode_payload(value: Column, parsed: Column | None = None) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import model
+from tidemark.functions.partitioning import field_name
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
 from tidemark.operators.messages import decode_records, kept
@@ -32,7 +33,7 @@ COMPACTION_TARGET_BYTES = 512_000
 CANONICAL = list(model.CANONICAL_COLUMNS)
 
 
-def _broker_time_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def broker_time_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ingest's rows, stamped with the broker time instead of the wall clock."""
     records = read_capture(spark, root, model.MESSAGE_TOPIC)
     return SI.message_rows(records, clock=F.col("broker_ts"), keep=keep)
@@ -80,7 +81,7 @@ def stream_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
 def ingest_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct ids per hourly partition folder the ingest writes."""
     path = f"{new_work_dir(spark, 'hourly')}/table"
-    write_table(_broker_time_rows(spark, root), path, HOUR_LAYOUT)
+    write_table(broker_time_rows(spark, root), path, HOUR_LAYOUT)
     table = spark.read.schema(model.extended_schema(model.CANONICAL_SCHEMA, (SI.HOUR_FIELD, "string"))).parquet(path)
     return (table.groupBy(SI.HOUR_FIELD)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids")))
@@ -88,7 +89,7 @@ def ingest_partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _hourly_table(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
     path = f"{new_work_dir(spark, name)}/table"
-    write_table(_broker_time_rows(spark, root), path, HOUR_LAYOUT)
+    write_table(broker_time_rows(spark, root), path, HOUR_LAYOUT)
     schema = model.extended_schema(model.CANONICAL_SCHEMA, (SI.HOUR_FIELD, "string"))
     return path, spark.read.schema(schema).option("basePath", path).parquet(path)
 
@@ -118,28 +119,23 @@ def scan_time_range(table: DataFrame, start: dt.datetime, end: dt.datetime) -> D
             .select(*CANONICAL))
 
 
-def compact_table_files(spark: SparkSession, root: str,
-                        target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
-    """Compact the day-partitioned message table toward the byte target.
+def compact_message_table(spark: SparkSession, landed: str, work: str,
+                          target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
+    """Compact a day-partitioned message table toward the byte target.
 
-    The table is first written as the ingest lands it: each topic partition's
-    records in their own files per day.  Compaction rewrites each day into
-    about ``bytes / target`` files and the compacted copy is returned.
+    Each day is rewritten into about ``bytes / target`` files (never more
+    than it had) in a new folder, which is returned as the compacted table.
     """
-    work = new_work_dir(spark, "compaction")
-    rows = _broker_time_rows(spark, root, keep=("kpartition",))
-    rows, names = MT.with_partition_fields(rows, list(DAY_LAYOUT.partition_fields))
-    (rows.repartition(*names, "kpartition").drop("kpartition").write
-     .options(**MT.writer_options(DAY_LAYOUT)).partitionBy(*names).parquet(f"{work}/landed"))
-    MT.compact_files(spark, f"{work}/landed", f"{work}/compacted", model.CANONICAL_SCHEMA, names,
-                     target_bytes, DAY_LAYOUT)
-    return spark.read.schema(model.CANONICAL_SCHEMA).parquet(f"{work}/compacted").select(*CANONICAL)
+    names = [field_name(s, t) for s, t in DAY_LAYOUT.partition_fields]
+    out = f"{work}/compacted"
+    MT.compact_files(spark, landed, out, model.CANONICAL_SCHEMA, names, target_bytes, DAY_LAYOUT)
+    return spark.read.schema(model.CANONICAL_SCHEMA).parquet(out).select(*CANONICAL)
 
 
 def evolve_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Move the message table from day to hour partitions; rows unchanged."""
     path = f"{new_work_dir(spark, 'evolve')}/table"
-    MT.write_evolving_table(_broker_time_rows(spark, root), path, 0, DAY_LAYOUT)
+    MT.write_evolving_table(broker_time_rows(spark, root), path, 0, DAY_LAYOUT)
     table = MT.evolve_partitions(spark, path, model.CANONICAL_SCHEMA, 1, HOUR_LAYOUT)
     return table.select(*CANONICAL, SI.HOUR_FIELD)
 
@@ -205,7 +201,7 @@ def unified_message_table(spark: SparkSession, root: str) -> DataFrame:
     """Streamed, backfilled and legacy messages in one table under one schema."""
     path = f"{new_work_dir(spark, 'unified')}/table"
     parts = [
-        _broker_time_rows(spark, root).withColumn("source", F.lit("stream")),
+        broker_time_rows(spark, root).withColumn("source", F.lit("stream")),
         kept(decoded_lines(spark, root)).select(
             *model.PAYLOAD_COLUMNS, F.col("object_modified").alias("processedDatetime"))
         .withColumn("source", F.lit("landed")),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.event_time import trunc_minute
+from tidemark.sources.topic import spread
 from tidemark.operators.messages import decode_records, kept
 
 PARTIALS_SCHEMA = "window_start timestamp_ntz, type string, n_messages bigint, batch_id bigint"
@@ -28,7 +29,7 @@ def batch_partials(records: DataFrame) -> DataFrame:
 def start_minute_counts(records: DataFrame, results_path: str, checkpoint: str,
                         trigger: dict | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        (batch_partials(batch).coalesce(1).write.mode("overwrite")
+        (batch_partials(spread(batch)).coalesce(1).write.mode("overwrite")
          .parquet(f"{results_path}/batch_id={batch_id}"))
 
     return (records.writeStream.foreachBatch(run)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
+from tidemark.sources.topic import spread
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
 from tidemark.operators.messages import decode_records, kept, rejected
@@ -52,7 +53,7 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
 def write_batch(batch: DataFrame, load_id: int, table_path: str, quarantine_path: str,
                 clock: Column | None = None, layout: Layout = MESSAGE_TABLE_LAYOUT) -> None:
     """Write one micro-batch; idempotent for a given ``load_id``."""
-    batch = batch.persist()
+    batch = spread(batch).persist()
     try:
         write_table(message_rows(batch, clock), f"{table_path}/{LOAD_COLUMN}={load_id}", layout,
                     mode="overwrite")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import model
+from tidemark.sources.topic import spread
 from tidemark.functions.encode import encode_message
 from tidemark.operators.messages import decode_records, kept, rejected
 from tidemark.sources.lake import writer_options, Layout
@@ -40,7 +41,7 @@ def start_relay(records: DataFrame, output_path: str, rejects_path: str, checkpo
     records go to ``rejects_path`` in the same micro-batch.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch).persist()
+        decoded = decode_records(spread(batch)).persist()
         try:
             good = kept(decoded).select(encode_message(
                 **{c: F.col(c) for c in model.PAYLOAD_COLUMNS}).alias("value"))

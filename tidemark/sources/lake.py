@@ -42,21 +42,17 @@ def writer_options(layout: Layout) -> dict[str, str]:
     return opts
 
 
-def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "append",
-                files_per_partition: int | None = None) -> list[str]:
+def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "append") -> list[str]:
     """Write ``df`` laid out by ``layout``; returns the partition column names.
 
-    Rows are clustered by partition value before the write so each task
-    writes few, large files instead of one file per partition per task.
-    ``files_per_partition`` spreads one partition value over that many
-    files, which keeps a hot partition from landing in a single task.
+    Rows are rebalanced by partition value before the write: adaptive
+    execution merges small partitions so each writes few files, and splits a
+    large one (a busy hour, a hot type) over several tasks near the advisory
+    partition size, so no single task writes a whole hot partition.
     """
     out, names = with_partition_fields(df, list(layout.partition_fields))
     if names:
-        keys = [F.col(n) for n in names]
-        if files_per_partition and files_per_partition > 1:
-            keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition)))
-        out = out.repartition(*keys)
+        out = out.hint("rebalance", *names)
     w = out.write.mode(mode).options(**writer_options(layout))
     if names:
         w = w.partitionBy(*names)

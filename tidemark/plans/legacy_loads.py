@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tidemark.operators import evolution as E
 from tidemark.sources import inputs
-from tidemark.sources.lake import Layout, write_table
+from tidemark.sources.lake import Layout, append_rows, create_table, write_table
 from tidemark.session import new_work_dir
 
 # Canonical message table: only id is required.
@@ -36,22 +36,47 @@ def legacy_rows(spark: SparkSession, root: str) -> DataFrame:
     return inputs.read_input(spark, root, inputs.LEGACY_ROWS)
 
 
-def load_to_spec(spark: SparkSession, root: str) -> DataFrame:
+def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
     """Export rows in the canonical spec; rows without id are routed away."""
     rows = E.drop_required_violations(legacy_rows(spark, root), CANONICAL_SPEC)
     return E.enforce_required(E.conform(rows, CANONICAL_SPEC), CANONICAL_SPEC)
 
 
-def enforce_required_id(spark: SparkSession, root: str) -> DataFrame:
+def null_id_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Export rows whose required id is null, unchanged, with the reason."""
     return E.required_violations(legacy_rows(spark, root), CANONICAL_SPEC, "null_id")
 
 
-def batch_insert_by_position(spark: SparkSession, root: str) -> DataFrame:
+def positional_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows as a positional insert into the six-column script table gives them."""
     return E.insert_by_position(legacy_rows(spark, root), SCRIPT_TABLE)
 
 
+def _load(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Create the target table from the rows' schema when missing, append the
+    rows and read the table back."""
+    path = f"{new_work_dir(spark, name)}/table"
+    create_table(spark, path, rows.schema)
+    append_rows(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def load_to_spec(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export into the canonical table (created from the spec when
+    missing), columns matched by name and cast, required id enforced."""
+    return _load(spark, canonical_rows(spark, root), "canonical_load")
+
+
+def enforce_required_id(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rows the canonical load refuses (null id) to a rejects table."""
+    return _load(spark, null_id_rejects(spark, root), "canonical_rejects")
+
+
+def batch_insert_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Append the export to the six-column script table by column position."""
+    return _load(spark, positional_rows(spark, root), "script_table")
+
+
 def rebuild_table_from_model(spark: SparkSession, root: str) -> DataFrame:
     """Drop and recreate a table from the model's fields, then refresh it in
     full from the export.  The write overwrites, so a second run gives the

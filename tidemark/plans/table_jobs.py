@@ -205,7 +205,7 @@ def unified_message_table(spark: SparkSession, root: str) -> DataFrame:
         kept(decoded_lines(spark, root)).select(
             *model.PAYLOAD_COLUMNS, F.col("object_modified").alias("processedDatetime"))
         .withColumn("source", F.lit("landed")),
-        legacy_loads.load_to_spec(spark, root).withColumn("source", F.lit("legacy")),
+        legacy_loads.canonical_rows(spark, root).withColumn("source", F.lit("legacy")),
     ]
     for part in parts:
         part.select(*CANONICAL, "source").write.mode("append").partitionBy("source").parquet(path)

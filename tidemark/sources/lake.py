@@ -66,3 +66,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
     full = StructType(list(schema.fields) + [StructField(n, StringType(), True)
                                              for n in partition_names])
     return spark.read.schema(full).option("basePath", path).parquet(path)
+
+
+def create_table(spark: SparkSession, path: str, schema: StructType, layout: Layout = Layout()) -> None:
+    """Create an empty table with ``schema`` at ``path`` (no rows, no files
+    beyond the write's own markers); an existing table is left alone."""
+    empty = spark.createDataFrame([], schema)
+    write_table(empty, path, layout, mode="ignore")
+
+
+def append_rows(df: DataFrame, path: str, layout: Layout = Layout()) -> None:
+    """Append rows to the table at ``path``."""
+    write_table(df, path, layout, mode="append")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
+from tidemark.functions.event_time import parse_event_time
 from tidemark.sources.topic import spread
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
@@ -63,12 +64,25 @@ def write_batch(batch: DataFrame, load_id: int, table_path: str, quarantine_path
         batch.unpersist()
 
 
+def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Track event time with a bounded delay: the payload's rawDatetime when it
+    reads exactly, else the broker time.  The ingest keeps no state, so the
+    watermark only reports progress; records behind it are still written."""
+    raw = F.get_json_object(F.col("value"), "$.rawDatetime")
+    event = F.coalesce(parse_event_time(raw), F.col("broker_ts"))
+    return (records.withColumn("_event_time", event.cast("timestamp"))
+            .withWatermark("_event_time", delay))
+
+
 def start_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: dict | None = None, clock: Column | None = None):
+                 trigger: dict | None = None, clock: Column | None = None,
+                 watermark_delay: str | None = "5 seconds"):
     """Start the ingest stream (default trigger: every 120 seconds)."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, table_path, quarantine_path, clock)
+        write_batch(batch.drop("_event_time"), batch_id, table_path, quarantine_path, clock)
 
+    if watermark_delay:
+        records = with_event_watermark(records, watermark_delay)
     return (records.writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "120 seconds"}))

@@ -23,19 +23,23 @@ def running_max_before(df: DataFrame, partition_cols: list[str], order_col: str,
     """Add ``out``: the max of ``value_col`` over rows of the same partition
     with a smaller ``order_col`` (null for the first row).
 
-    ``order_col`` must be an integer column, unique within a partition.
+    ``order_col`` must be an integer column, unique within a partition.  The
+    input is shuffled once, by (partition, block): the running maximum inside
+    the block and the block's own maximum are windows over that one
+    exchange; the maxima of earlier blocks come from the small table of
+    block maxima and are joined back on the same keys.
     """
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint")
-    rows = df.withColumn("_blk", blk)
-    prior = (rows.groupBy(*partition_cols, "_blk").agg(F.max(value_col).alias("_bmax"))
+    block = Window.partitionBy(*partition_cols, "_blk")
+    rows = (df.withColumn("_blk", blk)
+            .withColumn("_inblock", F.max(value_col).over(
+                block.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_bmax", F.max(value_col).over(block)))
+    prior = (rows.groupBy(*partition_cols, "_blk").agg(F.max("_bmax").alias("_bmax"))
              .withColumn("_prior", F.max("_bmax").over(
                  Window.partitionBy(*partition_cols).orderBy("_blk")
                  .rowsBetween(Window.unboundedPreceding, -1)))
              .select(*partition_cols, "_blk", "_prior"))
-    inside = F.max(value_col).over(
-        Window.partitionBy(*partition_cols, "_blk").orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, -1))
-    return (rows.withColumn("_inblock", inside)
-            .join(prior, [*partition_cols, "_blk"], "left")
+    return (rows.join(prior, [*partition_cols, "_blk"], "left")
             .withColumn(out, F.greatest("_prior", "_inblock"))
-            .drop("_blk", "_prior", "_inblock"))
+            .drop("_blk", "_prior", "_inblock", "_bmax"))

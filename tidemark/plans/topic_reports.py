@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import model
 from tidemark.operators import messages as M
 from tidemark.operators import offsets as O
+from tidemark.session import shared_root
 from tidemark.sources import inputs
 from tidemark.sources.topic import read_capture
 
@@ -130,7 +131,12 @@ def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Kept messages behind the 5-second watermark of their topic partition."""
     msgs = M.drop_replays(kept_messages(spark, root))
-    return O.late_records(msgs, delay_seconds=5)
+    # The watermark needs the decoded stream twice (block maxima and the
+    # running maximum); three narrow columns are materialised once in the
+    # shared checkpoint folder instead of decoding every payload twice.
+    shared_root(spark)
+    narrow = msgs.select("kpartition", "koffset", "event_ts").checkpoint(eager=True)
+    return O.late_records(narrow, delay_seconds=5)
 
 
 def consumer_lag_by_partition(spark: SparkSession, root: str) -> DataFrame:

@@ -40,28 +40,35 @@ def processing_clock() -> Column:
 def message_rows(records: DataFrame, clock: Column | None = None,
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept messages as canonical rows, stamped after the empty check."""
-    out = kept(decode_records(records))
+    return stamped_rows(decode_records(records), clock, keep)
+
+
+def stamped_rows(decoded: DataFrame, clock: Column | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical rows of decoded records that were kept, with the processing
+    time stamped and the required id enforced."""
     stamp = (processing_clock() if clock is None else clock).cast("timestamp_ntz")
-    rows = out.select(*model.PAYLOAD_COLUMNS, stamp.alias("processedDatetime"), *keep)
+    rows = kept(decoded).select(*model.PAYLOAD_COLUMNS, stamp.alias("processedDatetime"), *keep)
     return enforce_required(rows, REQUIRED)
 
 
-def quarantine_rows(records: DataFrame) -> DataFrame:
-    return rejected(decode_records(records)).select(
-        "topic", "kpartition", "koffset", "broker_ts", "value", "reason")
+def quarantine_rows(decoded: DataFrame) -> DataFrame:
+    """Rejected records with their untouched payload and reason."""
+    return rejected(decoded).select("topic", "kpartition", "koffset", "broker_ts", "value", "reason")
 
 
 def write_batch(batch: DataFrame, load_id: int, table_path: str, quarantine_path: str,
                 clock: Column | None = None, layout: Layout = MESSAGE_TABLE_LAYOUT) -> None:
-    """Write one micro-batch; idempotent for a given ``load_id``."""
-    batch = spread(batch).persist()
+    """Write one micro-batch; idempotent for a given ``load_id``.  The batch
+    is decoded once and kept for its two writes (table and quarantine)."""
+    decoded = decode_records(spread(batch)).persist()
     try:
-        write_table(message_rows(batch, clock), f"{table_path}/{LOAD_COLUMN}={load_id}", layout,
+        write_table(stamped_rows(decoded, clock), f"{table_path}/{LOAD_COLUMN}={load_id}", layout,
                     mode="overwrite")
-        (quarantine_rows(batch).write.mode("overwrite").options(**writer_options(Layout()))
+        (quarantine_rows(decoded).write.mode("overwrite").options(**writer_options(Layout()))
          .parquet(f"{quarantine_path}/{LOAD_COLUMN}={load_id}"))
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFrame:

@@ -4,7 +4,6 @@ the plain-Python statement of the rules over whole capture tables."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reference_decoder import decode as reference_decode
 from tidemark.operators.messages import decode_records
@@ -65,6 +64,16 @@ def test_cases(spark):
         assert have == want, value
 
 
+def test_column_form_agrees(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.decode import decode_payload
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CASES)], "i int, value string")
+    rows = df.select("i", decode_payload(F.col("value")).alias("d")).orderBy("i").collect()
+    for (value, want), row in zip(CASES, rows):
+        assert tuple(row.d) == want, value
+
+
 def test_cases_agree_with_reference():
     for value, want in CASES:
         assert reference_decode(value) == want, value

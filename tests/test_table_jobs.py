@@ -10,7 +10,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from reference_decoder import decode
 from sql_oracle import _norm, assert_same_rows

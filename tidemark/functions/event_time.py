@@ -37,13 +37,6 @@ def payload_event_time(parsed: Column) -> Column:
     return F.when(parsed.getField("_corrupt_record").isNull(), parse_event_time(text))
 
 
-def event_time_with_fallback(parsed: Column, fallback: Column) -> Column:
-    """``struct<event_ts, from_payload>``: payload time, else ``fallback``."""
-    ts = payload_event_time(parsed)
-    return F.struct(F.coalesce(ts, fallback).alias("event_ts"),
-                    ts.isNotNull().alias("from_payload"))
-
-
 def trunc_hour(ts: Column) -> Column:
     """Truncate a TIMESTAMP_NTZ to the hour, without any zone conversion."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),

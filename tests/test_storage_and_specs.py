@@ -88,3 +88,21 @@ def test_schema_replay(spark):
                 want.append((ns, name, rev.revision, pos, c[0], c[1], bool(c[2])))
     got = [tuple(r) for r in P.schema_after_each_revision(spark, folder).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_reconcile_report_is_consistent(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = P.reconcile_report(spark, folder).collect()
+    steps_by_table: dict[str, set[str]] = {}
+    for r in report:
+        steps_by_table.setdefault(r.table_name, set()).add(r.step)
+    for table, steps in steps_by_table.items():
+        if "problem" in steps:
+            assert steps == {"problem"}, table
+        if "create" in steps:
+            assert not steps & {"expire_history", "compact"}, table
+    creates = sum(1 for r in report if r.step == "create")
+    assert creates == P.create_missing_tables(spark, folder).count()
+    catalog = pd.read_parquet(os.path.join(folder, "catalog_tables.parquet"))
+    expiring = {r.table_name for r in report if r.step == "expire_history"}
+    assert expiring <= set(catalog.table_name)

@@ -77,3 +77,14 @@ def create_table(spark: SparkSession, path: str, schema: StructType, layout: Lay
 def append_rows(df: DataFrame, path: str, layout: Layout = Layout()) -> None:
     """Append rows to the table at ``path``."""
     write_table(df, path, layout, mode="append")
+
+
+def scan_table(spark: SparkSession, name_or_path: str, schema: StructType | None = None) -> DataFrame:
+    """All current rows of a table, by catalog name (``namespace.name``) or by
+    location.  A location is read with ``schema`` when given, so a table that
+    moved or whose files carry older types still reads under its declared
+    schema."""
+    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
+        return spark.table(name_or_path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", name_or_path).parquet(name_or_path)

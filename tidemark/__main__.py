@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"tidemark-{args.command}")
-    ship_package(spark)
+    if spark.sparkContext.master.startswith("local"):
+        ship_package(spark)
     if args.command == "ingest":
         query = ingest.start_ingest(_records(spark, args), args.table, args.quarantine,
                                     args.checkpoint, trigger=_trigger(args))

@@ -68,16 +68,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas-based steps).
 
-    Installs on executors are the usual route; this helper zips the package
-    into the shared folder and adds it with ``addPyFile`` for sessions where
-    it is only on the driver.
+    On a cluster, install the package on the executors or pass it with
+    ``--py-files``.  For a session whose shared folder is on the driver's own
+    file system (single machine), this zips the package there and adds it
+    with ``addPyFile``.
     """
     import os
     import zipfile
 
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = new_work_dir(spark, "package")
+    if "://" in target and not target.startswith("file:"):
+        raise RuntimeError("ship the package with --py-files on a cluster")
     local = target[len("file:"):] if target.startswith("file:") else target
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "tidemark.zip")
     with zipfile.ZipFile(archive, "w") as zf:

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from reference_decoder import decode as reference_decode
+from plain_decoder import decode as plain_decode
 from tidemark.operators.messages import decode_records
 
 COLS = ["outcome", "reason", "id", "type", "message", "rawDatetime", "processId", "clientId"]
 
+# Payloads made up for the test, many deliberately broken.
 CASES = [
     ('{"id":1,"type":"a"}', ("kept", None, 1, "a", None, None, None, None)),
     ('{"type":"a"}', ("rejected", "null_id") + (None,) * 6),
@@ -74,13 +75,13 @@ def test_column_form_agrees(spark):
         assert tuple(row.d) == want, value
 
 
-def test_cases_agree_with_reference():
+def test_cases_agree_with_plain_decoder():
     for value, want in CASES:
-        assert reference_decode(value) == want, value
+        assert plain_decode(value) == want, value
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_every_captured_record_matches_reference(spark, scale):
+def test_every_captured_record_matches_plain_decoder(spark, scale):
     import os
     path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "topic_records.parquet")
     records = spark.read.parquet(path).select("topic", "kpartition", "koffset", "value")
@@ -88,7 +89,7 @@ def test_every_captured_record_matches_reference(spark, scale):
     assert decoded
     mismatches = []
     for row in decoded:
-        want = reference_decode(row["value"])
+        want = plain_decode(row["value"])
         have = tuple(row[c] for c in COLS)
         if have != want:
             mismatches.append((row["value"], have, want))

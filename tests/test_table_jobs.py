@@ -11,7 +11,7 @@ import os
 import pandas as pd
 import pytest
 
-from reference_decoder import decode
+from plain_decoder import decode
 from sql_oracle import _norm, assert_same_rows
 from tidemark import model
 from tidemark.operators import maintenance as MT

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from reference_decoder import decode, payload_event_time
+from plain_decoder import decode, payload_event_time
 from sql_oracle import _norm, assert_same_rows
 from tidemark.plans import topic_reports as R
 
@@ -251,3 +251,31 @@ def test_extract_event_time(spark, capture):
     recs = [{"kpartition": r.kpartition, "koffset": r.koffset, "event_ts": r.event_ts,
              "from_payload": bool(r.from_payload)} for _, r in t.iterrows()]
     _check(R.extract_event_time(spark, folder), recs)
+
+
+def test_stream_counts_per_minute(spark, capture):
+    from tidemark.plans import table_jobs as T
+    folder, frame = capture
+    m = _msgs(frame)
+    minute = m.event_ts.map(lambda t: t.replace(second=0, microsecond=0))
+    recs = [{"window_start": w, "type": None if typ == "<null-type>" else typ, "n_messages": len(g)}
+            for (w, typ), g in m.groupby([minute, m.type.fillna("<null-type>")])]
+    _check(T.stream_counts_per_minute(spark, folder), recs)
+
+
+def test_ingest_relay_and_quarantine_rows(spark, capture):
+    from tidemark.plans import table_jobs as T
+    folder, frame = capture
+    m = _msgs(frame)
+    payload = ["id", "type", "message", "rawDatetime", "processId", "clientId"]
+    want = [{c: r[c] for c in payload} for _, r in m.iterrows()]
+    ingested = T.ingest_messages_to_table(spark, folder)
+    assert ingested.where("processedDatetime IS NULL").count() == 0
+    _check(ingested.select(*payload), want)
+    relayed = T.relay_clean_messages(spark, folder).select(
+        "id", "type", "message", "rawDatetime", "process_id", "client_id").toDF(*payload)
+    _check(relayed, want)
+    t = frame[(frame.topic == "bench.messages") & (frame.outcome == "rejected")]
+    recs = [{"topic": r.topic, "kpartition": r.kpartition, "koffset": r.koffset,
+             "broker_ts": r.broker_ts, "value": r.value, "reason": r.reason} for _, r in t.iterrows()]
+    _check(R.quarantine_rejected_messages(spark, folder), recs)

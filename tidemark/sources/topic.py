@@ -34,8 +34,12 @@ def read_capture(spark: SparkSession, root: str, topic: str | None = None) -> Da
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer
     partitions; a large input already has enough and is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+        return df
+    return df if parts >= cores else df.repartition(cores)
 
 
 def read_topic_values(spark: SparkSession, root: str, topic: str) -> DataFrame:

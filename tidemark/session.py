@@ -90,3 +90,12 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
+
+
+def path_has_entries(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and holds at least one entry, on any file
+    system Spark can reach (checked through the Hadoop FileSystem API)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0

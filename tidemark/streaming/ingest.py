@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
 from tidemark.functions.event_time import parse_event_time
+from tidemark.session import path_has_entries
 from tidemark.sources.topic import spread
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
@@ -84,7 +85,16 @@ def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFr
 def start_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None, clock: Column | None = None,
                  watermark_delay: str | None = "5 seconds"):
-    """Start the ingest stream (default trigger: every 120 seconds)."""
+    """Start the ingest stream (default trigger: every 120 seconds).
+
+    Micro-batches are numbered by the checkpoint, so a new checkpoint on a
+    table that already holds loads would overwrite them; that is refused.
+    """
+    spark = records.sparkSession
+    if (not path_has_entries(spark, f"{checkpoint}/offsets")
+            and path_has_entries(spark, table_path)):
+        raise ValueError(f"{table_path} already holds loads; resume it with its own checkpoint")
+
     def run(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.drop("_event_time"), batch_id, table_path, quarantine_path, clock)
 

@@ -166,3 +166,19 @@ def test_export_current_rows_as_json(spark, folder):
         assert (obj["id"], obj["type"], obj["message"], obj["rawDatetime"], obj["process_id"],
                 obj["client_id"]) == (row.id, row.type, row.message, row.rawDatetime, row.processId,
                                       row.clientId)
+
+
+def test_scan_table_by_name_or_path_and_file_inventory(spark, work_dir):
+    from tidemark.sources.lake import Layout, scan_table, write_table
+    rows = spark.range(0, 1000).selectExpr("id", "cast(id % 7 as string) AS type")
+    path = f"{work_dir}/small"
+    write_table(rows.repartition(4), path, Layout(), mode="overwrite")
+    by_path = scan_table(spark, path, rows.schema)
+    assert by_path.count() == 1000
+    by_path.createOrReplaceTempView("small_table_view")
+    assert scan_table(spark, "small_table_view").count() == 1000
+    inventory = MT.table_file_inventory(spark, path, rows.schema).collect()
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert len(inventory) == len(files)
+    assert sum(r.record_count for r in inventory) == 1000
+    assert all(r.file_size_bytes > 0 for r in inventory)

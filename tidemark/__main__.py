@@ -36,6 +36,7 @@ def _trigger(args) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tidemark")
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("ingest", "relay"):

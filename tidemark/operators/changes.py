@@ -34,6 +34,7 @@ _ORDER = ["load_id", "seq", "change_id"]
 
 
 def normalized_op(op: Column | None = None) -> Column:
+    """The change operation trimmed and upper-cased (U, D or anything else)."""
     return F.upper(F.trim(F.col("op") if op is None else op))
 
 
@@ -91,6 +92,7 @@ def changes_since(changes: DataFrame, since_load: int) -> DataFrame:
 
 
 def deleted_keys(changes: DataFrame) -> DataFrame:
+    """Keys whose winning change is a delete, with its load and the key's change count."""
     return (winners(changes, count_as="n_changes").where(F.col("op") == DELETE)
             .select(*KEY, F.col("load_id").alias("deleted_in_load"), "n_changes"))
 
@@ -217,6 +219,7 @@ def out_of_order_changes(log: DataFrame) -> DataFrame:
 
 
 def partition_values_all_transforms(log: DataFrame, col: str = "processedDatetime") -> DataFrame:
+    """Each row's partition values under the year, month, day, hour and void transforms."""
     ts = F.col(col)
     return log.select("change_id", ts.alias(col),
                       *[F.date_format(ts, fmt).alias(name) for name, fmt in TIME_FORMATS.items()],

@@ -50,6 +50,7 @@ def required_violations(df: DataFrame, columns: list[Column], reason: str = "nul
 
 
 def drop_required_violations(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Rows whose required columns all hold values."""
     cond = F.lit(True)
     for c in columns:
         if c.required:

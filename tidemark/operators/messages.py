@@ -59,17 +59,20 @@ def drop_replays(df: DataFrame) -> DataFrame:
 # --- reports over kept messages with event_ts --------------------------------
 
 def daily_messages_by_type(msgs: DataFrame) -> DataFrame:
+    """Messages and distinct clients per event day and message type."""
     return (msgs.groupBy(day_text(F.col("event_ts")).alias("day"), "type")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.countDistinct("clientId").alias("n_clients")))
 
 
 def hourly_message_counts(msgs: DataFrame) -> DataFrame:
+    """Messages and distinct ids per event hour."""
     return (msgs.groupBy(trunc_hour(F.col("event_ts")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.countDistinct("id").alias("n_ids")))
 
 
 def messages_per_client(msgs: DataFrame) -> DataFrame:
+    """Per client: messages, first and last event time, distinct types."""
     return (msgs.groupBy("clientId")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.min("event_ts").alias("first_event"),
@@ -96,6 +99,7 @@ def processing_lag(msgs: DataFrame) -> DataFrame:
 
 
 def processing_lag_by_hour(msgs: DataFrame) -> DataFrame:
+    """Broker-minus-event lag per broker hour: count, min, mean and max."""
     return (processing_lag(msgs).groupBy(trunc_hour(F.col("broker_ts")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("lag_s").alias("min_lag_s"),
                  F.avg("lag_s").alias("avg_lag_s"), F.max("lag_s").alias("max_lag_s")))
@@ -131,12 +135,14 @@ def first_seen_clients_per_day(msgs: DataFrame) -> DataFrame:
 
 
 def process_activity_by_day(msgs: DataFrame) -> DataFrame:
+    """Messages and distinct clients per producing process and event day."""
     return (msgs.groupBy("processId", day_text(F.col("event_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.countDistinct("clientId").alias("n_clients")))
 
 
 def event_time_fallback_counts(msgs: DataFrame) -> DataFrame:
+    """Per broker day, messages whose event time fell back to broker time."""
     return (msgs.groupBy(day_text(F.col("broker_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(~F.col("from_payload"), 1)).alias("n_fallback"))
@@ -146,6 +152,7 @@ def event_time_fallback_counts(msgs: DataFrame) -> DataFrame:
 # --- reports over decoded records --------------------------------------------
 
 def reject_rate_by_hour(decoded: DataFrame) -> DataFrame:
+    """Per broker hour, records kept, empty and rejected, and the reject share."""
     o = F.col("outcome")
     return (decoded.groupBy(trunc_hour(F.col("broker_ts")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_records"),
@@ -156,6 +163,7 @@ def reject_rate_by_hour(decoded: DataFrame) -> DataFrame:
 
 
 def message_outcome_counts(decoded: DataFrame) -> DataFrame:
+    """Records per topic, decode outcome and reject reason."""
     return decoded.groupBy("topic", "outcome", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
@@ -192,6 +200,7 @@ def record_key_mismatch(msgs: DataFrame) -> DataFrame:
 
 
 def payload_size_stats(records: DataFrame, big_bytes: int = 4096) -> DataFrame:
+    """Payload byte sizes per topic and broker day."""
     size = F.octet_length("value").cast("bigint")
     return (records.where(F.col("value").isNotNull()).withColumn("size", size)
             .groupBy("topic", day_text(F.col("broker_ts")).alias("day"))
@@ -201,6 +210,7 @@ def payload_size_stats(records: DataFrame, big_bytes: int = 4096) -> DataFrame:
 
 
 def replayed_capture_rows(records: DataFrame) -> DataFrame:
+    """Record positions the capture holds more than once."""
     return (records.groupBy("topic", "kpartition", "koffset")
             .agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") > 1))
 

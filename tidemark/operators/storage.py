@@ -32,6 +32,7 @@ _PART = ["table_name", "partition_value"]
 
 
 def distinct_files(listing: DataFrame) -> DataFrame:
+    """One row per file path (copies of a listing row collapse)."""
     return listing.dropDuplicates(["file_path"])
 
 
@@ -45,11 +46,13 @@ def live_data_files(files: DataFrame) -> DataFrame:
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
+    """DATA files with rows: path, table, partition, record count and size."""
     return live_data_files(files).select("file_path", "table_name", "partition_value",
                                          "record_count", "file_size_bytes")
 
 
 def compaction_plan(files: DataFrame, target_bytes: int = MESSAGE_TABLE_TARGET_BYTES) -> DataFrame:
+    """Per table partition: live data files and bytes in, files out at the target."""
     return (live_data_files(files).groupBy(*_PART)
             .agg(F.count(F.lit(1)).alias("files_before"),
                  F.sum("file_size_bytes").alias("total_bytes"),
@@ -59,6 +62,7 @@ def compaction_plan(files: DataFrame, target_bytes: int = MESSAGE_TABLE_TARGET_B
 
 
 def small_file_report(files: DataFrame, target_bytes: int = MESSAGE_TABLE_TARGET_BYTES) -> DataFrame:
+    """Per table: DATA files below the target and the bytes they hold."""
     small = F.col("file_size_bytes") < target_bytes
     return (files.where(_is_data()).groupBy("table_name")
             .agg(F.count(F.lit(1)).alias("n_files"),
@@ -69,6 +73,7 @@ def small_file_report(files: DataFrame, target_bytes: int = MESSAGE_TABLE_TARGET
 
 
 def table_storage_summary(files: DataFrame) -> DataFrame:
+    """Per table: data and delete files, bytes, rows, partitions, add times."""
     return (files.groupBy("table_name")
             .agg(F.count(F.when(_is_data(), 1)).alias("data_files"),
                  F.count(F.when(F.col("content").isin(*DELETE_CONTENTS), 1)).alias("delete_files"),
@@ -92,12 +97,14 @@ def partition_storage_skew(files: DataFrame, k: int = 20) -> DataFrame:
 
 
 def duplicate_file_listings(listing: DataFrame) -> DataFrame:
+    """File paths listed more than once."""
     return (listing.groupBy("file_path")
             .agg(F.max("table_name").alias("table_name"), F.count(F.lit(1)).alias("n_listings"))
             .where(F.col("n_listings") > 1))
 
 
 def files_added_per_load(files: DataFrame) -> DataFrame:
+    """Per table and load: files, bytes and data rows added."""
     return (files.groupBy("table_name", "load_id")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("file_size_bytes").alias("total_bytes"),
                  F.coalesce(F.sum(F.when(_is_data(), F.col("record_count"))), F.lit(0))
@@ -105,6 +112,7 @@ def files_added_per_load(files: DataFrame) -> DataFrame:
 
 
 def delete_file_ratio(files: DataFrame) -> DataFrame:
+    """Per table with data: delete files by kind and their share of bytes."""
     is_delete = F.col("content").isin(*DELETE_CONTENTS)
     return (files.groupBy("table_name")
             .agg(F.count(F.when(_is_data(), 1)).alias("n_data"),
@@ -119,6 +127,7 @@ def delete_file_ratio(files: DataFrame) -> DataFrame:
 
 
 def catalog_file_coverage(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """Tables in the catalog or the listing, with whether and how many files."""
     per_table = (files.groupBy("table_name")
                  .agg(F.count(F.lit(1)).alias("n_files"),
                       F.sum("file_size_bytes").alias("total_bytes")))

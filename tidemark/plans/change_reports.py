@@ -16,10 +16,12 @@ MIN_KEEP = 3
 
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw change log."""
     return inputs.read_input(spark, root, inputs.CHANGE_LOG)
 
 
 def valid_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Valid, distinct changes with normalised operations."""
     return C.valid_changes(change_log(spark, root))
 
 
@@ -29,54 +31,66 @@ def resolve_changes_merge_on_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_as_of_load(spark: SparkSession, root: str, as_of_load: int = 23) -> DataFrame:
+    """Every table's rows right after ``as_of_load``."""
     return C.as_of_load(valid_change_log(spark, root), as_of_load)
 
 
 def scan_as_of_time(spark: SparkSession, root: str,
                     at: dt.datetime = dt.datetime(2026, 3, 5, 12, 0, 0)) -> DataFrame:
+    """Every table's rows at ``at``, from loads committed by then."""
     return C.as_of_time(valid_change_log(spark, root), at)
 
 
 def changes_since_load(spark: SparkSession, root: str, since_load: int = 40) -> DataFrame:
+    """Net change per key over loads after ``since_load``."""
     return C.changes_since(valid_change_log(spark, root), since_load)
 
 
 def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose latest valid change is a delete."""
     return C.deleted_keys(valid_change_log(spark, root))
 
 
 def hot_change_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The five most changed keys of each table."""
     return C.hot_change_keys(valid_change_log(spark, root), k=5)
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each table's loads with change counts, running total and live rows."""
     return C.load_history(valid_change_log(spark, root))
 
 
 def surviving_loads(spark: SparkSession, root: str,
                     now: dt.datetime = dt.datetime(2026, 3, 9, 0, 30, 0)) -> DataFrame:
+    """Loads kept by expiry (one hour, at least three per table)."""
     return C.surviving_loads(valid_change_log(spark, root), now, MAX_AGE, MIN_KEEP)
 
 
 def expire_history(spark: SparkSession, root: str,
                    now: dt.datetime = dt.datetime(2026, 3, 9, 0, 30, 0)) -> DataFrame:
+    """The change log after expiry: surviving changes plus one baseline per live key."""
     return C.expire_history(valid_change_log(spark, root), now, MAX_AGE, MIN_KEEP)
 
 
 def diff_between_loads(spark: SparkSession, root: str, from_load: int = 20,
                        to_load: int = 30) -> DataFrame:
+    """Keys added, removed or updated between two loads."""
     return C.diff_between_loads(valid_change_log(spark, root), from_load, to_load)
 
 
 def quarantine_invalid_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows that cannot be applied, with the reason."""
     return C.invalid_changes(change_log(spark, root))
 
 
 def out_of_order_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes with a lower seq than an earlier change of the same load."""
     return C.out_of_order_changes(change_log(spark, root))
 
 
 def partition_values_all_transforms(spark: SparkSession, root: str) -> DataFrame:
+    """Partition values of every change row under each time transform."""
     return C.partition_values_all_transforms(change_log(spark, root))
 
 

@@ -33,6 +33,7 @@ MODEL_FIELDS = [E.Column(c.name, c.type) for c in CANONICAL_SPEC]
 
 
 def legacy_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The exported rows of the older layout."""
     return inputs.read_input(spark, root, inputs.LEGACY_ROWS)
 
 
@@ -107,6 +108,7 @@ def widen_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def widen_types_with_report(spark: SparkSession, root: str):
+    """Export rows with safe promotions, and the refused type changes."""
     df = legacy_rows(spark, root)
     wanted = [(f.name, REQUESTED_TYPES.get(f.name, f.dataType)) for f in df.schema.fields]
     schema, changes = E.evolve_schema(df.schema, wanted)

@@ -9,6 +9,7 @@ from tidemark.sources import inputs
 
 
 def listing(spark: SparkSession, root: str) -> DataFrame:
+    """The raw data-file listing."""
     return inputs.read_input(spark, root, inputs.DATA_FILES)
 
 
@@ -18,45 +19,55 @@ def files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Live data files of every table."""
     return S.file_inventory(files(spark, root))
 
 
 def compaction_plan(spark: SparkSession, root: str,
                     target_bytes: int = S.MESSAGE_TABLE_TARGET_BYTES) -> DataFrame:
+    """Small-file compaction plan per table partition."""
     return S.compaction_plan(files(spark, root), target_bytes)
 
 
 def compaction_bin_packing(spark: SparkSession, root: str,
                            target_bytes: int = S.MESSAGE_TABLE_TARGET_BYTES) -> DataFrame:
+    """Output file of each small data file by first-fit decreasing."""
     return S.compaction_bin_packing(files(spark, root), target_bytes)
 
 
 def small_file_report(spark: SparkSession, root: str,
                       target_bytes: int = S.MESSAGE_TABLE_TARGET_BYTES) -> DataFrame:
+    """Small data files per table."""
     return S.small_file_report(files(spark, root), target_bytes)
 
 
 def table_storage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Storage summary per table."""
     return S.table_storage_summary(files(spark, root))
 
 
 def partition_storage_skew(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest table partitions by bytes."""
     return S.partition_storage_skew(files(spark, root), k=20)
 
 
 def duplicate_file_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Files the listing reports more than once."""
     return S.duplicate_file_listings(listing(spark, root))
 
 
 def files_added_per_load(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rows each load added per table."""
     return S.files_added_per_load(files(spark, root))
 
 
 def delete_file_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Delete-file build-up per table."""
     return S.delete_file_ratio(files(spark, root))
 
 
 def catalog_file_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Tables without files and files of unknown tables."""
     catalog = inputs.read_input(spark, root, inputs.CATALOG_TABLES)
     return S.catalog_file_coverage(catalog, files(spark, root))
 

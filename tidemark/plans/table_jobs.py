@@ -82,7 +82,8 @@ def ingest_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct ids per hourly partition folder the ingest writes."""
     path = f"{new_work_dir(spark, 'hourly')}/table"
     write_table(broker_time_rows(spark, root), path, HOUR_LAYOUT)
-    table = spark.read.schema(model.extended_schema(model.CANONICAL_SCHEMA, (SI.HOUR_FIELD, "string"))).parquet(path)
+    schema = model.extended_schema(model.CANONICAL_SCHEMA, (SI.HOUR_FIELD, "string"))
+    table = spark.read.schema(schema).parquet(path)
     return (table.groupBy(SI.HOUR_FIELD)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("id").alias("n_ids")))
 
@@ -111,6 +112,7 @@ def table_scan_time_range(spark: SparkSession, root: str,
 
 
 def scan_time_range(table: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows of an hourly table in [start, end), pruning partitions by hour text."""
     first = start.strftime("%Y-%m-%d-%H")
     last = (end - dt.timedelta(microseconds=1)).strftime("%Y-%m-%d-%H")
     ts = F.col("processedDatetime")
@@ -149,6 +151,7 @@ def apply_changes_copy_on_write(spark: SparkSession, root: str) -> DataFrame:
 # --- landed JSON-lines objects ---------------------------------------------
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed JSON-lines objects, one row per line."""
     return inputs.read_input(spark, root, inputs.LANDED_LINES)
 
 
@@ -185,6 +188,7 @@ def backfill_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_object_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed object: lines kept, empty and rejected, by reason."""
     decoded = decoded_lines(spark, root)
     o, r = F.col("outcome"), F.col("reason")
     return (decoded.groupBy("object_key")

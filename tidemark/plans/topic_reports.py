@@ -65,66 +65,82 @@ def daily_messages_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages and distinct ids per event hour."""
     return M.hourly_message_counts(kept_messages(spark, root))
 
 
 def messages_per_client(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's valid messages, time range and number of types."""
     return M.messages_per_client(kept_messages(spark, root))
 
 
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
+    """The ten clients with the most valid messages."""
     return M.top_clients(kept_messages(spark, root))
 
 
 def reject_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected and empty records per broker hour."""
     return M.reject_rate_by_hour(decoded_topic(spark, root))
 
 
 def duplicate_message_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Message ids delivered more than once."""
     return M.duplicate_message_ids(M.kept(decoded_topic(spark, root)))
 
 
 def processing_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """How far broker time trails event time, per broker hour."""
     return M.processing_lag_by_hour(kept_messages(spark, root))
 
 
 def approx_distinct_clients_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct clients per event hour, estimated within 5%."""
     return M.approx_distinct_clients_per_hour(kept_messages(spark, root))
 
 
 def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 95th and 99th percentile lag per broker day, sketched."""
     return M.approx_lag_quantiles(kept_messages(spark, root))
 
 
 def first_seen_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """New and active clients per event day."""
     return M.first_seen_clients_per_day(kept_messages(spark, root))
 
 
 def process_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages and clients per process and event day."""
     return M.process_activity_by_day(kept_messages(spark, root))
 
 
 def event_time_fallback_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages whose event time fell back to broker time, per day."""
     return M.event_time_fallback_counts(kept_messages(spark, root))
 
 
 def payload_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Payload sizes per topic and broker day."""
     return M.payload_size_stats(read_capture(spark, root))
 
 
 def replayed_capture_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Records the capture holds more than once."""
     return M.replayed_capture_rows(read_capture(spark, root))
 
 
 def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, records, replays, tombstones, ranges and keys per topic partition."""
     return M.topic_partition_summary(read_capture(spark, root))
 
 
 def record_key_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Kept messages whose producer key disagrees with the payload client id."""
     return M.record_key_mismatch(M.kept(decoded_topic(spark, root)))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per message id, from its first delivery."""
     return M.dedupe_redelivered(M.kept(decoded_topic(spark, root)))
 
 
@@ -140,11 +156,13 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consumer_lag_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and topic partition: last commit, end offset, records behind."""
     commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
     return O.consumer_lag(commits, read_capture(spark, root))
 
 
 def offset_commit_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that moved an offset backwards, and records read again."""
     commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
     return O.commit_regressions(commits, read_capture(spark, root))
 

@@ -20,6 +20,7 @@ TABLE_SPECS = "table_specs"
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of input table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ MESSAGE_TABLE_LAYOUT = Layout(
 
 
 def writer_options(layout: Layout) -> dict[str, str]:
+    """Parquet writer options for a layout: compression and bloom filters."""
     opts = {"compression": layout.compression}
     for col, fpp in layout.bloom_filters:
         opts[f"parquet.bloom.filter.enabled#{col}"] = "true"

@@ -21,6 +21,7 @@ PARTIALS_SCHEMA = "window_start timestamp_ntz, type string, n_messages bigint, b
 
 
 def batch_partials(records: DataFrame) -> DataFrame:
+    """Per-minute, per-type counts of the kept messages of one batch."""
     msgs = kept(decode_records(records, event_time_fallback="broker_ts"))
     return (msgs.groupBy(trunc_minute(F.col("event_ts")).alias("window_start"), "type")
             .agg(F.count(F.lit(1)).alias("n_messages")))
@@ -28,6 +29,7 @@ def batch_partials(records: DataFrame) -> DataFrame:
 
 def start_minute_counts(records: DataFrame, results_path: str, checkpoint: str,
                         trigger: dict | None = None):
+    """Start the stream that adds each micro-batch's partial counts."""
     def run(batch: DataFrame, batch_id: int) -> None:
         (batch_partials(spread(batch)).coalesce(1).write.mode("overwrite")
          .parquet(f"{results_path}/batch_id={batch_id}"))

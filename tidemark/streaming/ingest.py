@@ -118,6 +118,7 @@ def read_message_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine table: rejected records with payload and reason."""
     schema = ("topic string, kpartition int, koffset bigint, broker_ts timestamp_ntz, "
               "value string, reason string, load_id bigint")
     return spark.read.schema(schema).option("basePath", quarantine_path).parquet(quarantine_path)

@@ -35,7 +35,7 @@ CANONICAL = list(model.CANONICAL_COLUMNS)
 
 def broker_time_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ingest's rows, stamped with the broker time instead of the wall clock."""
-    records = read_capture(spark, root, model.MESSAGE_TOPIC)
+    records = read_capture(spark, root, model.MESSAGE_TOPIC, for_decoding=True)
     return SI.message_rows(records, clock=F.col("broker_ts"), keep=keep)
 
 

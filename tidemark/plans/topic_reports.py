@@ -22,7 +22,7 @@ _POSITION = ["kpartition", "koffset"]
 def decoded_topic(spark: SparkSession, root: str, topic: str = model.MESSAGE_TOPIC,
                   with_event_time: bool = False) -> DataFrame:
     """Every captured record of ``topic`` with its decode outcome (and event time)."""
-    return M.decode_records(read_capture(spark, root, topic),
+    return M.decode_records(read_capture(spark, root, topic, for_decoding=True),
                             event_time_fallback="broker_ts" if with_event_time else None)
 
 
@@ -56,7 +56,7 @@ def quarantine_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def message_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Decode outcomes per topic: every record is kept, empty or rejected."""
-    return M.message_outcome_counts(M.decode_records(read_capture(spark, root)))
+    return M.message_outcome_counts(M.decode_records(read_capture(spark, root, for_decoding=True)))
 
 
 def daily_messages_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +173,8 @@ def resume_ingest_from_commits(spark: SparkSession, root: str,
     committed offsets (earliest offset for partitions it never committed)."""
     commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
     resume = O.resume_positions(commits, group_id, model.MESSAGE_TOPIC)
-    pending = O.from_resume_positions(read_capture(spark, root, model.MESSAGE_TOPIC), resume)
+    pending = O.from_resume_positions(
+        read_capture(spark, root, model.MESSAGE_TOPIC, for_decoding=True), resume)
     return (M.kept(M.decode_records(pending))
             .select(*_POSITION, *model.PAYLOAD_COLUMNS))
 
@@ -184,7 +185,8 @@ def relay_resume_from_commits(spark: SparkSession, root: str,
     from tidemark.streaming.relay import relay_records
     commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
     resume = O.resume_positions(commits, group_id, model.MESSAGE_TOPIC)
-    pending = O.from_resume_positions(read_capture(spark, root, model.MESSAGE_TOPIC), resume)
+    pending = O.from_resume_positions(
+        read_capture(spark, root, model.MESSAGE_TOPIC, for_decoding=True), resume)
     return relay_records(pending).select(*_POSITION, "value", "id", "type", "message",
                                          "rawDatetime", "process_id", "client_id")
 

@@ -21,14 +21,18 @@ CAPTURE_SCHEMA = (
     "value string, headers array<struct<key:string,value:string>>")
 
 
-def read_capture(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+def read_capture(spark: SparkSession, root: str, topic: str | None = None,
+                 for_decoding: bool = False) -> DataFrame:
     """Batch scan of the capture, optionally one topic (the filter reaches the scan).
 
-    Decoding is CPU-heavy per record, so a capture that arrives as fewer
-    scan splits than the cluster has cores is spread over all of them.
+    Decoding is CPU-heavy per record, so with ``for_decoding`` a capture
+    that arrives as fewer scan splits than the cluster has cores is spread
+    over all of them; cheap scans are left as they are.
     """
-    df = spread(read_input(spark, root, TOPIC_RECORDS))
-    return df if topic is None else df.where(F.col("topic") == topic)
+    df = read_input(spark, root, TOPIC_RECORDS)
+    if topic is not None:
+        df = df.where(F.col("topic") == topic)
+    return spread(df) if for_decoding else df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -39,6 +39,11 @@ def start_relay(records: DataFrame, output_path: str, rejects_path: str, checkpo
     ``output_path``; ``kafka`` publishes to the topic named in
     ``sink_options`` (``topic``, ``kafka.bootstrap.servers``).  Rejected
     records go to ``rejects_path`` in the same micro-batch.
+
+    Folder output is replay-safe (a replayed batch overwrites its own
+    ``batch=N`` folder).  A broker sink is at-least-once: a batch replayed
+    after a crash publishes its records again, as the broker has no
+    transactional overwrite here.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(spread(batch)).persist()

@@ -51,9 +51,42 @@ def trunc_minute(ts: Column) -> Column:
 
 def day_text(ts: Column) -> Column:
     """The yyyy-MM-dd text of a timestamp's wall-clock date."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    return wall_clock_text(ts, "day")
+
+
+def wall_clock_text(ts: Column, unit: str) -> Column:
+    """``ts`` as yyyy, yyyy-MM, yyyy-MM-dd or yyyy-MM-dd-HH text, built from
+    its wall-clock fields.  (``date_format`` would pass a TIMESTAMP_NTZ
+    through the session time zone and shift hours that fall in a daylight
+    saving gap.)"""
+    fields = {"year": ("%04d", [F.year(ts)]),
+              "month": ("%04d-%02d", [F.year(ts), F.month(ts)]),
+              "day": ("%04d-%02d-%02d", [F.year(ts), F.month(ts), F.dayofmonth(ts)]),
+              "hour": ("%04d-%02d-%02d-%02d", [F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts)])}
+    fmt, parts = fields[unit]
+    return F.when(ts.isNotNull(), F.format_string(fmt, *parts))
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the wall-clock time ``ts``,
+    computed from its fields, so no time zone takes part."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+            + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint"))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """end minus start in microseconds, on wall-clock values."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """end minus start in seconds, as a double, at microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
+
+
+def ntz_literal(moment) -> Column:
+    """A wall-clock ``datetime`` as a TIMESTAMP_NTZ literal, independent of
+    the session and Python time zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

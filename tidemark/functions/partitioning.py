@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rendered text of each time transform.
+from tidemark.functions.event_time import wall_clock_text
+
+# Rendered text of each time transform (built by ``wall_clock_text``).
 TIME_FORMATS = {
     "year": "yyyy",
     "month": "yyyy-MM",
@@ -52,7 +54,7 @@ def transform_value(col: Column, transform: str) -> Column:
     if t == "identity":
         return col
     if t in TIME_FORMATS:
-        return F.date_format(col, TIME_FORMATS[t])
+        return wall_clock_text(col, t)
     if t in VOID_TRANSFORMS:
         return F.lit(None).cast("string")
     if t in UNIMPLEMENTED_TRANSFORMS:

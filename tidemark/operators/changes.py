@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions.encode import encode_message
+from tidemark.functions.event_time import ntz_literal, wall_clock_text
 from tidemark.functions.partitioning import TIME_FORMATS
 from tidemark.operators.prefix import running_max_before
 
@@ -82,7 +83,7 @@ def as_of_load(changes: DataFrame, load_id: int) -> DataFrame:
 
 def as_of_time(changes: DataFrame, at: dt.datetime) -> DataFrame:
     """Rows as they stood at ``at``, from loads committed by then."""
-    return resolve(changes.where(F.col("loaded_at") <= F.lit(at).cast("timestamp_ntz")))
+    return resolve(changes.where(F.col("loaded_at") <= ntz_literal(at)))
 
 
 def changes_since(changes: DataFrame, since_load: int) -> DataFrame:
@@ -155,7 +156,7 @@ def table_loads(changes: DataFrame) -> DataFrame:
 def surviving_loads(changes: DataFrame, now: dt.datetime, max_age: dt.timedelta,
                     min_keep: int) -> DataFrame:
     """Loads kept by expiry: younger than ``max_age`` or among the newest ``min_keep``."""
-    cutoff = F.lit(now - max_age).cast("timestamp_ntz")
+    cutoff = ntz_literal(now - max_age)
     rank = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("load_id")))
     return (table_loads(changes).withColumn("newest_rank", rank.cast("int"))
             .where((F.col("loaded_at") >= cutoff) | (F.col("newest_rank") <= min_keep))
@@ -222,7 +223,7 @@ def partition_values_all_transforms(log: DataFrame, col: str = "processedDatetim
     """Each row's partition values under the year, month, day, hour and void transforms."""
     ts = F.col(col)
     return log.select("change_id", ts.alias(col),
-                      *[F.date_format(ts, fmt).alias(name) for name, fmt in TIME_FORMATS.items()],
+                      *[wall_clock_text(ts, name).alias(name) for name in TIME_FORMATS],
                       F.lit(None).cast("string").alias("void"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.functions.event_time import micros_between
 from tidemark.operators.prefix import running_max_before
 
 # Offsets per block: bounds the rows any one task handles in the exact step.
@@ -144,5 +145,5 @@ def late_records(msgs: DataFrame, delay_seconds: int = 5) -> DataFrame:
     return (rows.withColumn("watermark", watermark)
             .where(F.col("event_ts") < F.col("watermark"))
             .select("kpartition", "koffset", "event_ts", "watermark",
-                    F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("watermark"))
+                    micros_between(F.col("event_ts"), F.col("watermark"))
                     .alias("lateness_us")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import model
+from tidemark.functions.event_time import ntz_literal
 from tidemark.functions.partitioning import field_name
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
@@ -117,7 +118,7 @@ def scan_time_range(table: DataFrame, start: dt.datetime, end: dt.datetime) -> D
     last = (end - dt.timedelta(microseconds=1)).strftime("%Y-%m-%d-%H")
     ts = F.col("processedDatetime")
     return (table.where((F.col(SI.HOUR_FIELD) >= first) & (F.col(SI.HOUR_FIELD) <= last))
-            .where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+            .where((ts >= ntz_literal(start)) & (ts < ntz_literal(end)))
             .select(*CANONICAL))
 
 

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.event_time import ntz_literal
 from tidemark.sources.inputs import TOPIC_RECORDS, read_input, table_path
 
 CAPTURE_SCHEMA = (
@@ -73,6 +74,14 @@ def stream_capture_table(spark: SparkSession, root: str, topic: str) -> DataFram
     return stream_capture(spark, table_path(root, TOPIC_RECORDS), topic)
 
 
+def utc_wall_clock(instant: F.Column) -> F.Column:
+    """UTC wall-clock TIMESTAMP_NTZ of an instant, whatever the session zone."""
+    import datetime as dt
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return ntz_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def stream_broker(spark: SparkSession, bootstrap_servers: str, topic: str,
                   starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """Streaming read of a broker topic with the ``kafka`` source.
@@ -90,7 +99,6 @@ def stream_broker(spark: SparkSession, bootstrap_servers: str, topic: str,
     return (reader.load()
             .select(F.col("topic"), F.col("partition").alias("kpartition"),
                     F.col("offset").alias("koffset"),
-                    F.to_timestamp_ntz(F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-                    .alias("broker_ts"),
+                    utc_wall_clock(F.col("timestamp")).alias("broker_ts"),
                     F.col("key").cast("string").alias("record_key"),
                     F.col("value").cast("string").alias("value")))

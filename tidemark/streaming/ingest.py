@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
-from tidemark.functions.event_time import parse_event_time
+from tidemark.functions.event_time import epoch_micros, parse_event_time
 from tidemark.session import path_has_entries
-from tidemark.sources.topic import spread
+from tidemark.sources.topic import spread, utc_wall_clock
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
 from tidemark.operators.messages import decode_records, kept, rejected
@@ -34,8 +34,8 @@ HOUR_FIELD = "processedDatetime_hour"
 
 
 def processing_clock() -> Column:
-    """Wall-clock processing time as TIMESTAMP_NTZ (UTC in a UTC session)."""
-    return F.localtimestamp()
+    """Processing time as a UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
+    return utc_wall_clock(F.current_timestamp())
 
 
 def message_rows(records: DataFrame, clock: Column | None = None,
@@ -78,7 +78,7 @@ def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFr
     watermark only reports progress; records behind it are still written."""
     raw = F.get_json_object(F.col("value"), "$.rawDatetime")
     event = F.coalesce(parse_event_time(raw), F.col("broker_ts"))
-    return (records.withColumn("_event_time", event.cast("timestamp"))
+    return (records.withColumn("_event_time", F.timestamp_micros(epoch_micros(event)))
             .withWatermark("_event_time", delay))
 
 

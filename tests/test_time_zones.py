@@ -8,11 +8,13 @@ import os
 import pytest
 
 from tidemark.plans import change_reports as C
+from tidemark.plans import table_jobs as T
 from tidemark.plans import topic_reports as R
 
 JOBS = [R.extract_event_time, R.hourly_message_counts, R.processing_lag_by_hour,
         R.daily_messages_by_type, R.late_message_report, R.event_time_fallback_counts,
-        C.scan_as_of_time, C.surviving_loads, C.expire_history, C.partition_values_all_transforms]
+        C.scan_as_of_time, C.surviving_loads, C.expire_history, C.partition_values_all_transforms,
+        T.ingest_partition_counts, T.table_scan_time_range]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])

@@ -45,23 +45,49 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes with A-Z in lower case, and where its words start and end."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True]))))
+    return data, edges[::2], edges[1::2]
+
+
+def _prefix_sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of a polynomial over the codes, and the factors that shift its parts to the start."""
+    up, down = _Powers.of(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[:len(codes)], out=sums[1:])
+    return sums, down
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word, in text order.
 
     Each hash is a polynomial over the word's bytes, read off prefix sums over
     the whole text, so the cost is a few array operations per text.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
-    if not len(data):
-        return np.empty(0, dtype=np.uint64)
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True]))))
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _Powers.of(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    data, starts, ends = _words(text)
+    sums, down = _prefix_sums(_BYTE_CODES[data])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def prefix_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every beginning of every word, the word with its end last.
+
+    Returns them in text order, with the hash of the beginning that is one
+    byte shorter (0 for a first byte).
+    """
+    data, starts, ends = _words(text)
+    end = np.uint64(0xA0761D6478BD642F)
+    sums, down = _prefix_sums(np.append(np.where(_SPACE[data], end, _BYTE_CODES[data]), end))
+    sizes = ends - starts + 1
+    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    start = np.repeat(starts, sizes)
+    found = mix((sums[start + step + 1] - sums[start]) * down[start])
+    before = np.where(step > 0, np.roll(found, 1), np.uint64(0))
+    return found, before
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit hashes."""
     words = word_hashes(text)

@@ -20,7 +20,7 @@ LIBRARY = sentencepiece.SentencePieceProcessor(model_file=MODEL)
 
 
 def plain(text: str) -> list[int]:
-    return subwords.Encoder(VOCABULARY, dropout=0).encode([text], [0])[0].tolist()
+    return subwords.Encoder(VOCABULARY, dropout=0).encode([text])[0].tolist()
 
 
 def test_without_dropout_equals_the_library(spark):
@@ -34,23 +34,23 @@ def test_without_dropout_equals_the_library(spark):
 @given(st.text(alphabet=st.one_of(st.sampled_from(" ▁abetion\n\x00"), st.characters(codec="utf-8")),
                max_size=90), st.integers(0, 50), st.sampled_from([0.0, 0.1, 0.6, 1.0]))
 def test_every_segmentation_decodes_to_the_text(text, seed, dropout):
-    ids = subwords.Encoder(VOCABULARY, seed, dropout).encode([text], [seed % 8])[0]
+    ids = subwords.Encoder(VOCABULARY, seed, dropout).encode([text])[0]
     assert VOCABULARY.decode(ids.tolist()) == text
 
 
 def test_seeds_vary_the_segmentation_and_repeat_it():
     text = "international understanding of transportation " * 3
-    cuts = [tuple(subwords.Encoder(VOCABULARY, seed, 0.2).encode([text], [0])[0]) for seed in range(10)]
+    cuts = [tuple(subwords.Encoder(VOCABULARY, seed, 0.2).encode([text])[0]) for seed in range(10)]
     assert len(set(cuts)) > 5
-    assert cuts[3] == tuple(subwords.Encoder(VOCABULARY, 3, 0.2).encode([text], [0])[0])
+    assert cuts[3] == tuple(subwords.Encoder(VOCABULARY, 3, 0.2).encode([text])[0])
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_long_and_short_units_follow_one_agenda(monkeypatch, dropout):
     words = ["supercalifragilistic" * 3, "thhehe", "a", "中文" * 20]
-    short = [subwords.Encoder(VOCABULARY, 5, dropout).encode([w], [1])[0] for w in words]
+    short = [subwords.Encoder(VOCABULARY, 5, dropout).encode([w])[0] for w in words]
     monkeypatch.setattr(subwords, "LONG_UNIT", 0)
-    long = [subwords.Encoder(VOCABULARY, 5, dropout).encode([w], [1])[0] for w in words]
+    long = [subwords.Encoder(VOCABULARY, 5, dropout).encode([w])[0] for w in words]
     assert all(np.array_equal(a, b) for a, b in zip(short, long))
 
 

@@ -5,8 +5,8 @@ vocabulary piece spans two of them.  Within a unit, an agenda holds the merges
 of neighbouring pieces that the vocabulary allows; the best-scored, leftmost
 one is applied until none is left.  Dropout skips a candidate if a hash of the
 seed, the unit, the place and the two pieces falls below the dropout rate, so
-the same seed always cuts a text the same way and another seed cuts it
-differently.  Either way decoding gives back the text exactly.
+the same seed always cuts a word the same way and another seed (one per epoch,
+say) cuts it differently.  Either way decoding gives back the text exactly.
 
 The short units of a batch are merged side by side in numpy arrays, one step
 of every unit's agenda at a time; long units have a heap of their own.
@@ -30,14 +30,14 @@ from tidemark.sources.inputs import read_input
 MODEL_FILE = "piece_bpe_32k.model"
 SEED = 17
 DROPOUT = 0.1
-# Documents are spread over this many segmentations of the same word.
-VARIANTS = 2
 LONG_UNIT = 64
 # Slots of the table of merges, as a power of two: far more than merges.
 PAIR_BITS = 20
 # Units remembered by a task before it starts afresh, and texts encoded at a time.
 CACHE_UNITS = 400_000
 SLICE_TEXTS = 1000
+# Units merged side by side: few enough for the arrays to stay in the processor's cache.
+LEARN_UNITS = 4000
 
 _UNIT = re.compile(r" *[^ ]+| +")
 _SPACE, _MARK = 0x20, 0x2581
@@ -186,21 +186,20 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, seed: int = SEED, dropout: float = DROPOUT) -> None:
         self.vocabulary, self.dropout = vocabulary, dropout
-        self.seed = np.uint64(seed)
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.seed = mix(np.array([seed], dtype=np.uint64))
+        self.known: dict[str, bytes] = {}
 
-    def _learn(self, wanted: list[tuple[int, str]]) -> None:
-        text = "".join(u for _, u in wanted)
+    def _learn(self, wanted: list[str]) -> None:
+        text = "".join(wanted)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-        sizes = np.array([len(u) for _, u in wanted])
+        sizes = np.array(list(map(len, wanted)))
         owner = np.repeat(np.arange(len(wanted)), sizes)
         first = np.cumsum(sizes) - sizes
-        # A unit's key covers its characters, the document's variant and the seed.
+        # A unit's key covers its characters and the seed.
         place = np.arange(len(codes)) - first[owner]
         keys = np.add.reduceat(mix(codes.astype(np.uint64) * np.uint64(0x100000001B3)
                                    + place.astype(np.uint64)), first)
-        keys = mix(keys + mix(self.seed * np.uint64(1 << 20)
-                              + np.array([v for v, _ in wanted], dtype=np.uint64)))
+        keys = mix(keys + self.seed)
         symbols = self.vocabulary.char_ids[codes]
         symbols = np.where(symbols < 0, -1 - codes, symbols)
         short = sizes[owner] <= LONG_UNIT
@@ -227,15 +226,14 @@ class Encoder:
                        self.vocabulary.byte_ids[list(chr(-1 - s).encode("utf-8", "surrogatepass"))])
         return np.array(out, dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str | None], variants: list[int]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids per text; a null text gives none, an empty one a single space."""
-        units = [[(v, u) for u in _UNIT.findall(" " + t)] if t is not None else []
-                 for t, v in zip(texts, variants)]
+        units = [_UNIT.findall(" " + t) if t is not None else [] for t in texts]
         if len(self.known) > CACHE_UNITS:
             self.known.clear()
-        wanted = list({u for own in units for u in own} - self.known.keys())
-        if wanted:
-            self._learn(wanted)
+        wanted = list(set().union(*units) - self.known.keys())
+        for at in range(0, len(wanted), LEARN_UNITS):
+            self._learn(wanted[at:at + LEARN_UNITS])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), dtype=np.int32) for own in units]
 
 
@@ -246,7 +244,7 @@ def _encode(vocabulary, seed: int, dropout: float) -> Callable[[Iterator[pd.Data
             for at in range(0, len(batch), SLICE_TEXTS):
                 rows = batch.iloc[at:at + SLICE_TEXTS]
                 texts = [None if pd.isna(t) else t for t in rows["text"]]
-                ids = encoder.encode(texts, rows["variant"].tolist())
+                ids = encoder.encode(texts)
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].astype("Int64").array, "n_tokens": [len(i) for i in ids],
                     "token_ids": ids,
@@ -262,13 +260,11 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = SEED,
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per row: ``doc_id``, ``n_tokens``, ``token_ids`` and ``lossless``
     (decoding gave the text back).  A null text has no tokens; an empty text
-    has the one that stands for the space before every text.  Rows with the
-    same id and text get the same tokens.
+    has the one that stands for the space before every text.  Equal texts
+    get equal tokens under one seed.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
-    return docs.selectExpr(
-        "cast(doc_id as long) as doc_id", "text",
-        f"cast(pmod(xxhash64('variant', cast(doc_id as long)), {VARIANTS}) as int) as variant").mapInPandas(
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInPandas(
         _encode(vocabulary, seed, dropout),
         "doc_id long, n_tokens long, token_ids array<int>, lossless boolean")
 

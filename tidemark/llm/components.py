@@ -26,19 +26,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = (edges.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
+    seen = _fingerprint(links)
     while True:
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         upper = (both.where("b > a").join(lowest, "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
         parent = upper.groupBy("a").agg(F.min("b").alias("low"))
-        lower = upper.join(parent, "a")
-        after = (lower.select("a", F.col("low").alias("b"))
-                 .union(lower.where("b <> low").select("b", "low"))
-                 .distinct().checkpoint())
-        moved = after.join(links, ["a", "b"], "left_anti").isEmpty()
-        if moved and after.count() == links.count():
+        links = (upper.join(parent, "a")
+                 .select(F.explode(F.expr("if(b = low, array(struct(a, low as b)),"
+                                          " array(struct(a, low as b), struct(b as a, low as b)))"))
+                         .alias("link"))
+                 .select("link.*").distinct().checkpoint())
+        before, seen = seen, _fingerprint(links)
+        if seen == before:
             break
-        links = after
     return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .union(links.select("b", "b").distinct()))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    return tuple(links.select(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**31),
+                              F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 KNOWN = {"id", "type", "message", "rawDatetime", "process_id", "client_id", "processedDatetime"}
 INT_MIN, INT_MAX = -(1 << 63), (1 << 63) - 1
-_DIGITS = re.compile(r"^[+-]?[0-9]+$")
+_DIGITS = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 class _Object(list):
@@ -88,7 +88,7 @@ def decode(value):
     return ("kept", None, *out)
 
 
-_EVENT = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,6})$")
+_EVENT = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{1,6})\Z")
 
 
 def payload_event_time(value):

@@ -27,8 +27,9 @@ REPORT_MODULES = (topic_reports, change_reports, storage_reports, spec_reports,
 
 def _records(spark, args):
     if args.bootstrap_servers:
-        return stream_broker(spark, args.bootstrap_servers, args.topic)
-    return stream_capture(spark, args.capture, args.topic)
+        limit = {"maxOffsetsPerTrigger": str(args.max_records)} if args.max_records else {}
+        return stream_broker(spark, args.bootstrap_servers, args.topic, **limit)
+    return stream_capture(spark, args.capture, args.topic, args.max_files)
 
 
 def _trigger(args) -> dict:
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--once", action="store_true")
         p.add_argument("--every", default="120 seconds")
+        # Bounds of one micro-batch, so that a backlog is worked off in parts.
+        p.add_argument("--max-files", type=int, default=100, help="capture files per micro-batch")
+        p.add_argument("--max-records", type=int, default=10_000_000, help="broker records per micro-batch")
     sub.choices["ingest"].add_argument("--table", required=True)
     sub.choices["ingest"].add_argument("--quarantine", required=True)
     sub.choices["relay"].add_argument("--out", required=True)

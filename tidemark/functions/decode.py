@@ -92,7 +92,7 @@ def _integer(kind: Column, text: Column, number: Column) -> tuple[Column, Column
              .when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), number)
              .when(kind == "STRING",
                    F.when(text == "", F.lit(0).cast("bigint"))
-                   .when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))))
+                   .when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))))
     return value, kind.isNotNull() & value.isNull()
 
 

@@ -40,13 +40,17 @@ def normalized_op(op: Column | None = None) -> Column:
 
 
 def distinct_changes(log: DataFrame) -> DataFrame:
-    """Identical repeated rows once (rows sharing a change_id are copies)."""
-    return log.dropDuplicates(["change_id"])
+    """Identical repeated rows once (rows sharing a change_id are copies).
+
+    All columns are compared, so filters on any of them still reach the scan.
+    """
+    return log.distinct()
 
 
 def valid_changes(log: DataFrame) -> DataFrame:
-    """Valid, distinct changes with ``op`` normalised to U or D."""
-    return (distinct_changes(log)
+    """Valid, distinct changes with ``op`` normalised to U or D; ``stored_op``
+    keeps it as it was delivered."""
+    return (distinct_changes(log).withColumn("stored_op", F.col("op"))
             .withColumn("op", normalized_op())
             .where(F.col("id").isNotNull() & F.col("op").isin(UPSERT, DELETE)))
 
@@ -183,6 +187,7 @@ def expire_history(changes: DataFrame, now: dt.datetime, max_age: dt.timedelta,
                             F.when(F.col("_keep"), F.col("load_id"))).alias("_oldest")))
     kept = (changes.join(survivors.select("table_name", "load_id"), ["table_name", "load_id"],
                          "left_semi")
+            .withColumn("op", F.col("stored_op"))
             .select(*LOG_COLUMNS, *PAYLOAD, F.lit(False).alias("is_baseline")))
     folded = winners(changes.join(F.broadcast(bounds.select("table_name", "_expired_upto")),
                                   "table_name")

@@ -32,8 +32,12 @@ _PART = ["table_name", "partition_value"]
 
 
 def distinct_files(listing: DataFrame) -> DataFrame:
-    """One row per file path (copies of a listing row collapse)."""
-    return listing.dropDuplicates(["file_path"])
+    """One row per file path (copies of a listing row collapse).
+
+    Copies are identical, so all columns are compared and filters on any of
+    them still reach the scan.
+    """
+    return listing.distinct()
 
 
 def _is_data() -> F.Column:

@@ -103,7 +103,7 @@ def export_current_rows_as_json(spark: SparkSession, root: str) -> DataFrame:
 # Valid, distinct changes and the winner order shared by the queries below.
 _VALID = """
 WITH v AS (
-  SELECT * REPLACE (upper(trim(op)) AS op) FROM (SELECT DISTINCT * FROM change_log)
+  SELECT * REPLACE (upper(trim(op)) AS op), op AS stored_op FROM (SELECT DISTINCT * FROM change_log)
   WHERE id IS NOT NULL AND upper(trim(op)) IN ('U', 'D'))
 """
 _PAYLOAD = "type, message, rawDatetime, processId, clientId, processedDatetime"
@@ -185,7 +185,7 @@ base AS (
   SELECT *, {_WINNER} AS rn
   FROM (SELECT v.* FROM v JOIN bounds b ON v.table_name = b.table_name
         WHERE v.load_id <= b.expired_upto))
-SELECT change_id, table_name, id, op, seq, load_id, loaded_at, {_PAYLOAD}, false AS is_baseline
+SELECT change_id, table_name, id, stored_op AS op, seq, load_id, loaded_at, {_PAYLOAD}, false AS is_baseline
 FROM v WHERE (table_name, load_id) IN (SELECT (table_name, load_id) FROM survivors)
 UNION ALL
 SELECT base.change_id, base.table_name, base.id, 'U', -1, b.oldest_load, s.loaded_at,

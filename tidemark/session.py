@@ -92,6 +92,23 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(archive)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` names an existing folder, on any file system Spark can reach."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def refuse_new_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Fail if ``checkpoint`` is new while ``output`` already holds batches.
+
+    Batches are numbered by the checkpoint, so a new one would start at 0 and
+    overwrite what earlier runs wrote.
+    """
+    if not path_has_entries(spark, f"{checkpoint}/offsets") and path_has_entries(spark, output):
+        raise ValueError(f"{output} already holds batches; resume it with its own checkpoint")
+
+
 def path_has_entries(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists and holds at least one entry, on any file
     system Spark can reach (checked through the Hadoop FileSystem API)."""

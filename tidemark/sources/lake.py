@@ -38,6 +38,11 @@ def writer_options(layout: Layout) -> dict[str, str]:
     for col, fpp in layout.bloom_filters:
         opts[f"parquet.bloom.filter.enabled#{col}"] = "true"
         opts[f"parquet.bloom.filter.fpp#{col}"] = str(fpp)
+        # Parquet leaves the filter out where a dictionary holds all values.
+        opts[f"parquet.enable.dictionary#{col}"] = "false"
+    if layout.bloom_filters:
+        # Filters grow with the values they hold instead of taking 1 MB each.
+        opts["parquet.bloom.filter.adaptive.enabled"] = "true"
     opts.update(layout.extra_options)
     return opts
 
@@ -53,7 +58,8 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "append")
     out, names = with_partition_fields(df, list(layout.partition_fields))
     if names:
         out = out.hint("rebalance", *names)
-    w = out.write.mode(mode).options(**writer_options(layout))
+    # An overwrite replaces the whole location, also partitions the new rows do not have.
+    w = out.write.mode(mode).options(**writer_options(layout)).option("partitionOverwriteMode", "static")
     if names:
         w = w.partitionBy(*names)
     w.parquet(path)

@@ -9,12 +9,11 @@ on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.event_time import ntz_literal
+from tidemark.session import is_folder
 from tidemark.sources.inputs import TOPIC_RECORDS, read_input, table_path
 
 CAPTURE_SCHEMA = (
@@ -62,10 +61,10 @@ def stream_capture(spark: SparkSession, path: str, topic: str,
     reader = spark.readStream.schema(CAPTURE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         reader = reader.option("pathGlobFilter", name)
-        path = folder
+        path = folder or "."
     return reader.parquet(path).where(F.col("topic") == topic)
 
 

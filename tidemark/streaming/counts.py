@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.event_time import trunc_minute
+from tidemark.session import refuse_new_checkpoint
 from tidemark.sources.topic import spread
 from tidemark.operators.messages import decode_records, kept
 
@@ -29,9 +30,14 @@ def batch_partials(records: DataFrame) -> DataFrame:
 
 def start_minute_counts(records: DataFrame, results_path: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Start the stream that adds each micro-batch's partial counts."""
+    """Start the stream that adds each micro-batch's partial counts.
+
+    A new checkpoint on existing results is refused.
+    """
+    refuse_new_checkpoint(records.sparkSession, checkpoint, results_path)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        (batch_partials(spread(batch)).coalesce(1).write.mode("overwrite")
+        (batch_partials(spread(batch)).write.mode("overwrite")
          .parquet(f"{results_path}/batch_id={batch_id}"))
 
     return (records.writeStream.foreachBatch(run)

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
 from tidemark.functions.event_time import epoch_micros, parse_event_time
-from tidemark.session import path_has_entries
+from tidemark.session import refuse_new_checkpoint
 from tidemark.sources.topic import spread, utc_wall_clock
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
@@ -91,9 +91,7 @@ def start_ingest(records: DataFrame, table_path: str, quarantine_path: str, chec
     table that already holds loads would overwrite them; that is refused.
     """
     spark = records.sparkSession
-    if (not path_has_entries(spark, f"{checkpoint}/offsets")
-            and path_has_entries(spark, table_path)):
-        raise ValueError(f"{table_path} already holds loads; resume it with its own checkpoint")
+    refuse_new_checkpoint(spark, checkpoint, table_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.drop("_event_time"), batch_id, table_path, quarantine_path, clock)

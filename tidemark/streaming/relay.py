@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import model
+from tidemark.session import refuse_new_checkpoint
 from tidemark.sources.topic import spread
 from tidemark.functions.encode import encode_message
 from tidemark.operators.messages import decode_records, kept, rejected
@@ -41,10 +42,13 @@ def start_relay(records: DataFrame, output_path: str, rejects_path: str, checkpo
     records go to ``rejects_path`` in the same micro-batch.
 
     Folder output is replay-safe (a replayed batch overwrites its own
-    ``batch=N`` folder).  A broker sink is at-least-once: a batch replayed
+    ``batch=N`` folder); a new checkpoint on existing output is refused.  A broker sink is at-least-once: a batch replayed
     after a crash publishes its records again, as the broker has no
     transactional overwrite here.
     """
+    for folder in (output_path, rejects_path) if sink_format == "text" else (rejects_path,):
+        refuse_new_checkpoint(records.sparkSession, checkpoint, folder)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_records(spread(batch)).persist()
         try:

@@ -15,6 +15,7 @@ evidence into a score between 0 and 1.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import prefix_hashes
-from tidemark.session import shared_root
+from tidemark.session import new_work_dir, shared_root
 from tidemark.sources.inputs import read_input
 
 DISCOUNT = 2
@@ -42,24 +43,28 @@ def fold(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4))
 
 
+CELLS = ("ordinary", "toxic", "ordinary_apart", "toxic_apart")
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of every word per batch: by class, apart for the calibration part."""
+    for batch in batches:
+        found = [Counter() for _ in CELLS]
+        for text, toxic, apart in zip(batch["text"], batch["toxic"], batch["apart"]):
+            if text:
+                found[2 * int(apart) + int(toxic)].update(text.encode("utf-8", "surrogatepass").lower().split())
+        words = list(set().union(*found))
+        yield pd.DataFrame({"word": words, **{c: [n[w] for w in words] for c, n in zip(CELLS, found)}})
+
+
 def _count_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of every word beginning per batch: for both classes, and for
-    both classes within the calibration part."""
+    """The same counts for every beginning of the words."""
     for batch in batches:
-        found = [prefix_hashes(text) for text in batch["text"]]
-        sizes = [len(f[0]) for f in found]
-        if not sum(sizes):
-            continue
-        keys, first, where = np.unique(np.concatenate([f[0] for f in found]),
-                                       return_index=True, return_inverse=True)
-        cell = np.repeat(2 * batch["apart"].to_numpy(dtype=int) + batch["toxic"].to_numpy(dtype=int),
-                         sizes)
-        counts = np.bincount(where * 4 + cell, minlength=4 * len(keys)).reshape(-1, 4)
-        yield pd.DataFrame({
-            "spelling": keys.view(np.int64),
-            "before": np.concatenate([f[1] for f in found])[first].view(np.int64),
-            "ordinary": counts[:, 0], "toxic": counts[:, 1],
-            "ordinary_apart": counts[:, 2], "toxic_apart": counts[:, 3]})
+        spelling, before = prefix_hashes(b" ".join(batch["word"]).decode("utf-8", "surrogatepass"))
+        word = np.cumsum(before == 0) - 1
+        keys, first, where = np.unique(spelling, return_index=True, return_inverse=True)
+        yield pd.DataFrame({"spelling": keys.view(np.int64), "before": before[first].view(np.int64), **{
+            c: np.bincount(where, batch[c].to_numpy()[word], len(keys)).astype(np.int64) for c in CELLS}})
 
 
 def _class_ratios(counts: DataFrame, toxic: Column, ordinary: Column) -> DataFrame:
@@ -154,11 +159,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
              .where(fold(F.col("doc_id")) != HELD_OUT))
     counts = (texts.join(known, "doc_id")
               .select("text", "toxic", (fold(F.col("doc_id")) == CALIBRATION).alias("apart"))
-              .mapInPandas(_count_spellings, "spelling long, before long, ordinary long, toxic long,"
-                                             " ordinary_apart long, toxic_apart long")
-              .groupBy("spelling", "before")
-              .agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "ordinary_apart", "toxic_apart")])
-              .checkpoint())
+              .mapInPandas(_count_words, f"word binary, {', '.join(f'{c} int' for c in CELLS)}")
+              # Words that start alike meet in one partition, so most spellings are summed there.
+              .withColumn("head", F.substring("word", 1, 3)).repartition("head")
+              .groupBy("head", "word").agg(*[F.sum(c).alias(c) for c in CELLS]).drop("head")
+              .mapInPandas(_count_spellings, f"spelling long, before long, {', '.join(f'{c} long' for c in CELLS)}")
+              .groupBy("spelling", "before").agg(*[F.sum(c).alias(c) for c in CELLS]))
+    folder = new_work_dir(spark, "spellings")
+    counts.write.parquet(folder)
+    counts = spark.read.parquet(folder)
     whole = _model_table(_class_ratios(counts, F.col("toxic") + F.col("toxic_apart"),
                                        F.col("ordinary") + F.col("ordinary_apart")))
     part = _model_table(_class_ratios(counts, F.col("toxic"), F.col("ordinary")))

@@ -31,8 +31,8 @@ DISCOUNT = 2
 TOXIC_SHARE = 0.001
 # A document is called toxic from this score on.
 THRESHOLD = 0.3
-# Most spellings in the model that is sent to the executors (12 bytes each,
-# in a table of SLOTS places); the ones seen most often in toxic texts stay.
+# Most spellings in the model that is sent to the executors (12 bytes each;
+# tasks keep them in a table of SLOTS places); the ones seen most often in toxic texts stay.
 MODEL_ENTRIES = 1_000_000
 SLOTS = 1 << 22
 HELD_OUT, CALIBRATION = 2, 3
@@ -86,17 +86,26 @@ def _class_ratios(counts: DataFrame, toxic: Column, ordinary: Column) -> DataFra
             .orderBy(F.desc("t"), "spelling").limit(MODEL_ENTRIES))
 
 
-def _model_table(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ratios as a hash table; where two spellings want one slot, the more frequent has it."""
+Model = tuple[np.ndarray, np.ndarray]
+
+
+def _entries(ratios: DataFrame) -> Model:
+    """Spellings and their ratios, the most frequent last."""
     rows = ratios.toPandas().sort_values("t", kind="stable")
-    keys = rows["spelling"].to_numpy(dtype=np.int64).view(np.uint64)
+    return (rows["spelling"].to_numpy(dtype=np.int64).view(np.uint64),
+            rows["ratio"].to_numpy(dtype=np.float32))
+
+
+def _hash_table(entries: Model) -> Model:
+    """The entries by slot; where two spellings want one slot, the more frequent has it."""
+    keys, ratios = entries
     owner, value = np.zeros(SLOTS, dtype=np.uint64), np.zeros(SLOTS, dtype=np.float32)
     slot = (keys % np.uint64(SLOTS)).astype(np.int64)
-    owner[slot], value[slot] = keys, rows["ratio"].to_numpy(dtype=np.float32)
+    owner[slot], value[slot] = keys, ratios
     return owner, value
 
 
-def text_evidence(text: str | None, models: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+def text_evidence(text: str | None, models: list[Model]) -> list[float]:
     """Mean log-likelihood ratio per word under each model; 0 without words."""
     spelling, before = prefix_hashes(text)
     if not len(spelling):
@@ -112,8 +121,10 @@ def text_evidence(text: str | None, models: list[tuple[np.ndarray, np.ndarray]])
 
 def _evidence(models) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Only the entries travel; each task lays out its own tables.
+        tables = [_hash_table(m) for m in models.value]
         for batch in batches:
-            both = np.array([text_evidence(text, models.value) for text in batch["text"]],
+            both = np.array([text_evidence(text, tables) for text in batch["text"]],
                             dtype=float).reshape(-1, 2)
             out = batch.drop(columns="text")
             yield out.assign(evidence=both[:, 0], evidence_apart=both[:, 1])
@@ -168,9 +179,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "spellings")
     counts.write.parquet(folder)
     counts = spark.read.parquet(folder)
-    whole = _model_table(_class_ratios(counts, F.col("toxic") + F.col("toxic_apart"),
+    whole = _entries(_class_ratios(counts, F.col("toxic") + F.col("toxic_apart"),
                                        F.col("ordinary") + F.col("ordinary_apart")))
-    part = _model_table(_class_ratios(counts, F.col("toxic"), F.col("ordinary")))
+    part = _entries(_class_ratios(counts, F.col("toxic"), F.col("ordinary")))
     models = spark.sparkContext.broadcast([whole, part])
     scored = texts.mapInPandas(
         _evidence(models), "doc_id long, evidence double, evidence_apart double").checkpoint()

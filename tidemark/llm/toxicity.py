@@ -34,7 +34,7 @@ THRESHOLD = 0.3
 # Most spellings in the model that is sent to the executors (12 bytes each;
 # tasks keep them in a table of SLOTS places); the ones seen most often in toxic texts stay.
 MODEL_ENTRIES = 1_000_000
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 HELD_OUT, CALIBRATION = 2, 3
 
 

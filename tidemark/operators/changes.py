@@ -120,6 +120,54 @@ def hot_change_keys(changes: DataFrame, k: int = 5, spread: int = 64) -> DataFra
             .where(F.col("rank") <= k).select("table_name", "rank", "id", "n_changes"))
 
 
+def key_steps(changes: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The change that decides each key's state in each load: the one with the
+    highest ``(seq, change_id)``; ``count_as`` names a count of all of them."""
+    rest = [c for c in changes.columns if c not in KEY + ["load_id"]]
+    aggs = [F.max_by(F.struct(*rest), F.struct("seq", "change_id")).alias("_w")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    return (changes.groupBy(*KEY, "load_id").agg(*aggs)
+            .select(*KEY, "load_id", "_w.*", *([count_as] if count_as else [])))
+
+
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Every state each row had, with the load that wrote it and the load that
+    ended it (null while it is current).  A delete ends a state and is none.
+
+    The window sees at most one row per load of a key.
+    """
+    after = F.lead(F.struct("load_id", "loaded_at")).over(Window.partitionBy(*KEY).orderBy("load_id"))
+    return (key_steps(changes).withColumn("_next", after).where(F.col("op") == UPSERT)
+            .select(*KEY, *PAYLOAD, F.col("load_id").alias("from_load"),
+                    F.col("_next.load_id").alias("to_load"), F.col("loaded_at").alias("valid_from"),
+                    F.col("_next.loaded_at").alias("valid_to")))
+
+
+def rewritten_files(changes: DataFrame, n_buckets: int = 64) -> DataFrame:
+    """Files that copy-on-write writes when each table keeps one per bucket of
+    ``id``: a load rewrites a bucket if it upserts a key there or deletes a live one.
+
+    ``n_changes`` is what merge-on-read would append instead; ``rows_carried``
+    are rows written again although the load did not change them.
+    """
+    upsert = (F.col("op") == UPSERT).cast("int")
+    was_live = F.lag("_live", 1, 0).over(Window.partitionBy(*KEY).orderBy("load_id"))
+    steps = (key_steps(changes, count_as="_n").withColumn("_live", upsert)
+             .withColumn("_was", was_live)
+             .withColumn("bucket", F.pmod("id", F.lit(n_buckets)).cast("int")))
+    by_bucket = Window.partitionBy("table_name", "bucket").orderBy("load_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (steps.groupBy("table_name", "bucket", "load_id")
+            .agg(F.sum("_n").alias("n_changes"), F.sum("_live").alias("_upserted"),
+                 F.sum(F.col("_live") - F.col("_was")).alias("_delta"),
+                 F.max(F.greatest("_live", "_was")).alias("_rewrites"))
+            .withColumn("rows_written", F.sum("_delta").over(by_bucket))
+            .where(F.col("_rewrites") == 1)
+            .select("table_name", "bucket", "load_id", "n_changes", "rows_written",
+                    (F.col("rows_written") - F.col("_upserted")).alias("rows_carried")))
+
+
 def _per_key_load(changes: DataFrame) -> DataFrame:
     """Winner of each key within each load (at most one row per key and load)."""
     w = F.max_by(F.col("op"), F.struct("seq", "change_id"))

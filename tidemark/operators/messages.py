@@ -15,8 +15,8 @@ from pyspark.sql.window import Window
 
 from tidemark import model
 from tidemark.functions.decode import decode_frame, parse_payload
-from tidemark.functions.event_time import (day_text, payload_event_time, seconds_between,
-                                           trunc_hour)
+from tidemark.functions.event_time import (day_text, epoch_micros, micros_between,
+                                           payload_event_time, seconds_between, trunc_hour)
 
 DECODED_COLUMNS = ("outcome", "reason") + model.PAYLOAD_COLUMNS
 
@@ -92,6 +92,31 @@ def top_clients(msgs: DataFrame, k: int = 10) -> DataFrame:
                       (F.col("n_messages") / total).cast("double").alias("share"))
 
 
+def client_sessions(msgs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Runs of a client's messages without a pause longer than ``gap_seconds``.
+
+    Messages are first reduced to slots of time as long as the gap: those of
+    one slot always share a session.  The windows then see one row per slot
+    and type, so a client with a large share of all messages fits in a task.
+    """
+    slot = F.floor(epoch_micros(F.col("event_ts")) / F.lit(gap_seconds * 1_000_000)).cast("bigint")
+    slots = (msgs.where(F.col("clientId").isNotNull()).groupBy("clientId", slot.alias("_slot"), "type")
+             .agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+                  F.count(F.lit(1)).alias("_n")))
+    by_slot = Window.partitionBy("clientId").orderBy("_slot")
+    last_before = F.max("_last").over(by_slot.rangeBetween(Window.unboundedPreceding, -1))
+    first_in_slot = F.min("_first").over(Window.partitionBy("clientId", "_slot"))
+    pause = micros_between(F.col("_before"), F.col("_start"))
+    return (slots.withColumn("_before", last_before).withColumn("_start", first_in_slot)
+            .withColumn("_opens", F.when(F.col("_before").isNull() | (pause > gap_seconds * 1_000_000),
+                                         F.col("_start")))
+            .withColumn("session_start", F.max("_opens").over(
+                by_slot.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("clientId", "session_start")
+            .agg(F.max("_last").alias("session_end"), F.sum("_n").alias("n_messages"),
+                 F.countDistinct("type").alias("n_types")))
+
+
 def processing_lag(msgs: DataFrame) -> DataFrame:
     """Rows whose event time came from the payload, with ``lag_s``."""
     return (msgs.where(F.col("from_payload"))
@@ -194,9 +219,8 @@ def record_key_mismatch(msgs: DataFrame) -> DataFrame:
     """Kept records whose producer key disagrees with the payload client id."""
     key = F.col("record_key")
     client_text = F.col("clientId").cast("string")
-    return (drop_replays(msgs)
-            .where(key.isNotNull() & (client_text.isNull() | (key != client_text)))
-            .select("kpartition", "koffset", "record_key", "clientId"))
+    return drop_replays(msgs.where(key.isNotNull() & (client_text.isNull() | (key != client_text)))
+                        ).select("kpartition", "koffset", "record_key", "clientId")
 
 
 def payload_size_stats(records: DataFrame, big_bytes: int = 4096) -> DataFrame:

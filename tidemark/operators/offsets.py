@@ -116,6 +116,17 @@ def resume_positions(commits: DataFrame, group_id: str, topic: str) -> DataFrame
     return latest_commits(mine).select("kpartition", F.col("committed_offset").alias("resume_offset"))
 
 
+def consumer_positions(records: DataFrame, commits: DataFrame, group_id: str, topic: str) -> DataFrame:
+    """Per partition with records: where ``group_id`` resumes (its latest commit, else
+    the first record) and the offset it holds once everything is read."""
+    held = records.groupBy("kpartition").agg(F.min("koffset").alias("_first"),
+                                             (F.max("koffset") + 1).alias("_end"))
+    resume = F.coalesce("resume_offset", "_first")
+    return (held.join(resume_positions(commits, group_id, topic), "kpartition", "left")
+            .select("kpartition", resume.alias("resume_offset"),
+                    F.greatest(F.col("_end"), resume).alias("new_offset")))
+
+
 def from_resume_positions(records: DataFrame, resume: DataFrame) -> DataFrame:
     """Records at or beyond their partition's resume offset; partitions with
     no commit start at their earliest offset.  The resume table is one row

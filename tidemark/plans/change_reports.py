@@ -61,6 +61,16 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     return C.load_history(valid_change_log(spark, root))
 
 
+def row_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each row ever had, with the loads between which it was valid."""
+    return C.row_versions(valid_change_log(spark, root))
+
+
+def copy_on_write_versions(spark: SparkSession, root: str, n_buckets: int = 64) -> DataFrame:
+    """Every data file version copy-on-write writes, next to what merge-on-read appends."""
+    return C.rewritten_files(valid_change_log(spark, root), n_buckets)
+
+
 def surviving_loads(spark: SparkSession, root: str,
                     now: dt.datetime = dt.datetime(2026, 3, 9, 0, 30, 0)) -> DataFrame:
     """Loads kept by expiry (one hour, at least three per table)."""
@@ -228,3 +238,39 @@ WHERE a.id IS NULL OR b.id IS NULL
    OR (a.type, a.message, a.rawDatetime, a.processId, a.clientId, a.processedDatetime)
       IS DISTINCT FROM (b.type, b.message, b.rawDatetime, b.processId, b.clientId, b.processedDatetime)
 """
+
+# Each state of a row with the load that ended it.
+_VERSIONS = _VALID + """
+, steps AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY table_name, id, load_id
+                                              ORDER BY seq DESC, change_id DESC) AS rn FROM v) WHERE rn = 1),
+versions AS (
+  SELECT *, load_id AS from_load, loaded_at AS valid_from,
+         lead(load_id) OVER key AS to_load, lead(loaded_at) OVER key AS valid_to
+  FROM steps WINDOW key AS (PARTITION BY table_name, id ORDER BY load_id))
+"""
+
+ROW_VERSIONS_SQL = _VERSIONS + f"""
+SELECT table_name, id, {_PAYLOAD}, from_load, to_load, valid_from, valid_to FROM versions WHERE op = 'U'
+"""
+
+REWRITTEN_FILES_SQL = _VERSIONS + """
+, touched AS (SELECT table_name, ((id % 64 + 64) % 64)::INT AS bucket, load_id, count(*) AS n_changes
+              FROM v GROUP BY ALL)
+SELECT t.table_name, t.bucket, t.load_id, t.n_changes,
+       count(*) FILTER (WHERE coalesce(r.to_load > t.load_id, true)) AS rows_written,
+       count(*) FILTER (WHERE coalesce(r.to_load > t.load_id, true) AND r.from_load < t.load_id) AS rows_carried
+FROM touched t JOIN versions r
+  ON r.table_name = t.table_name AND (r.id % 64 + 64) % 64 = t.bucket AND r.from_load <= t.load_id AND r.op = 'U'
+GROUP BY ALL
+HAVING bool_or(r.from_load = t.load_id OR coalesce(r.to_load = t.load_id, false))
+"""
+
+MERGED_LOAD_47_SQL = _VALID + f"""
+, before AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id < 47) WHERE rn = 1 AND op = 'U'),
+after AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 47) WHERE rn = 1 AND op = 'U')
+SELECT table_name, id, {_PAYLOAD}, load_id, seq,
+       CASE WHEN load_id < 47 THEN 'kept' WHEN (table_name, id) IN (SELECT (table_name, id) FROM before)
+            THEN 'updated' ELSE 'inserted' END AS merge_action
+FROM after
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import model
@@ -17,12 +17,13 @@ from tidemark.functions.event_time import ntz_literal
 from tidemark.functions.partitioning import field_name
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
+from tidemark.operators import offsets as O
 from tidemark.operators.messages import decode_records, kept
 from tidemark.plans import legacy_loads
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, path_has_entries, shared_root
 from tidemark.sources import inputs
 from tidemark.sources.lake import MESSAGE_TABLE_LAYOUT, Layout, write_table
-from tidemark.sources.topic import read_capture, stream_capture_table
+from tidemark.sources.topic import read_capture, spread, stream_capture_table
 from tidemark.streaming import counts as SC
 from tidemark.streaming import ingest as SI
 from tidemark.streaming import relay as SR
@@ -69,6 +70,46 @@ def relay_clean_messages(spark: SparkSession, root: str) -> DataFrame:
         "value", "m.*")
 
 
+def resume_consumers_and_commit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Deliver what the stopped ingest and relay have not read yet, then commit their new offsets.
+
+    Output and new commits lie below ``work``; a further run with the same
+    folder starts from them.  A run is named by the last commit before it, so
+    one that stops before its commits is repeated over its own output.
+    """
+    work = work or new_work_dir(spark, "resume")
+    shared_root(spark)
+    records = read_capture(spark, root, model.MESSAGE_TOPIC)
+    commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
+    schema = commits.schema
+    if path_has_entries(spark, f"{work}/commits"):
+        commits = commits.unionByName(spark.read.schema(schema).parquet(f"{work}/commits"))
+    last_id, last_time = commits.agg(F.max("commit_id"), F.max("committed_at").cast("string")).first()
+    groups = []
+    for group, rows in (("ingest-raw-zone", lambda r: SI.message_rows(r, keep=("kpartition",))),
+                        ("relay-clean", lambda r: SR.relay_records(r).select("kpartition", "value"))):
+        positions = O.consumer_positions(records, commits, group, model.MESSAGE_TOPIC).checkpoint()
+        remaining = rows(spread(O.from_resume_positions(records, positions.drop("new_offset"))))
+        folder = f"{work}/{group}/after_commit={last_id or 0}"
+        write_table(remaining, folder, HOUR_LAYOUT if "processedDatetime" in remaining.columns else Layout(),
+                    mode="overwrite")
+        delivered = (spark.read.schema(remaining.schema).parquet(folder)
+                     .groupBy("kpartition").agg(F.count(F.lit(1)).alias("n_delivered")))
+        groups.append(positions.join(delivered, "kpartition", "left").select(
+            F.lit(group).alias("group_id"), "kpartition", "resume_offset",
+            F.coalesce("n_delivered", F.lit(0)).cast("bigint").alias("n_delivered"), "new_offset"))
+    result = groups[0].unionByName(groups[1]).checkpoint()
+    # Two rows per topic partition at most.
+    number = F.row_number().over(Window.orderBy("group_id", "kpartition"))
+    moved = result.where("new_offset > resume_offset").select(
+        (F.lit(last_id or 0) + number).alias("commit_id"), "group_id", F.lit(model.MESSAGE_TOPIC).alias("topic"),
+        "kpartition", F.col("new_offset").alias("committed_offset"),
+        F.greatest(SI.processing_clock(), F.lit(last_time).cast("timestamp_ntz")).alias("committed_at"),
+        F.lit(None).cast("string").alias("metadata"))
+    moved.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("append").parquet(f"{work}/commits")
+    return result
+
+
 def stream_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute counts by event time and type, maintained by a stream."""
     work = new_work_dir(spark, "minute_counts")

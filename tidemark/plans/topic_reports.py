@@ -79,6 +79,11 @@ def top_clients(spark: SparkSession, root: str) -> DataFrame:
     return M.top_clients(kept_messages(spark, root))
 
 
+def client_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each client's sessions of activity, split by pauses of more than half an hour."""
+    return M.client_sessions(kept_messages(spark, root), gap_seconds)
+
+
 def reject_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Rejected and empty records per broker hour."""
     return M.reject_rate_by_hour(decoded_topic(spark, root))

@@ -269,7 +269,9 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def joined(column: str):
         return F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
-    counts = [F.size(F.filter("rules", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in KINDS]
+
+    def count(kind: str):
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in KINDS]
     return find_personal_data(read_input(spark, sf_dir, "documents")).select(
         "doc_id", *counts, F.sha2(joined("rules"), 256).alias("base_sha256"), joined("spans").alias("spans"))

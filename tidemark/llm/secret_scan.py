@@ -100,7 +100,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     def joined(column: str) -> Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(
             ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("rules", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(KINDS[:3])]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+    counts = [count(kind) for kind in range(3)]
     return find_secrets(read_input(spark, sf_dir, "documents")).select(
         "doc_id", *counts, F.sha2(joined("rules"), 256).alias("base_sha256"), joined("spans").alias("spans"))

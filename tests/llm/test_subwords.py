@@ -45,6 +45,23 @@ def test_seeds_vary_the_segmentation_and_repeat_it():
     assert cuts[3] == tuple(subwords.Encoder(VOCABULARY, 3, 0.2).encode([text])[0])
 
 
+def test_every_occurrence_of_a_word_is_cut_anew(spark):
+    docs = spark.createDataFrame([(i, "international " * 5) for i in range(40)], "doc_id long, text string")
+    rows = subwords.encode_documents(docs, MODEL).collect()
+    assert all(r.lossless for r in rows)
+    assert len({tuple(r.token_ids) for r in rows}) > 30
+    ids = subwords.Encoder(VOCABULARY).encode(["international " * 500])[0].tolist()
+    assert len(set(VOCABULARY.pieces[i] for i in ids)) > 20
+
+
+def test_remembered_ways_equal_an_agenda_for_each_occurrence(monkeypatch, spark):
+    texts = [r.text for r in read_input(spark, data_dir("sf0.001"), "documents").limit(20).collect()]
+    quick = subwords.Encoder(VOCABULARY, 5, 0.3).encode(texts, list(range(len(texts))))
+    monkeypatch.setattr(subwords, "LONG_UNIT", 0)
+    slow = subwords.Encoder(VOCABULARY, 5, 0.3).encode(texts, list(range(len(texts))))
+    assert all(np.array_equal(a, b) for a, b in zip(quick, slow))
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
 def test_long_and_short_units_follow_one_agenda(monkeypatch, dropout):
     words = ["supercalifragilistic" * 3, "thhehe", "a", "中文" * 20]

@@ -4,12 +4,20 @@ A text is cut into units (the spaces before a word and the word), because no
 vocabulary piece spans two of them.  Within a unit, an agenda holds the merges
 of neighbouring pieces that the vocabulary allows; the best-scored, leftmost
 one is applied until none is left.  Dropout skips a candidate if a hash of the
-seed, the unit, the place and the two pieces falls below the dropout rate, so
-the same seed always cuts a word the same way and another seed (one per epoch,
-say) cuts it differently.  Either way decoding gives back the text exactly.
-
-The short units of a batch are merged side by side in numpy arrays, one step
-of every unit's agenda at a time; long units have a heap of their own.
+seed, the document, the unit's position in it, the place and the two pieces
+falls below the dropout rate.  Every occurrence of a word is thus cut anew,
+while the same seed repeats the whole segmentation and another seed (one per
+epoch, say) gives another.  Either way decoding gives back the text exactly.
+
+Most occurrences skip few merges, so the encoder remembers ways of cutting a
+unit: the merges skipped, the pieces left, and the merges that were on offer.
+An occurrence draws for the merges on offer; if it skips more of them it goes on
+to the way that skips those too, until it agrees with its way.  That gives the
+same pieces as an agenda of its own, which is what an occurrence gets whose way
+is met for the first time.
+
+Short units are merged side by side in numpy arrays, one step of
+every unit's agenda at a time; long units have a heap of their own.
 """
 
 from __future__ import annotations
@@ -17,8 +25,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,9 +44,9 @@ DROPOUT = 0.1
 LONG_UNIT = 64
 # Slots of the table of merges, as a power of two: far more than merges.
 PAIR_BITS = 20
-# Units remembered by a task before it starts afresh, and texts encoded at a time.
-CACHE_UNITS = 400_000
-SLICE_TEXTS = 1000
+# Ways remembered by a task before it starts afresh, and texts encoded at a time.
+CACHE_WAYS = 400_000
+SLICE_TEXTS = 200
 # Units merged side by side: few enough for the arrays to stay in the processor's cache.
 LEARN_UNITS = 4000
 
@@ -101,35 +112,43 @@ class Vocabulary:
         by_order = np.lexsort((np.arange(size), [-model.get_score(i) for i in range(size)]))
         return cls(pieces, char_ids, byte_ids, *_pair_table(merges), np.argsort(by_order), by_order)
 
-    def candidates(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, unit: np.ndarray,
-                   dropout: float) -> np.ndarray:
-        """Id that each pair of neighbours may merge to; -1 if none or if skipped."""
+    def candidates(self, left: np.ndarray, right: np.ndarray,
+                   place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Id that each pair of neighbours may merge to (-1 if none), and a code of the merge."""
         key = left * len(self.pieces) + right
         first, second = _places(key)
         at = np.where(self.pairs[first] == key, first, second)
         allowed = (self.pairs[at] == key) & (left >= 0) & (right >= 0)
-        if dropout:
-            chance = mix(unit + mix(key.astype(np.uint64) * np.uint64(65537) + place.astype(np.uint64)))
-            allowed &= (chance >> np.uint64(11)) >= np.uint64(int(dropout * 2**53))
-        return np.where(allowed, self.merged[at], -1)
+        return (np.where(allowed, self.merged[at], -1),
+                mix(key.astype(np.uint64) * np.uint64(65537) + place.astype(np.uint64)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids were made from."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+def _skips(key: np.ndarray, merges: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether occurrences of units, given by their keys, skip these merges."""
+    return (mix(key + merges) >> np.uint64(11)) < np.uint64(int(dropout * 2**53))
+
+
 def _merge_side_by_side(vocabulary: Vocabulary, symbols: np.ndarray, owner: np.ndarray,
-                        keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Run the agendas of many units; returns the final symbols and their units."""
+                        skips: Callable[[np.ndarray, np.ndarray], np.ndarray]
+                        ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Run the agendas of many units; ``skips`` tells which merges of which units are skipped.
+
+    Returns the final symbols and their units, then the merges on offer and their units.
+    """
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     place = np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
     # rank: order of the merge each symbol may enter with its right neighbour, then its place.
     rank = np.full(len(symbols), _NO_MERGE)
     fresh = np.flatnonzero(owner[:-1] == owner[1:])
-    done = []
+    done, offers = [], []
     while len(symbols):
-        into = vocabulary.candidates(symbols[fresh], symbols[fresh + 1], place[fresh],
-                                     keys[owner[fresh]], dropout)
+        into, merges = vocabulary.candidates(symbols[fresh], symbols[fresh + 1], place[fresh])
+        into[skips(merges, owner[fresh])] = -1
+        offers.append((owner[fresh][into >= 0], merges[into >= 0]))
         rank[fresh] = np.where(into >= 0, vocabulary.order[into] * LONG_UNIT + place[fresh], _NO_MERGE)
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         sizes = np.diff(np.append(starts, len(owner)))
@@ -150,10 +169,18 @@ def _merge_side_by_side(vocabulary: Vocabulary, symbols: np.ndarray, owner: np.n
     owner, place, symbols = (np.concatenate([d[i] for d in done]) if done else np.empty(0, np.int64)
                              for i in range(3))
     order = np.lexsort((place, owner))
-    return symbols[order], owner[order]
+    unit, merges = (np.concatenate([o[i] for o in offers]) if offers else np.empty(0, kind)
+                    for i, kind in enumerate((np.int64, np.uint64)))
+    by_unit = np.argsort(unit, kind="stable")
+    return symbols[order], owner[order], merges[by_unit], unit[by_unit]
+
 
+def _marked(merges: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Codes of merges within units."""
+    return mix(merges + unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.uint64, dropout: float) -> list[int]:
+
+def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.ndarray, dropout: float) -> list[int]:
     """The same agenda for one unit, as a heap over a linked list."""
     size = len(symbols)
     before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -162,7 +189,8 @@ def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.uint64, drop
         places = [p for p in places if p >= 0 and after[p] < size]
         left = np.array([symbols[p] for p in places], dtype=np.int64)
         right = np.array([symbols[after[p]] for p in places], dtype=np.int64)
-        into = vocabulary.candidates(left, right, np.array(places, dtype=np.int64), key, dropout)
+        into, merges = vocabulary.candidates(left, right, np.array(places, dtype=np.int64))
+        into[_skips(key, merges, dropout)] = -1
         return [(int(vocabulary.order[i]), p, int(i), int(a), int(b))
                 for i, p, a, b in zip(into, places, left, right) if i >= 0]
     agenda = offers(list(range(size)))
@@ -181,42 +209,125 @@ def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.uint64, drop
     return [s for s in symbols if s != gone]
 
 
+def _met_again(known: dict, names: list, times: list[int], size: int) -> list[int]:
+    """Number the names met twice or more from ``size`` on, and return their indices; mark the others."""
+    new = []
+    for i, (name, n) in enumerate(zip(names, times)):
+        if known.get(name, -1) < 0:
+            if n > 1 or name in known:
+                known[name] = size + len(new)
+                new.append(i)
+            else:
+                known[name] = -1
+    return new
+
+
 class Encoder:
-    """Encodes texts and remembers the units it has met."""
+    """Encodes texts and remembers the ways of cutting the units it has met."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int = SEED, dropout: float = DROPOUT) -> None:
         self.vocabulary, self.dropout = vocabulary, dropout
         self.seed = mix(np.array([seed], dtype=np.uint64))
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, wanted: list[str]) -> None:
-        text = "".join(wanted)
+        self._forget()
+
+    def _forget(self) -> None:
+        # The way of each unit that skips nothing, and the way reached from another by
+        # skipping more; -1 after the first time.
+        self.whole: dict[str, int] = {}
+        self.further: dict[int, int] = {}
+        # By way: its unit, the codes of the merges skipped, and the ids.
+        self.units: list[str] = []
+        self.skipped: list[bytes] = []
+        self.ids: list[bytes] = []
+        # The merges on offer, and where those of each way start.
+        self.offers, self.starts = np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
+
+    def _learn(self, units: list[str], skipped: list[bytes]) -> None:
+        """Add a way for each of these short units."""
+        offers, sizes = [self.offers], [np.diff(self.starts)]
+        for at in range(0, len(units), LEARN_UNITS):
+            own = skipped[at:at + LEARN_UNITS]
+            known = np.sort(_marked(np.frombuffer(b"".join(own), dtype=np.uint64),
+                                    np.repeat(np.arange(len(own)), [len(s) // 8 for s in own])))
+
+            def skips(merges: np.ndarray, unit: np.ndarray, known: np.ndarray = known) -> np.ndarray:
+                if not len(known):
+                    return np.zeros(len(merges), dtype=bool)
+                marked = _marked(merges, unit)
+                return known[np.minimum(np.searchsorted(known, marked), len(known) - 1)] == marked
+            ids, merges, offered = self._merge(units[at:at + LEARN_UNITS], skips)
+            self.ids += ids
+            offers.append(merges)
+            sizes.append(np.bincount(offered, minlength=len(own)))
+        self.units += units
+        self.skipped += skipped
+        self.offers = np.concatenate(offers)
+        self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+    def _merge(self, units: list[str], skips: Callable[[np.ndarray, np.ndarray], np.ndarray]
+               ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of each short unit, then the merges on offer and their units."""
+        symbols = self._symbols("".join(units))
+        owner = np.repeat(np.arange(len(units)), list(map(len, units)))
+        merged, unit, merges, offered = _merge_side_by_side(self.vocabulary, symbols, owner, skips)
+        ends = np.searchsorted(unit, np.arange(len(units)), side="right").tolist()
+        data, starts = merged.astype(np.int32).tobytes(), [0, *ends[:-1]]
+        ids = [data[4 * start:4 * end] for start, end in zip(starts, ends)]
+        for i in set(unit[merged < 0].tolist()):
+            ids[i] = self._spelled(merged[starts[i]:ends[i]].tolist())
+        return ids, merges, offered
+
+    def _symbols(self, text: str) -> np.ndarray:
+        """Ids of single characters; those outside the vocabulary as negative numbers."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-        sizes = np.array(list(map(len, wanted)))
-        owner = np.repeat(np.arange(len(wanted)), sizes)
-        first = np.cumsum(sizes) - sizes
-        # A unit's key covers its characters and the seed.
-        place = np.arange(len(codes)) - first[owner]
-        keys = np.add.reduceat(mix(codes.astype(np.uint64) * np.uint64(0x100000001B3)
-                                   + place.astype(np.uint64)), first)
-        keys = mix(keys + self.seed)
         symbols = self.vocabulary.char_ids[codes]
-        symbols = np.where(symbols < 0, -1 - codes, symbols)
-        short = sizes[owner] <= LONG_UNIT
-        merged, unit = _merge_side_by_side(self.vocabulary, symbols[short], owner[short], keys, self.dropout)
-        parts = dict.fromkeys(np.flatnonzero(sizes > LONG_UNIT).tolist())
-        for i in parts:
-            parts[i] = _merge_long(self.vocabulary, symbols[first[i]:first[i] + sizes[i]].tolist(),
-                                   keys[i], self.dropout)
-        ends = np.searchsorted(unit, np.arange(len(wanted)), side="right")
-        rare = set(unit[merged < 0].tolist())
-        data, start = merged.astype(np.int32).tobytes(), 0
-        for i, (name, end) in enumerate(zip(wanted, ends.tolist())):
-            if i in parts or i in rare:
-                self.known[name] = self._spelled(parts.get(i) or merged[start:end].tolist())
-            else:
-                self.known[name] = data[4 * start:4 * end]
-            start = end
+        return np.where(symbols < 0, -1 - codes, symbols)
+
+    def _draw(self, way: np.ndarray, keys: np.ndarray) -> None:
+        """Move occurrences of units, given by their keys, on to the ways they are cut."""
+        left = np.flatnonzero(way >= 0)
+        while len(left):
+            first = self.starts[way[left]]
+            sizes = self.starts[way[left] + 1] - first
+            which = np.repeat(np.arange(len(left)), sizes)
+            merges = self.offers[np.arange(len(which)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)]
+            skip = np.flatnonzero(_skips(keys[left][which], merges, self.dropout))
+            which, merges = which[skip], merges[skip]
+            starts = np.flatnonzero(np.diff(which, prepend=-1))
+            if not len(starts):
+                return
+            ends = np.append(starts[1:], len(which))
+            left = left[which[starts]]
+            branch, at, back, times = np.unique(
+                _marked(np.add.reduceat(mix(merges), starts), way[left]),
+                return_index=True, return_inverse=True, return_counts=True)
+            branch = branch.tolist()
+            new = _met_again(self.further, branch, times.tolist(), len(self.units))
+            at = at[new]
+            before = way[left[at]].tolist()
+            data = merges.tobytes()
+            self._learn([self.units[w] for w in before],
+                        [self.skipped[w] + data[8 * a:8 * b]
+                         for w, a, b in zip(before, starts[at].tolist(), ends[at].tolist())])
+            way[left] = np.array([self.further[b] for b in branch], dtype=np.int64)[back]
+            left = left[way[left] >= 0]
+
+    def _cut_directly(self, units: list[str], keys: np.ndarray) -> list[bytes]:
+        """Ids of occurrences of units, by an agenda for each."""
+        ids = [b""] * len(units)
+        short = [i for i, u in enumerate(units) if len(u) <= LONG_UNIT]
+        for at in range(0, len(short), LEARN_UNITS):
+            some = short[at:at + LEARN_UNITS]
+            own = keys[some]
+            found, _, _ = self._merge([units[i] for i in some],
+                                      lambda merges, unit, own=own: _skips(own[unit], merges, self.dropout))
+            for i, cut in zip(some, found):
+                ids[i] = cut
+        for i, unit in enumerate(units):
+            if len(unit) > LONG_UNIT:
+                ids[i] = self._spelled(_merge_long(self.vocabulary, self._symbols(unit).tolist(),
+                                                   keys[i:i + 1], self.dropout))
+        return ids
 
     def _spelled(self, symbols: list[int]) -> bytes:
         """Ids with characters outside the vocabulary written as their bytes."""
@@ -226,15 +337,35 @@ class Encoder:
                        self.vocabulary.byte_ids[list(chr(-1 - s).encode("utf-8", "surrogatepass"))])
         return np.array(out, dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids per text; a null text gives none, an empty one a single space."""
-        units = [_UNIT.findall(" " + t) if t is not None else [] for t in texts]
-        if len(self.known) > CACHE_UNITS:
-            self.known.clear()
-        wanted = list(set().union(*units) - self.known.keys())
-        for at in range(0, len(wanted), LEARN_UNITS):
-            self._learn(wanted[at:at + LEARN_UNITS])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), dtype=np.int32) for own in units]
+    def encode(self, texts: list[str | None], documents: list[int] | None = None) -> list[np.ndarray]:
+        """Token ids per text; a null text gives none, an empty one a single space.
+
+        ``documents`` are the numbers that the draws depend on; by default all are 0.
+        """
+        own = [_UNIT.findall(" " + t) if t is not None else [] for t in texts]
+        units = list(chain.from_iterable(own))
+        if max(len(self.units), len(self.whole), len(self.further)) > CACHE_WAYS:
+            self._forget()
+        way = np.array([self.whole.get(u, -1) for u in units], dtype=np.int64)
+        strange = np.flatnonzero(way < 0).tolist()
+        times = Counter(units[i] for i in strange if len(units[i]) <= LONG_UNIT)
+        names = list(times)
+        wanted = [names[i] for i in _met_again(self.whole, names, list(times.values()), len(self.units))]
+        self._learn(wanted, [b""] * len(wanted))
+        way[strange] = [self.whole.get(units[i], -1) for i in strange]
+        sizes = np.array(list(map(len, own)), dtype=np.int64)
+        ends = np.cumsum(sizes)
+        position = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
+        document = mix(np.array(documents or [0] * len(texts), dtype=np.int64).view(np.uint64) + self.seed)
+        keys = mix(np.repeat(document, sizes) + position.astype(np.uint64))
+        if self.dropout:
+            self._draw(way, keys)
+        cut = [self.ids[w] if w >= 0 else b"" for w in way.tolist()]
+        direct = np.flatnonzero(way < 0)
+        for i, ids in zip(direct.tolist(), self._cut_directly([units[i] for i in direct.tolist()], keys[direct])):
+            cut[i] = ids
+        return [np.frombuffer(b"".join(cut[end - size:end]), dtype=np.int32)
+                for end, size in zip(ends.tolist(), sizes.tolist())]
 
 
 def _encode(vocabulary, seed: int, dropout: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -244,7 +375,9 @@ def _encode(vocabulary, seed: int, dropout: float) -> Callable[[Iterator[pd.Data
             for at in range(0, len(batch), SLICE_TEXTS):
                 rows = batch.iloc[at:at + SLICE_TEXTS]
                 texts = [None if pd.isna(t) else t for t in rows["text"]]
-                ids = encoder.encode(texts)
+                # Texts without an id draw by what they say.
+                ids = encoder.encode(texts, [zlib.crc32((t or "").encode("utf-8", "surrogatepass"))
+                                             if pd.isna(i) else int(i) for i, t in zip(rows["doc_id"], texts)])
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"].astype("Int64").array, "n_tokens": [len(i) for i in ids],
                     "token_ids": ids,
@@ -260,8 +393,8 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = SEED,
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per row: ``doc_id``, ``n_tokens``, ``token_ids`` and ``lossless``
     (decoding gave the text back).  A null text has no tokens; an empty text
-    has the one that stands for the space before every text.  Equal texts
-    get equal tokens under one seed.
+    has the one that stands for the space before every text.  Rows with the
+    same id and text get the same tokens under one seed.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInPandas(

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import zlib
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 
 from tests.conftest import data_dir
-from tidemark.llm.toxicity import document_toxicity, score_toxicity
+from tidemark.llm.shingles import prefix_hashes
+from tidemark.llm.toxicity import _evidence, document_toxicity, score_toxicity
 from tidemark.sources.inputs import read_input
 
 
@@ -21,6 +26,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(0 <= s.score <= 1 for _, s in held)
 
 
+def test_no_spelling_of_the_model_is_lost():
+    words = [f"w{i * 7919}" for i in range(20_000)]
+    keys = np.unique(prefix_hashes(" ".join(words))[0])
+    model = keys, np.ones(len(keys), dtype=np.float32)
+    rows = pd.DataFrame({"doc_id": range(len(words)), "text": words})
+    got, = _evidence(SimpleNamespace(value=[model, model]))(iter([rows]))
+    # Every letter and the end of the word count 1.
+    assert np.allclose(got["evidence"], [np.log1p(0.001 * np.expm1(len(w) + 1)) for w in words], rtol=1e-4)
+
+
 def test_odd_rows(spark):
     # made-up texts and labels: nulls, blanks, repeated rows, labels without documents
     docs = spark.createDataFrame(

@@ -31,10 +31,6 @@ DISCOUNT = 2
 TOXIC_SHARE = 0.001
 # A document is called toxic from this score on.
 THRESHOLD = 0.3
-# Most spellings in the model that is sent to the executors (12 bytes each;
-# tasks keep them in a table of SLOTS places); the ones seen most often in toxic texts stay.
-MODEL_ENTRIES = 1_000_000
-SLOTS = 1 << 21
 HELD_OUT, CALIBRATION = 2, 3
 
 
@@ -82,39 +78,50 @@ def _class_ratios(counts: DataFrame, toxic: Column, ordinary: Column) -> DataFra
         return F.when(F.col(f"all_{n}") > 0, (kept + F.col(f"rest_{n}") * shared)
                       / F.col(f"all_{n}")).otherwise(shared)
     return (counts.where(F.col("t") > DISCOUNT).join(before, "before")
-            .select("spelling", "t", F.log(chance("t") / chance("o")).alias("ratio"))
-            .orderBy(F.desc("t"), "spelling").limit(MODEL_ENTRIES))
+            .select("spelling", F.log(chance("t") / chance("o")).alias("ratio")))
 
 
 Model = tuple[np.ndarray, np.ndarray]
 
 
 def _entries(ratios: DataFrame) -> Model:
-    """Spellings and their ratios, the most frequent last."""
-    rows = ratios.toPandas().sort_values("t", kind="stable")
-    return (rows["spelling"].to_numpy(dtype=np.int64).view(np.uint64),
-            rows["ratio"].to_numpy(dtype=np.float32))
-
-
-def _hash_table(entries: Model) -> Model:
-    """The entries by slot; where two spellings want one slot, the more frequent has it."""
-    keys, ratios = entries
-    owner, value = np.zeros(SLOTS, dtype=np.uint64), np.zeros(SLOTS, dtype=np.float32)
-    slot = (keys % np.uint64(SLOTS)).astype(np.int64)
-    owner[slot], value[slot] = keys, ratios
-    return owner, value
-
-
-def text_evidence(text: str | None, models: list[Model]) -> list[float]:
+    """All spellings in ascending order, and their ratios."""
+    rows = ratios.toPandas()
+    keys = rows["spelling"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], rows["ratio"].to_numpy(dtype=np.float32)[order]
+
+
+class RatioTable:
+    """Looks up the ratios of spellings; the leading bits of a spelling tell where to start."""
+
+    def __init__(self, entries: Model) -> None:
+        # The last entry ends every search.
+        self.keys = np.append(entries[0], np.uint64(2**64 - 1))
+        self.ratios = np.append(entries[1], np.float32(0))
+        bits = len(self.keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(2**bits, dtype=np.uint64) << self.shift)
+
+    def __call__(self, spelling: np.ndarray) -> np.ndarray:
+        """The ratio of each spelling; 0 for those not in the table."""
+        at = self.first[spelling >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < spelling)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < spelling[behind]]
+        return np.where(self.keys[at] == spelling, self.ratios[at], 0)
+
+
+def text_evidence(text: str | None, models: list[RatioTable]) -> list[float]:
     """Mean log-likelihood ratio per word under each model; 0 without words."""
     spelling, before = prefix_hashes(text)
     if not len(spelling):
         return [0.0] * len(models)
     starts = np.flatnonzero(before == 0)
-    slot = (spelling % np.uint64(SLOTS)).astype(np.int64)
     out = []
-    for owner, value in models:
-        word = np.add.reduceat(np.where(owner[slot] == spelling, value[slot], 0), starts)
+    for ratios in models:
+        word = np.add.reduceat(ratios(spelling), starts)
         out.append(float(np.log1p(TOXIC_SHARE * np.expm1(np.clip(word, -30, 30))).mean()))
     return out
 
@@ -122,7 +129,7 @@ def text_evidence(text: str | None, models: list[Model]) -> list[float]:
 def _evidence(models) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Only the entries travel; each task lays out its own tables.
-        tables = [_hash_table(m) for m in models.value]
+        tables = [RatioTable(m) for m in models.value]
         for batch in batches:
             both = np.array([text_evidence(text, tables) for text in batch["text"]],
                             dtype=float).reshape(-1, 2)

@@ -1,10 +1,11 @@
 """Toxicity of texts by two language models, one per class of labelled documents.
 
 The models spell words: each gives the chance of the next letter after the
-letters of the word so far, with interpolated Kneser-Ney smoothing.  What a
-class has seen at most ``DISCOUNT`` times is left to counts that both classes
-share, so rare spellings speak for neither side.  Stems with many endings and
-words never seen whole are recognised by their beginnings.
+letters of the word so far.  Each count is lowered by ``DISCOUNT``, and what
+that frees is dealt out by the frequencies of both classes together after the
+same letters, so rare spellings speak for neither side.  Stems with many endings
+and words never seen whole are recognised by their beginnings.  Contexts end with
+the word: phrases of ordinary words give no evidence.
 
 Toxic texts are mostly ordinary language with a few expressions of their own.
 A word therefore weighs in as a mixture, ``TOXIC_SHARE`` of it from the toxic

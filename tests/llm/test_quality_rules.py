@@ -64,3 +64,20 @@ def test_distances_of_a_contaminated_sample(spark):
         v = np.array([r[a] for a in qr.AXES]) - usual.mean(axis=0)
         assert (r.distance > qr.LIMIT) == (r.doc_id >= 900)
         assert r.doc_id >= 900 or abs(r.distance - v @ inverse @ v) < 0.35 * (v @ inverse @ v) + 0.5
+
+
+def test_small_groups_are_measured_by_wider_ones(spark):
+    dice = np.random.default_rng(5)
+    usual = dice.normal([5, 1, 0, 1], 0.3, size=(200, 4))
+    data = [("large", "en", "", 0, *map(float, v)) for v in usual]
+    for group, language in (("small", "en"), ("rare", "xx")):
+        data += [(group, language, "", 0, 5.0, 1.0, 0.0, 1.0), (group, language, "", 1, 5.0, 9.0, 6.0, 1.0)]
+    rows = spark.createDataFrame(data, ["group", "language", "corpus", "odd", *qr.AXES])
+    got = qr.robust_distances(rows, ("language", "corpus")).collect()
+    assert len(got) == len(data) and all((r.distance > qr.LIMIT) == bool(r.odd) for r in got)
+
+
+def test_every_text_within_the_limits_is_judged(spark):
+    for scale in ("sf0.1", "odd"):
+        rows = qr.judge_quality(read_input(spark, data_dir(scale), "documents")).where("not base_failed")
+        assert rows.where("distance = 0").count() == 0

@@ -4,7 +4,8 @@ Each text is described by a few statistics.  Within every language and source,
 the minimum-covariance-determinant method finds the mean and covariance of the
 three quarters of texts that lie closest together, and texts far from them in
 Mahalanobis distance are rejected.  Outliers themselves therefore do not widen
-what counts as usual.
+what counts as usual.  Where a language and source have too few texts, all texts
+of the language are the measure, and for rare languages all texts there are.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ CORE_FACTOR = 1.49
 # Squared distance above which a text is rejected; a normal text exceeds it
 # with a chance below one in ten million.
 LIMIT = 40.0
-# Groups with fewer texts are too small to judge by.
+# Groups with fewer texts are too small to judge by; a wider group takes their place.
 FEWEST_TEXTS = 50
 # Statistics that hardly vary count as varying by this much.
 LEAST_SPREAD = 0.05
@@ -93,17 +94,38 @@ def _estimates(rows: DataFrame) -> DataFrame:
                                      F.struct(*spread).alias("spread"))
 
 
-def robust_distances(rows: DataFrame) -> DataFrame:
+def _measures(rows: DataFrame, levels: tuple[str, ...]) -> DataFrame:
+    """Per combination of groups, the narrowest one with enough texts as ``measure`` (null if none)."""
+    sizes = rows.groupBy(*levels).agg(F.count("*").alias("texts")).checkpoint()
+    found = sizes
+    for level in levels:
+        found = found.join(sizes.groupBy(level).agg(F.sum("texts").alias(f"{level}_texts")), level)
+    return found.select(*levels, F.coalesce(*[
+        F.when(F.col(f"{level}_texts") >= FEWEST_TEXTS, name)
+        for level, name in zip(levels, _names(levels))]).alias("measure")).checkpoint()
+
+
+def _names(levels: tuple[str, ...]) -> list[Column]:
+    """Names of a row's groups that differ between levels."""
+    return [F.concat(F.lit(f"{i} "), F.col(level)) for i, level in enumerate(levels)]
+
+
+def robust_distances(rows: DataFrame, wider: tuple[str, ...] = ()) -> DataFrame:
     """Add ``distance``, squared and robust, to rows with ``group`` and the axes.
 
     The first core is chosen around the medians, scaled by the median
     deviations; each round then keeps the rows nearest to the last estimates,
     which never enlarges the covariance's determinant.  Rows of groups below
-    ``FEWEST_TEXTS`` get distance 0.
+    ``FEWEST_TEXTS`` are measured by the first group in the columns ``wider``
+    that is large enough; without any they get distance 0.
     """
-    middle = rows.groupBy("group").agg(F.count("*").alias("texts"),
-                                       *[F.percentile_approx(a, 0.5, 1000).alias(f"mid_{a}") for a in AXES])
-    middle = middle.where(F.col("texts") >= FEWEST_TEXTS).checkpoint()
+    levels = ("group", *wider)
+    measures = _measures(rows, levels)
+    judged, rows = rows.join(measures, [*levels]), rows.select(
+        *AXES, F.explode(F.array(*_names(levels))).alias("group")).join(
+        measures.select(F.col("measure").alias("group")).distinct(), "group", "left_semi")
+    middle = rows.groupBy("group").agg(
+        *[F.percentile_approx(a, 0.5, 1000).alias(f"mid_{a}") for a in AXES]).checkpoint()
     off = rows.join(middle, "group")
     scale = off.groupBy("group").agg(*[
         F.greatest(F.percentile_approx(F.abs(F.col(a) - F.col(f"mid_{a}")), 0.5, 1000),
@@ -115,8 +137,9 @@ def robust_distances(rows: DataFrame) -> DataFrame:
         core = measured.join(edge, "group").where("distance <= edge")
         estimates = _estimates(core).checkpoint()
         measured = rows.join(estimates, "group").withColumn("distance", _distance("means", "spread"))
-    return rows.join(estimates, "group", "left").withColumn(
-        "distance", F.coalesce(_distance("means", "spread") / CORE_FACTOR, F.lit(0.0))).drop("means", "spread")
+    return judged.join(estimates.withColumnRenamed("group", "measure"), "measure", "left").withColumn(
+        "distance", F.coalesce(_distance("means", "spread") / CORE_FACTOR, F.lit(0.0))
+    ).drop("measure", "means", "spread")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -127,14 +150,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed`` (fewer than 50 words, or more than half of the words in
     repeated windows), ``kept`` and ``distance``.  Texts that fail the fixed
     limits take no part in the estimates.  A null language or source is a
-    group like any other.
+    group like any other.  Fewer than ``FEWEST_TEXTS`` texts in all are judged
+    by the fixed limits only.
     """
     shared_root(docs.sparkSession)
-    group = F.concat(*[F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source")],
-                     F.lit(""))
+    language, source = (F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in ("lang", "source"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    rows = (text_statistics(docs.select("doc_id", "text", F.concat_ws("\n", group).alias("group")))
-            .select("doc_id", "group", *counts,
+    rows = (text_statistics(docs.select("doc_id", "text", F.concat_ws("\n", language, source).alias("group"),
+                                        language.alias("language"), F.lit("").alias("corpus")))
+            .select("doc_id", "group", "language", "corpus", *counts,
                     ((F.col("n_words") < FEWEST_WORDS)
                      | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"))
             .withColumn("length", F.log(F.col("n_words") + 1.0))
@@ -142,7 +166,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             .withColumn("symbols", F.log1p(10.0 * F.col("n_symbols") / F.greatest("n_words", F.lit(1))))
             .withColumn("repeats", F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))))
             .checkpoint())
-    judged = robust_distances(rows.where("not base_failed")).select(
+    judged = robust_distances(rows.where("not base_failed"), ("language", "corpus")).select(
         "doc_id", *counts, "base_failed", (F.col("distance") <= LIMIT).alias("kept"), "distance")
     return judged.union(rows.where("base_failed").select(
         "doc_id", *counts, "base_failed", F.lit(False), F.lit(None).cast("double")))

@@ -41,6 +41,16 @@ def test_constant_containers_are_template(spark):
     assert all("Story and so on" in r.text for r in extract_text(copies).collect())
 
 
+def test_first_page_of_another_layout_does_not_hide_the_template(spark):
+    # made-up pages: an empty one and one of another layout come first
+    rows = [(0, "http://h.example/0", None), (1, "http://h.example/1", "<table><tr><td>Index</table>")]
+    rows += [(i, f"http://h.example/{i}", f"<body><div>Powered by boxes</div><div><p>Story {i} goes on for a while"
+              "</p></div></body>") for i in range(2, 22)]
+    got = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "", 1: "Index"} | {i: f"Story {i} goes on for a while" for i in range(2, 22)}
+
+
 def test_odd_pages(spark):
     cases = {None: "", "": "", "plain &amp; simple": "plain & simple", "<p>a<b>b</b>\n c<br>d</p>e": "ab c d\ne",
              "<p>1 < 2 &lt;p&gt;<p>x": "1 < 2 <p>\nx", "<script>var t='</p>'</script>t": "t", "<p>cut off <a hre": "cut off",

@@ -1,7 +1,7 @@
 """Main text of web pages, with templates learned per host.
 
 Every page becomes a small tree of its containers.  Pages of one host are
-aligned with a page of the same host by simple tree matching: containers that
+aligned with a page of its most common layout by simple tree matching: containers that
 say the same on nearly all pages belong to the template, those that vary are
 slots for content.  Slots that only navigate, advertise or comment are known
 by their tags and names.  The article itself is never taken for template, even
@@ -135,8 +135,10 @@ def match_trees(one: list[list], two: list[list]) -> list[tuple[int, int]]:
 
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        found = [Page(h).outline() for h in batch["html"]]
         yield pd.DataFrame({"host": batch["host"], "page_id": batch["page_id"].astype("Int64").array,
-                            "outline": [json.dumps(Page(h).outline()) for h in batch["html"]]})
+                            "outline": [json.dumps(o) for o in found], "containers": [len(o) - 1 for o in found],
+                            "layout": [zlib.crc32(json.dumps([n[:2] for n in o]).encode()) for o in found]})
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,12 +160,15 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     others were aligned with) and ``template`` (positions in it).
 
     Hosts without such containers have no row.  The container with most text
-    and all around it are content, whatever they say.
+    and all around it are content, whatever they say.  The model has the layout
+    that most pages share; pages without containers are none.
     """
     outlines = pages.select("host", "page_id", "html").mapInPandas(
-        _outlines, "host string, page_id long, outline string").checkpoint()
-    models = outlines.groupBy("host").agg(F.min_by("outline", F.struct("page_id", "outline")).alias("model"))
-    counts = (outlines.join(models, "host")
+        _outlines, "host string, page_id long, outline string, containers int, layout long").checkpoint()
+    models = (outlines.where("containers > 0").groupBy("host", "layout").agg(
+        F.count("*").alias("pages"), F.min_by("outline", F.struct("page_id", "outline")).alias("model"))
+        .groupBy("host").agg(F.max_by("model", F.struct("pages", F.length("model"), "layout")).alias("model")))
+    counts = (outlines.select("host", "outline").join(models, "host")
               .mapInPandas(_compare, "host string, node int, pages long, same long, chars long")
               .groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("pages", "same", "chars")]))
     constant = ((F.col("node") > 0) & (F.col("chars") > 0) & (F.col("pages") >= FEWEST_PAGES)

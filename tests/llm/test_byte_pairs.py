@@ -33,11 +33,17 @@ def at_once(text: str | None) -> list[int]:
                               "\U0001f600", "1234", "....", " the", "ational"]), max_size=25).map("".join)),
     st.integers(1, 40))
 def test_joined_pieces_equal_the_whole_text(text, longest):
-    ids = PAIRS.join_all(PAIRS.encode(byte_pairs.pieces(text, longest)))
+    ids = PAIRS.join_all([PAIRS.encode(piece) for piece in byte_pairs.pieces(text, longest)])
     assert ids.tolist() == at_once(text)
     assert PAIRS.decode(ids.tolist()) == text
 
 
+@pytest.mark.parametrize("text", [" " * 30000, "\n" * 20001 + "a", "a" * 40000, "ab<|endoftext|>" * 3000, "é1" * 9000])
+def test_long_runs(text):
+    ids = PAIRS.join_all([PAIRS.encode(piece) for piece in byte_pairs.pieces(text, byte_pairs.PIECE_CHARS)])
+    assert ids.tolist() == at_once(text)
+
+
 def test_pieces_are_short_and_whole():
     for n in (0, 1, 7, 8, 9, 1000):
         cut = byte_pairs.pieces("x" * n, 8)

@@ -12,52 +12,57 @@ the window stays as it is, and the result is that of encoding the text at once.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.sources.inputs import read_input
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Longest piece that is encoded at once.
 PIECE_CHARS = 16_384
-# Characters encoded per call of the tokenizer; it needs some 100 bytes for each.
-CALL_CHARS = 1_000_000
+# Characters or token ids that a task turns into Python objects at a time.
+SLICE_ITEMS = 500_000
+# How byte-level tokenizers split a text before they merge: contractions, words, numbers, signs and white space.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class BytePairs:
-    """A byte-level tokenizer with the bytes that each of its tokens stands for."""
+    """A byte-level tokenizer with the bytes that each of its tokens stands for.
+
+    ``definition`` is the JSON text that the tokenizers library reads.  Only
+    plain byte-level merges are taken; a normalizer, say, is an error.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        given = json.loads(definition)
+        model, splits = given["model"], given["pre_tokenizer"]
+        added = {t["content"]: t["id"] for t in given["added_tokens"]}
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if (given["normalizer"] or splits["type"] != "ByteLevel" or splits["add_prefix_space"]
+                or not splits["use_regex"] or merged != sorted(merged)):
+            raise ValueError("not a plain byte-level tokenizer")
         shown = _shown_bytes()
-        self.spelling = [added[i].encode() if i in added else bytes(map(shown.__getitem__, token))
-                         for token, i in sorted(self.tokenizer.get_vocab().items(), key=lambda entry: entry[1])]
+        ranks = {bytes(map(shown.__getitem__, token)): i for token, i in model["vocab"].items() if token not in added}
+        self.merges = tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        spelled = {i: b for b, i in ranks.items()} | {i: token.encode() for token, i in added.items()}
+        self.spelling = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         self.sizes = np.array([len(s) for s in self.spelling])
         # A token inside which no text begins: its first byte continues a character.
         self.continues = np.array([len(s) > 0 and s[0] & 0xC0 == 0x80 for s in self.spelling])
         # Added tokens are found before all others, so a window must hold them whole.
-        self.least_window = max([16, *(len(self.spelling[i]) for i in added)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids per text, each text encoded at once."""
-        out: list[np.ndarray] = []
-        start = size = 0
-        for at, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= CALL_CHARS or at == len(texts):
-                out.extend(np.array(e.ids, dtype=np.int32) for e in
-                           self.tokenizer.encode_batch_fast(texts[start:at], add_special_tokens=False))
-                start, size = at, 0
-        return out
+        self.least_window = max([16, *(len(token.encode()) for token in added)])
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text that is encoded at once."""
+        return self.merges.encode_to_numpy(text, allowed_special="all").astype(np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no text are shown as U+FFFD."""
@@ -75,7 +80,7 @@ class BytePairs:
             start, end = len(left) - start, self._tokens_within(right, width)
             while end < len(right) and self.continues[right[end]]:
                 end += 1
-            window = self.encode([self.decode([*left[start:].tolist(), *right[:end].tolist()])])[0]
+            window = self.encode(self.decode([*left[start:].tolist(), *right[:end].tolist()]))
             if (start == 0 or window[0] == left[start]) and (end == len(right) or window[-1] == right[end - 1]):
                 return np.concatenate([left[:start], window, right[end:]])
             width *= 2
@@ -110,8 +115,6 @@ def _once_a_task(tokenizer_file: str, spark: SparkSession) -> Callable[[], ByteP
 
     def get() -> BytePairs:
         if not built:
-            # A task has one core; the library would start threads for all of the machine's.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             built.append(BytePairs(definition.value))
         return built[0]
     return get
@@ -124,6 +127,17 @@ def pieces(text: str, longest: int) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the texts or lists in ``column`` hold about ``SLICE_ITEMS`` items together."""
+    for batch in batches:
+        values = batch.column(column)
+        sizes = pc.fill_null(pc.binary_length(values) if pa.types.is_string(values.type) else pc.list_value_length(values), 0)
+        part = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // SLICE_ITEMS
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+
+
 def _id_lists(ids: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, ids)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.array([], np.int32)]),
@@ -133,16 +147,16 @@ def _id_lists(ids: list[np.ndarray]) -> pa.Array:
 def _encode_texts(pairs: Callable[[], BytePairs]):
     """Replace the column ``text`` by the ``ids`` of its texts; null gives none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "text"):
             others = [c for c in batch.schema.names if c != "text"]
-            ids = pairs().encode([t or "" for t in batch.column("text").to_pylist()])
+            ids = [pairs().encode(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), _id_lists(ids)], [*others, "ids"])
     return run
 
 
 def _cut_texts(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "text"):
             for at, text in enumerate(batch.column("text").to_pylist()):
                 parts = pieces(text, longest)
                 same = pa.array(np.zeros(len(parts), dtype=np.int64))
@@ -158,7 +172,7 @@ def _join_pieces(pairs: Callable[[], BytePairs]):
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("piece")
         place = rows.column("piece").to_numpy()
-        ids = [np.asarray(i, dtype=np.int32) for i in rows.column("ids").to_pylist()]
+        ids = [i.values.to_numpy() for i in rows.column("ids")]
         # Rows with the same id and text send every piece as often as they are.
         copies = int((place == 0).sum())
         whole = pairs().join_all(ids[::copies])
@@ -194,7 +208,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     others = [c for c in encoded.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "ids"):
             texts = [None if i is None else pairs().decode(i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())],
                                              [*others, "text"])

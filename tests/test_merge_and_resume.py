@@ -19,17 +19,21 @@ def files(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_merged_load_rewrites_only_what_it_touches(spark, work_dir, scale):
+@pytest.mark.parametrize("max_rows", [merging.MAX_ROWS, 60])
+def test_merged_load_rewrites_only_what_it_touches(spark, work_dir, scale, max_rows):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     log = change_reports.valid_change_log(spark, folder)
-    merging.create_tables(spark, changes.as_of_load(log, 46), work_dir, 46)
-    before = files(work_dir)
-    compare(merging.merge_load(spark, log, work_dir, 47), folder, change_reports.MERGED_LOAD_47_SQL)
+    tables = merging.stored_tables(spark, log, work_dir, max_rows)
+    merging.create_tables(spark, changes.as_of_load(log, 46), work_dir, 46, max_rows)
+    before, held = files(work_dir), tables.buckets(46)
+    compare(merging.merge_load(spark, log, work_dir, 47, max_rows), folder, change_reports.MERGED_LOAD_47_SQL)
     after = files(work_dir)
     assert before <= after
-    touched = log.where("load_id = 47").select("table_name", F.pmod("id", F.lit(merging.BUCKETS))).distinct().count()
-    assert len({os.path.dirname(f) for f in after - before}) == touched
-    compare(merging.merge_load(spark, log, work_dir, 47), folder, change_reports.MERGED_LOAD_47_SQL)
+    keys = log.where("load_id = 47").select("table_name", "id").distinct()
+    touched = {r[0] for r in tables._placed(keys, held).select("bucket").collect()}
+    written = {b for b, version in tables.buckets(47).items() if version == 47}
+    assert {b for b in held if any(w.startswith(b) for w in written)} == touched & held.keys()
+    compare(merging.merge_load(spark, log, work_dir, 47, max_rows), folder, change_reports.MERGED_LOAD_47_SQL)
     assert files(work_dir) == after
 
 

@@ -1,82 +1,50 @@
-"""Merge newly arrived loads into stored keyed tables, copy-on-write.
+"""Merge newly arrived loads into stored keyed tables.
 
-The tables lie in one folder, one version folder per merged load, and in it a
-file per table and bucket that the load touched.  The newest version of each
-bucket is the table.  A merge writes its files aside and then renames their
-folder, so readers see either the whole load or nothing of it.
+The tables lie in a :class:`~tidemark.operators.keyed_store.KeyedStore`, one
+version per merged load.  A merge writes only the buckets that hold one of its
+keys, and they split as the tables grow.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.model import extended_schema
 from tidemark.operators import changes as C
-from tidemark.session import is_folder
+from tidemark.operators.keyed_store import MAX_ROWS, KeyedStore
 
-# Files per table and version.  With the number of tables this bounds the list of buckets.
-BUCKETS = 64
-_WRITTEN = C.PAYLOAD + ["load_id", "seq"]
-_PLACE = ["table_name", "bucket"]
+_STORED = [*C.RESOLVED_COLUMNS, "merge_action"]
 
 
-def _publish(spark: SparkSession, rows: DataFrame, path: str, load_id: int) -> None:
-    """Write ``rows`` aside, then make them visible at once."""
-    aside, target = f"{path}/_writing-{uuid.uuid4().hex[:12]}", f"{path}/version={load_id}"
-    rows.repartition(*_PLACE).write.partitionBy(*_PLACE).parquet(aside)
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path_of(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(path_of(aside), path_of(target)):
-        raise RuntimeError(f"could not publish {target}")
+def stored_tables(spark: SparkSession, changes: DataFrame, path: str, max_rows: int = MAX_ROWS) -> KeyedStore:
+    """The tables at ``path``, whose rows have the payload columns of ``changes``."""
+    schema = extended_schema(changes.select(*C.RESOLVED_COLUMNS).schema, ("merge_action", "string"))
+    return KeyedStore(spark, path, schema, C.KEY, "table_name", max_rows)
 
 
-def create_tables(spark: SparkSession, rows: DataFrame, path: str, load_id: int) -> None:
+def create_tables(spark: SparkSession, rows: DataFrame, path: str, load_id: int, max_rows: int = MAX_ROWS) -> None:
     """Store current rows (as ``changes.resolve`` returns them) as the version of ``load_id``."""
-    placed = rows.withColumn("bucket", F.pmod("id", F.lit(BUCKETS)).cast("int"))
-    _publish(spark, placed.withColumn("merge_action", F.lit("inserted")), path, load_id)
-
-
-def _stored(spark: SparkSession, path: str, schema, up_to: int) -> DataFrame:
-    """Rows and markers of each bucket's newest version up to a load."""
-    stored = spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("version") <= up_to)
-    newest = stored.groupBy(*_PLACE).agg(F.max("version").alias("version"))
-    # One row per table and bucket, of which there are BUCKETS a table.
-    return stored.join(F.broadcast(newest), [*_PLACE, "version"], "left_semi")
-
-
-def _schema(changes: DataFrame):
-    return extended_schema(changes.select("id", *_WRITTEN).schema, ("merge_action", "string"),
-                           ("version", "long"), ("table_name", "string"), ("bucket", "integer"))
+    inserted = rows.withColumn("merge_action", F.lit("inserted")).select(_STORED)
+    stored_tables(spark, rows, path, max_rows).merge(load_id, inserted, lambda old, new: new)
 
 
-def merge_load(spark: SparkSession, changes: DataFrame, path: str, load_id: int) -> DataFrame:
+def merge_load(spark: SparkSession, changes: DataFrame, path: str, load_id: int, max_rows: int = MAX_ROWS) -> DataFrame:
     """Merge the valid ``changes`` of ``load_id`` into the tables at ``path``.
 
-    Only buckets with a changed key are read and written again.  Returns all
-    rows afterwards with ``merge_action``: ``inserted``, ``updated`` or
-    ``kept``.  A load that was merged before changes nothing.
+    Returns all rows afterwards with ``merge_action``: ``inserted``, ``updated``
+    or ``kept``.  A load that was merged before changes nothing.
     """
-    schema = _schema(changes)
-    if not is_folder(spark, f"{path}/version={load_id}"):
-        steps = (C.key_steps(changes.where(F.col("load_id") == load_id))
-                 .withColumn("bucket", F.pmod("id", F.lit(BUCKETS)).cast("int")))
-        touched = steps.select(*_PLACE).distinct()
-        before = (_stored(spark, path, schema, load_id - 1).where(F.col("id").isNotNull())
-                  .join(F.broadcast(touched), _PLACE, "left_semi")
-                  .select(*_PLACE, "id", F.struct(*_WRITTEN).alias("_old")))
-        after = steps.select(*_PLACE, "id", "op", F.struct(*_WRITTEN).alias("_new"))
-        action = (F.when(F.col("_new").isNull(), "kept").when(F.col("_old").isNull(), "inserted")
-                  .otherwise("updated"))
-        rows = (before.join(after, [*_PLACE, "id"], "full_outer")
-                .where(F.col("op").isNull() | (F.col("op") == C.UPSERT))
-                .select(*_PLACE, "id", F.coalesce("_new", "_old").alias("_row"), action.alias("merge_action"))
-                .select(*_PLACE, "id", "_row.*", "merge_action"))
-        # A row without id per bucket keeps its newest version in place when all its rows are gone.
-        _publish(spark, rows.unionByName(touched, allowMissingColumns=True), path, load_id)
-    written_now = F.col("version") == load_id
-    return (_stored(spark, path, schema, load_id).where(F.col("id").isNotNull())
-            .withColumn("merge_action", F.when(written_now, F.col("merge_action")).otherwise("kept"))
-            .select(*C.RESOLVED_COLUMNS, "merge_action"))
+    def result(old, new):
+        def row(side, action: str):
+            return F.struct(*[side[c].alias(c) for c in C.RESOLVED_COLUMNS], F.lit(action).alias("merge_action"))
+        return (F.when(new.isNull(), row(old, "kept"))
+                .when(new["op"] == C.DELETE, F.lit(None))
+                .when(old.isNull(), row(new, "inserted")).otherwise(row(new, "updated")))
+
+    tables = stored_tables(spark, changes, path, max_rows)
+    steps = C.key_steps(changes.where(F.col("load_id") == load_id))
+    tables.merge(load_id, steps.select(*C.RESOLVED_COLUMNS, "op"), result)
+    # Buckets without a changed key still say what an earlier load did.
+    action = F.when(F.col("version") == load_id, F.col("merge_action")).otherwise("kept")
+    return tables.read(load_id).withColumn("merge_action", action).select(_STORED)

@@ -24,6 +24,7 @@ from tidemark.session import new_work_dir, path_has_entries, shared_root
 from tidemark.sources import inputs
 from tidemark.sources.lake import MESSAGE_TABLE_LAYOUT, Layout, write_table
 from tidemark.sources.topic import read_capture, spread, stream_capture_table
+from tidemark.streaming import client_state as CS
 from tidemark.streaming import counts as SC
 from tidemark.streaming import ingest as SI
 from tidemark.streaming import relay as SR
@@ -120,6 +121,15 @@ def stream_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return SC.read_minute_counts(spark, f"{work}/partials")
 
 
+def stream_client_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every client's newest message, kept up to date by a stream over the topic."""
+    work = new_work_dir(spark, "client_state")
+    query = CS.start_client_state(stream_capture_table(spark, root, model.MESSAGE_TOPIC),
+                                  f"{work}/table", f"{work}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return CS.read_client_state(spark, f"{work}/table")
+
+
 def ingest_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct ids per hourly partition folder the ingest writes."""
     path = f"{new_work_dir(spark, 'hourly')}/table"

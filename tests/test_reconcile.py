@@ -11,7 +11,7 @@ import pytest
 from tidemark.operators import changes as C
 from tidemark.operators.evolution import Column
 from tidemark.operators.reconcile import (NEXT, Catalog, Table, catalog_contents, expire_stored_history, reconcile)
-from tidemark.plans import change_reports
+from tidemark.plans import change_reports, legacy_loads
 
 SPEC = ("spec_id long, namespace string, table_name string, revision int, "
         "columns array<struct<name:string,type:string,required:boolean>>, "
@@ -99,3 +99,20 @@ def test_stored_history_expires_once(spark, catalog, scale):
     assert after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()
     assert stored.groupBy("table_name").agg({"load_id": "count"}).count() > 0
     assert not expire_stored_history(catalog, "log.changes", now, age, 3)
+
+
+def test_rebuilt_table_replaces_columns_and_rows(spark, catalog, sf001):
+    old = legacy_loads.legacy_rows(spark, sf001).select("id", "note", "qty")
+    catalog.create(Table(legacy_loads.MODEL_TABLE, [Column("id", "bigint"), Column("note", "string"), Column("qty", "int")],
+                         [("note", "identity")], {"owner.team": "old"}), old.union(old))
+    first = legacy_loads.rebuild_table_from_model(spark, sf001, catalog)
+    assert first.columns == [c.name for c in legacy_loads.MODEL_FIELDS]
+    rows = sorted(map(tuple, first.collect()), key=repr)
+    assert len(rows) == old.count() and catalog.table(legacy_loads.MODEL_TABLE).properties == {}
+    again = legacy_loads.rebuild_table_from_model(spark, sf001, catalog)
+    assert sorted(map(tuple, again.collect()), key=repr) == rows
+
+
+def test_refused_type_changes_are_logged(spark, sf001, caplog):
+    legacy_loads.widen_types(spark, sf001)
+    assert {r.args[0] for r in caplog.records} == {"id", "clientId"}

@@ -14,6 +14,7 @@ import pytest
 from plain_decoder import decode
 from sql_oracle import _norm, assert_same_rows
 from tidemark import model
+from tidemark.functions.partitioning import with_partition_fields
 from tidemark.operators import maintenance as MT
 from tidemark.plans import change_reports as C
 from tidemark.plans import table_jobs as T
@@ -80,7 +81,7 @@ def test_table_scan_time_range_prunes_partitions(spark, folder, kept_rows):
 
 def test_compaction_keeps_rows_and_never_adds_files(spark, folder, work_dir):
     rows = T.broker_time_rows(spark, folder)
-    rows, names = MT.with_partition_fields(rows, list(T.DAY_LAYOUT.partition_fields))
+    rows, names = with_partition_fields(rows, list(T.DAY_LAYOUT.partition_fields))
     landed = f"{work_dir}/landed"
     rows.write.option("maxRecordsPerFile", 300).partitionBy(*names).parquet(landed)
     out = T.compact_message_table(spark, landed, work_dir)

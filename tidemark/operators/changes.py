@@ -50,7 +50,16 @@ def distinct_changes(log: DataFrame) -> DataFrame:
 def valid_changes(log: DataFrame) -> DataFrame:
     """Valid, distinct changes with ``op`` normalised to U or D; ``stored_op``
     keeps it as it was delivered."""
-    return (distinct_changes(log).withColumn("stored_op", F.col("op"))
+    return applicable_changes(distinct_changes(log))
+
+
+def applicable_changes(log: DataFrame) -> DataFrame:
+    """Like :func:`valid_changes`, but with repeated rows left in.
+
+    A key's winner is the same with and without copies, so what only asks for
+    winners or for which loads there are saves an exchange of the whole log.
+    """
+    return (log.withColumn("stored_op", F.col("op"))
             .withColumn("op", normalized_op())
             .where(F.col("id").isNotNull() & F.col("op").isin(UPSERT, DELETE)))
 

@@ -14,7 +14,6 @@ nothing, and a version that is there is not written again.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.model import extended_schema
 from tidemark.session import is_folder, path_has_entries
+from tidemark.sources.lake import folder_beside, publish_folder
 
 MAX_ROWS = 1_000_000
 _BITS = 64
@@ -122,9 +122,7 @@ class KeyedStore:
         return spread.unionByName(every, allowMissingColumns=True)
 
     def _publish(self, version: int, rows: DataFrame) -> None:
-        aside, target = f"{self.path}/_writing-{uuid.uuid4().hex[:12]}", f"{self.path}/version={version}"
+        target = f"{self.path}/version={version}"
+        aside = folder_beside(target)
         rows.select(*self.schema.names, "bucket").repartition("bucket").write.partitionBy("bucket").parquet(aside)
-        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        fs = path_of(aside).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.rename(path_of(aside), path_of(target)):
-            raise RuntimeError(f"could not publish {target}")
+        publish_folder(self.spark, aside, target)

@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import changes as C
+from tidemark.session import new_work_dir
 from tidemark.sources import inputs
 
 # History retention of the message tables: one hour, at least three versions.
@@ -25,25 +27,32 @@ def valid_change_log(spark: SparkSession, root: str) -> DataFrame:
     return C.valid_changes(change_log(spark, root))
 
 
+def applicable_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Valid changes, repeated rows included: enough for winners and lists of loads."""
+    return C.applicable_changes(change_log(spark, root))
+
+
 def resolve_changes_merge_on_read(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows resolved at read time from the appended change log."""
-    return C.resolve(valid_change_log(spark, root))
+    """Append every load's changes unchanged to a stored log and resolve the current rows as it is read."""
+    log, path = change_log(spark, root), f"{new_work_dir(spark, 'change_log')}/changes"
+    log.hint("rebalance", "load_id").write.mode("append").partitionBy("load_id").parquet(path)
+    return C.resolve(C.applicable_changes(spark.read.schema(log.schema).parquet(path)))
 
 
 def scan_as_of_load(spark: SparkSession, root: str, as_of_load: int = 23) -> DataFrame:
     """Every table's rows right after ``as_of_load``."""
-    return C.as_of_load(valid_change_log(spark, root), as_of_load)
+    return C.as_of_load(applicable_change_log(spark, root), as_of_load)
 
 
 def scan_as_of_time(spark: SparkSession, root: str,
                     at: dt.datetime = dt.datetime(2026, 3, 5, 12, 0, 0)) -> DataFrame:
     """Every table's rows at ``at``, from loads committed by then."""
-    return C.as_of_time(valid_change_log(spark, root), at)
+    return C.as_of_time(applicable_change_log(spark, root), at)
 
 
 def changes_since_load(spark: SparkSession, root: str, since_load: int = 40) -> DataFrame:
     """Net change per key over loads after ``since_load``."""
-    return C.changes_since(valid_change_log(spark, root), since_load)
+    return C.changes_since(applicable_change_log(spark, root), since_load)
 
 
 def deleted_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +83,7 @@ def copy_on_write_versions(spark: SparkSession, root: str, n_buckets: int = 64)
 def surviving_loads(spark: SparkSession, root: str,
                     now: dt.datetime = dt.datetime(2026, 3, 9, 0, 30, 0)) -> DataFrame:
     """Loads kept by expiry (one hour, at least three per table)."""
-    return C.surviving_loads(valid_change_log(spark, root), now, MAX_AGE, MIN_KEEP)
+    return C.surviving_loads(applicable_change_log(spark, root), now, MAX_AGE, MIN_KEEP)
 
 
 def expire_history(spark: SparkSession, root: str,
@@ -86,7 +95,7 @@ def expire_history(spark: SparkSession, root: str,
 def diff_between_loads(spark: SparkSession, root: str, from_load: int = 20,
                        to_load: int = 30) -> DataFrame:
     """Keys added, removed or updated between two loads."""
-    return C.diff_between_loads(valid_change_log(spark, root), from_load, to_load)
+    return C.diff_between_loads(applicable_change_log(spark, root), from_load, to_load)
 
 
 def quarantine_invalid_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -105,8 +114,12 @@ def partition_values_all_transforms(spark: SparkSession, root: str) -> DataFrame
 
 
 def export_current_rows_as_json(spark: SparkSession, root: str) -> DataFrame:
-    """Current rows as JSON messages under the wire names."""
-    return C.export_rows_as_json(C.resolve(valid_change_log(spark, root)))
+    """Publish current rows as JSON lines under the wire names, a folder per table, and read them back."""
+    path = f"{new_work_dir(spark, 'export')}/messages"
+    rows = C.export_rows_as_json(C.resolve(applicable_change_log(spark, root)))
+    rows.select("table_name", "value").write.partitionBy("table_name").text(path)
+    lines = spark.read.schema("value string, table_name string").text(path)
+    return lines.select("table_name", F.get_json_object("value", "$.id").cast("bigint").alias("id"), "value")
 
 
 # Reference SQL (DuckDB) for these jobs, over the change log registered as a view.

@@ -9,14 +9,20 @@ over the export; the ones that write use the shared work area.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from tidemark.operators import evolution as E
+from tidemark.operators.reconcile import Catalog, Table, rebuild
 from tidemark.sources import inputs
-from tidemark.sources.lake import Layout, append_rows, create_table, write_table
+from tidemark.sources.lake import append_rows, create_table
 from tidemark.session import new_work_dir
 
+LOG = logging.getLogger(__name__)
+
 # Canonical message table: only id is required.
 CANONICAL_SPEC = [
     E.Column("id", "bigint", True), E.Column("type", "string"), E.Column("message", "string"),
@@ -78,14 +84,19 @@ def batch_insert_by_position(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, positional_rows(spark, root), "script_table")
 
 
-def rebuild_table_from_model(spark: SparkSession, root: str) -> DataFrame:
-    """Drop and recreate a table from the model's fields, then refresh it in
-    full from the export.  The write overwrites, so a second run gives the
-    same content."""
-    path = new_work_dir(spark, "model_table")
-    rows = E.conform(legacy_rows(spark, root), MODEL_FIELDS)
-    write_table(rows, path, Layout(), mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+MODEL_TABLE = "legacy.messages"
+
+
+def rebuild_table_from_model(spark: SparkSession, root: str, catalog: Catalog | None = None) -> DataFrame:
+    """Drop the catalog's message table, whatever its columns, recreate it from the
+    model's fields and fill it from the export.  A second run gives the same content.
+
+    Without a ``catalog`` the table is built in a database of this run's own.
+    """
+    catalog = catalog or Catalog(spark, new_work_dir(spark, "model_table"), f"model_{uuid.uuid4().hex[:8]}_")
+    columns = [E.Column(c.name, c.type.removesuffix("_ntz")) for c in MODEL_FIELDS]
+    rebuild(catalog, Table(MODEL_TABLE, columns), legacy_rows(spark, root))
+    return catalog.rows(MODEL_TABLE)
 
 
 def evolve_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +114,12 @@ REQUESTED_TYPES = {"qty": LongType(), "score": DoubleType(), "id": IntegerType()
 
 
 def widen_types(spark: SparkSession, root: str) -> DataFrame:
-    """Export rows with safe promotions applied (qty to bigint, score to double)."""
-    return widen_types_with_report(spark, root)[0]
+    """Export rows with safe promotions applied (qty to bigint, score to double);
+    every refused change is logged as a warning."""
+    rows, refused = widen_types_with_report(spark, root)
+    for change in refused:
+        LOG.warning("%s stays %s: a change to %s could lose values", change.column, change.old_type, change.new_type)
+    return rows
 
 
 def widen_types_with_report(spark: SparkSession, root: str):

@@ -18,6 +18,7 @@ from tidemark.functions.partitioning import field_name
 from tidemark.operators import changes as C
 from tidemark.operators import maintenance as MT
 from tidemark.operators import offsets as O
+from tidemark.operators import rewritable_files as RF
 from tidemark.operators.messages import decode_records, kept
 from tidemark.plans import legacy_loads
 from tidemark.session import new_work_dir, path_has_entries, shared_root
@@ -33,6 +34,8 @@ DAY_LAYOUT = Layout(partition_fields=(("processedDatetime", "day"),),
                     bloom_filters=MESSAGE_TABLE_LAYOUT.bloom_filters)
 HOUR_LAYOUT = MESSAGE_TABLE_LAYOUT
 COMPACTION_TARGET_BYTES = 512_000
+# When the message table took up hourly partitions.
+LAYOUT_SWITCH = dt.datetime(2026, 3, 8)
 CANONICAL = list(model.CANONICAL_COLUMNS)
 
 
@@ -186,14 +189,43 @@ def compact_message_table(spark: SparkSession, landed: str, work: str,
     return spark.read.schema(model.CANONICAL_SCHEMA).parquet(out).select(*CANONICAL)
 
 
+def compaction_file_counts(spark: SparkSession, landed: str, work: str,
+                           target_bytes: int = COMPACTION_TARGET_BYTES) -> DataFrame:
+    """Rows, files and bytes of each day of a message table before and after its compaction,
+    counted in the stored files."""
+    names = [field_name(s, t) for s, t in DAY_LAYOUT.partition_fields]
+    compact_message_table(spark, landed, work, target_bytes)
+
+    def census(folder: str, when: str) -> DataFrame:
+        return MT.count_files(spark, folder, names, model.CANONICAL_SCHEMA).select(
+            *names, *[F.col(c).alias(f"{c[2:]}_{when}") for c in ("n_files", "n_bytes")], F.col("n_rows").alias(f"n_rows_{when}"))
+    before, after = census(landed, "before"), census(f"{work}/compacted", "after")
+    return before.join(after, names, "full_outer").select(
+        *names, "n_rows_before", "n_rows_after", "files_before", "files_after", "bytes_before", "bytes_after")
+
+
 def evolve_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Move the message table from day to hour partitions; rows unchanged."""
-    path = f"{new_work_dir(spark, 'evolve')}/table"
-    MT.write_evolving_table(broker_time_rows(spark, root), path, 0, DAY_LAYOUT)
-    table = MT.evolve_partitions(spark, path, model.CANONICAL_SCHEMA, 1, HOUR_LAYOUT)
+    """Move the message table from day to hour partitions; rows unchanged.
+
+    As in a table in use, the last rows already came in under the new layout."""
+    work = new_work_dir(spark, "evolve")
+    rows = broker_time_rows(spark, root).withColumn("late", F.col("processedDatetime") >= ntz_literal(LAYOUT_SWITCH))
+    parts = [(f"{work}/by_day", DAY_LAYOUT), (f"{work}/by_hour", HOUR_LAYOUT)]
+    for (folder, layout), late in zip(parts, (False, True)):
+        write_table(rows.where(F.coalesce("late", F.lit(False)) == late).drop("late"), folder, layout)
+    table = MT.evolve_partitions(spark, parts, model.CANONICAL_SCHEMA, f"{work}/table", HOUR_LAYOUT)
     return table.select(*CANONICAL, SI.HOUR_FIELD)
 
 
+def delete_client_messages(spark: SparkSession, root: str, client_id: int = 1900000007) -> DataFrame:
+    """Delete one client's messages from the hourly message table; returns the rows left."""
+    path = f"{new_work_dir(spark, 'erasure')}/table"
+    table = RF.RewritableTable(spark, path, model.CANONICAL_SCHEMA, HOUR_LAYOUT)
+    table.append(broker_time_rows(spark, root))
+    table.delete(F.col("clientId") == F.lit(client_id).cast("bigint"))
+    return table.read().select(*CANONICAL)
+
+
 def apply_changes_copy_on_write(spark: SparkSession, root: str) -> DataFrame:
     """Current rows of every keyed table, applied load by load copy-on-write."""
     changes = C.valid_changes(inputs.read_input(spark, root, inputs.CHANGE_LOG))

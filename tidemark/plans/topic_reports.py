@@ -13,6 +13,7 @@ from tidemark import model
 from tidemark.operators import messages as M
 from tidemark.operators import offsets as O
 from tidemark.session import shared_root
+from tidemark.session import new_work_dir
 from tidemark.sources import inputs
 from tidemark.sources.topic import read_capture
 
@@ -49,9 +50,11 @@ def read_topic_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected records with their untouched payload and reason."""
-    return (M.rejected(decoded_topic(spark, root))
-            .select("topic", *_POSITION, "broker_ts", "value", "reason"))
+    """Write rejected records with their untouched payload and reason to a quarantine table; returns it."""
+    rows = M.rejected(decoded_topic(spark, root)).select("topic", *_POSITION, "broker_ts", "value", "reason")
+    path = f"{new_work_dir(spark, 'quarantine')}/table"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def message_outcome_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ text) and add the partition fields back as columns.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,22 @@ def write_table(df: DataFrame, path: str, layout: Layout, mode: str = "append")
     return names
 
 
+def publish_folder(spark: SparkSession, aside: str, target: str) -> None:
+    """Make what was written ``aside`` visible as ``target`` in one step."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path_of(target).getParent())
+    # A rename onto a folder would put the new one inside it.
+    if fs.exists(path_of(target)) or not fs.rename(path_of(aside), path_of(target)):
+        raise FileExistsError(f"could not publish {target}")
+
+
+def folder_beside(target: str) -> str:
+    """A new folder next to ``target`` that readers of the parent folder do not see."""
+    parent, _, _ = target.rstrip("/").rpartition("/")
+    return f"{parent}/_writing-{uuid.uuid4().hex[:12]}"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType,
                partition_names: list[str] = ()) -> DataFrame:
     """Read a table written by :func:`write_table`, partition fields as text."""

@@ -14,13 +14,15 @@ reads the same records and rewrites the same folder: no loss, no repeats.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark import model
 from tidemark.functions.event_time import epoch_micros, parse_event_time
-from tidemark.session import refuse_new_checkpoint
+from tidemark.session import path_has_entries, refuse_new_checkpoint
 from tidemark.sources.topic import spread, utc_wall_clock
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
@@ -59,19 +61,55 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
 
 
 def write_batch(batch: DataFrame, load_id: int, table_path: str, quarantine_path: str,
-                clock: Column | None = None, layout: Layout = MESSAGE_TABLE_LAYOUT) -> None:
+                clock: Column | None = None, layout: Layout = MESSAGE_TABLE_LAYOUT,
+                reports_path: str | None = None) -> None:
     """Write one micro-batch; idempotent for a given ``load_id``.  The batch
-    is decoded once and kept for its two writes (table and quarantine)."""
-    decoded = decode_records(spread(batch)).persist()
+    is decoded once and kept for its writes (table, quarantine and report)."""
+    decoded = decode_records(spread(batch), event_time_fallback="broker_ts" if reports_path else None).persist()
     try:
         write_table(stamped_rows(decoded, clock), f"{table_path}/{LOAD_COLUMN}={load_id}", layout,
                     mode="overwrite")
         (quarantine_rows(decoded).write.mode("overwrite").options(**writer_options(Layout()))
          .parquet(f"{quarantine_path}/{LOAD_COLUMN}={load_id}"))
+        if reports_path:
+            (batch_report(decoded, load_id, reports_path).write.mode("overwrite")
+             .parquet(f"{reports_path}/{LOAD_COLUMN}={load_id}"))
     finally:
         decoded.unpersist()
 
 
+REPORT_SCHEMA = ("first_broker_ts timestamp_ntz, n_records bigint, n_kept bigint, n_empty bigint, n_rejected bigint, "
+                 "watermark timestamp_ntz, n_late bigint, newest_event timestamp_ntz, load_id bigint")
+
+
+def batch_report(decoded: DataFrame, load_id: int, reports_path: str, delay_seconds: int = 5) -> DataFrame:
+    """One row on a micro-batch: its records by outcome and how many kept ones are late.
+
+    Late means behind the watermark, the newest event time of all earlier
+    batches less the delay (null, and nothing late, before the first kept
+    message).  It is read from their reports, so a replayed batch reports the same.
+    """
+    spark = decoded.sparkSession
+    newest = None
+    if path_has_entries(spark, reports_path):
+        earlier = read_reports(spark, reports_path).where(F.col(LOAD_COLUMN) < load_id)
+        newest = earlier.agg(F.max("newest_event").cast("string")).first()[0]
+    watermark = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+    outcome = F.col("outcome")
+    is_kept = outcome == model.KEPT
+    return decoded.agg(
+        F.min("broker_ts").alias("first_broker_ts"), F.count("*").alias("n_records"),
+        *[F.count_if(outcome == o).alias(f"n_{o}") for o in (model.KEPT, model.EMPTY, model.REJECTED)],
+        watermark.alias("watermark"),
+        F.count_if(is_kept & F.coalesce(F.col("event_ts") < watermark, F.lit(False))).alias("n_late"),
+        F.max(F.when(is_kept, F.col("event_ts"))).alias("newest_event"))
+
+
+def read_reports(spark: SparkSession, reports_path: str) -> DataFrame:
+    """The reports of all micro-batches so far, one row each."""
+    return spark.read.schema(REPORT_SCHEMA).option("basePath", reports_path).parquet(reports_path)
+
+
 def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Track event time with a bounded delay: the payload's rawDatetime when it
     reads exactly, else the broker time.  The ingest keeps no state, so the
@@ -84,9 +122,16 @@ def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFr
 
 def start_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                  trigger: dict | None = None, clock: Column | None = None,
-                 watermark_delay: str | None = "5 seconds"):
+                 watermark_delay: str | None = None, reports_path: str | None = None,
+                 after_batch: Callable[[int], None] | None = None):
     """Start the ingest stream (default trigger: every 120 seconds).
 
+    ``reports_path`` takes a row on every micro-batch (see :func:`batch_report`).
+    ``after_batch`` is called with a batch's number when its files are written
+    and before it is committed; if it raises, the stream stops there and the
+    next start writes the batch again.  Spark's own watermark costs a second
+    look into every payload and is left out unless ``watermark_delay`` is given.
+
     Micro-batches are numbered by the checkpoint, so a new checkpoint on a
     table that already holds loads would overwrite them; that is refused.
     """
@@ -94,7 +139,10 @@ def start_ingest(records: DataFrame, table_path: str, quarantine_path: str, chec
     refuse_new_checkpoint(spark, checkpoint, table_path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.drop("_event_time"), batch_id, table_path, quarantine_path, clock)
+        write_batch(batch.drop("_event_time"), batch_id, table_path, quarantine_path, clock,
+                    reports_path=reports_path)
+        if after_batch:
+            after_batch(batch_id)
 
     if watermark_delay:
         records = with_event_watermark(records, watermark_delay)
@@ -120,3 +168,11 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     schema = ("topic string, kpartition int, koffset bigint, broker_ts timestamp_ntz, "
               "value string, reason string, load_id bigint")
     return spark.read.schema(schema).option("basePath", quarantine_path).parquet(quarantine_path)
+
+
+def count_in_both(one: DataFrame, other: DataFrame, n_one: str = "n_one", n_other: str = "n_other") -> DataFrame:
+    """How often each combination of payload values stands in either of two message tables."""
+    columns = list(model.PAYLOAD_COLUMNS)
+    both = one.select(*columns, F.lit(1).alias("_side")).unionByName(other.select(*columns, F.lit(2).alias("_side")))
+    return both.groupBy(*columns).agg(F.count_if(F.col("_side") == 1).alias(n_one),
+                                      F.count_if(F.col("_side") == 2).alias(n_other))

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tests.conftest import data_dir
+from tidemark.llm import toxicity
 from tidemark.llm.shingles import prefix_hashes
 from tidemark.llm.toxicity import _evidence, document_toxicity, score_toxicity
 from tidemark.sources.inputs import read_input
@@ -52,3 +53,13 @@ def test_odd_rows(spark):
     assert {r.predicted for r in got if r.doc_id in (52, 53, 61, 62)} == {0}
     assert score_toxicity(docs.limit(0), labels).count() == 0
     assert {r.predicted for r in score_toxicity(docs, labels.limit(0)).collect()} == {0}
+
+
+def test_filter_keeps_every_wanted_row(spark, monkeypatch):
+    rows = spark.range(-3000, 9000).selectExpr("id AS doc_id", "'x' AS text")
+    wanted = rows.where("doc_id % 7 = 0").select("doc_id")
+    for most, least_dropped in ((2**19, 9000), (8, 0)):
+        monkeypatch.setattr(toxicity, "MOST_BLOCKS", most)
+        left = {r.doc_id for r in toxicity._likely_in(rows, wanted).collect()}
+        assert {r.doc_id for r in wanted.collect()} <= left and len(left) <= 12000 - least_dropped
+    assert toxicity._likely_in(rows, wanted.limit(0)).count() == 0

@@ -160,6 +160,27 @@ def fit_logistic(x: np.ndarray, ones: np.ndarray, zeros: np.ndarray) -> tuple[fl
     return float(weights[0]), float(weights[1])
 
 
+# Blocks of the filter below.  At 16 bytes each this bounds what is broadcast to some 10 MB.
+MOST_BLOCKS = 2**19
+
+
+def _likely_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without nearly all of those whose ``doc_id`` is not in ``wanted``; none that is gets lost.
+
+    A Bloom filter of the wanted ids, kept as a table of 64-bit blocks, drops
+    rows before they are shuffled.  The join that follows removes what it lets
+    through by mistake; with more ids than the filter is made for, that is more.
+    """
+    blocks = min(MOST_BLOCKS, max(1, wanted.count() // 4))
+    spread = F.xxhash64("doc_id")
+    block = F.pmod(F.shiftright(spread, 24), F.lit(blocks))
+    bits = F.expr(" | ".join(f"shiftleft(1L, cast(shiftright(xxhash64(doc_id), {at}) & 63 as int))" for at in (0, 6, 12, 18)))
+    known = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    return (rows.withColumn("_at", block).withColumn("_own", bits)
+            .join(F.broadcast(known), (F.col("_at") == F.col("_block"))
+                  & (F.col("_bits").bitwiseAND(F.col("_own")) == F.col("_own")), "left_semi").drop("_at", "_own"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document; learn from the labelled ones outside the held-out part.
 
@@ -176,7 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = (labels.where("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.max("toxic").cast("int").alias("toxic"))
              .where(fold(F.col("doc_id")) != HELD_OUT))
-    counts = (texts.join(known, "doc_id")
+    counts = (_likely_in(texts, known).join(known, "doc_id")
               .select("text", "toxic", (fold(F.col("doc_id")) == CALIBRATION).alias("apart"))
               .mapInPandas(_count_words, f"word binary, {', '.join(f'{c} int' for c in CELLS)}")
               # Words that start alike meet in one partition, so most spellings are summed there.

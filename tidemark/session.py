@@ -35,13 +35,13 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that materialise tables or keep streaming checkpoints write below
     it, so every executor sees the same files and lost executors can be
-    replaced without losing work.  The setting must be present: jobs never
-    fall back to a machine-local temporary folder.
+    replaced without losing work.  On a cluster the setting must be present;
+    only a session that is a single process uses a folder of its own machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         # A single-machine session: its own disk is the shared folder.

@@ -33,6 +33,9 @@ CASES = [
     ('{"id":" 7"}', ("rejected", "bad_value") + (None,) * 6),
     ('{"id":true}', ("rejected", "bad_value") + (None,) * 6),
     ('{"id":1,"type":{"a":1}}', ("rejected", "bad_value") + (None,) * 6),
+    ('{"id":1,"type":{"a":1,"a":2}}', ("rejected", "bad_value") + (None,) * 6),
+    ('{"id":1,"extra":{"a":1,"a":2}}', ("rejected", "unknown_key") + (None,) * 6),
+    ("{'id':{'a':1,'a':2}}", ("rejected", "syntax") + (None,) * 6),
     ('{"id":1,"type":[1]}', ("rejected", "bad_value") + (None,) * 6),
     ('{"id":1,"processedDatetime":"2024-01-01"}', ("rejected", "bad_value") + (None,) * 6),
     ('{"id":1,"extra":2}', ("rejected", "unknown_key") + (None,) * 6),

@@ -37,6 +37,37 @@ def test_merged_load_rewrites_only_what_it_touches(spark, work_dir, scale, max_r
     assert files(work_dir) == after
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_withdrawn_load_leaves_no_trace(spark, work_dir, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    log = change_reports.applicable_change_log(spark, folder)
+    merging.create_tables(spark, changes.resolve(log), work_dir, 0, 60)
+    tables, before = merging.stored_tables(spark, log, work_dir, 60), files(work_dir)
+    held = tables.buckets()
+    compare(merging.withdraw_load(spark, log, work_dir, 40, 1, 60), folder, change_reports.WITHDRAWN_LOAD_40_SQL)
+    assert before <= files(work_dir)
+    keys = changes.without_load(log, 40).select("table_name", "id")
+    touched = {r[0] for r in tables._placed(keys, held).select("bucket").distinct().collect()}
+    assert touched and {b for b, version in tables.buckets().items() if version == 0} == held.keys() - touched
+    # Again, and a load that never was: the rows stay.
+    want = {tuple(r) for r in tables.read().select(changes.RESOLVED_COLUMNS).collect()}
+    for version, load in ((2, 40), (3, 10_000)):
+        rows = merging.withdraw_load(spark, log if load == 40 else log.where("load_id <> 40"), work_dir, load, version, 60)
+        assert {tuple(r) for r in rows.select(changes.RESOLVED_COLUMNS).collect()} == want
+
+
+def test_merging_a_branch_from_either_side(spark, sf001):
+    log = change_reports.applicable_change_log(spark, sf001)
+    lines = changes.branch_lines(log, 23, 35)
+    swapped = lines.withColumn("line", F.expr("if(line = 'main', 'branch', if(line = 'branch', 'main', line))"))
+    one, other = ({(r.table_name, r.id): r for r in changes.merge_branch(side).collect()} for side in (lines, swapped))
+    names = {"main": "branch", "branch": "main"}
+    assert one.keys() == other.keys() and {r.merge_result for r in one.values()} >= {"main", "branch", "unchanged"}
+    for key, row in one.items():
+        assert other[key].merge_result == names.get(row.merge_result, row.merge_result)
+        assert row.merge_result == "conflict" or row[3:] == other[key][3:]
+
+
 def test_emptied_bucket_stays_empty(spark, work_dir):
     log = spark.createDataFrame(
         [(1, "t", 5, "U", 0, 1), (2, "t", 5, "D", 0, 2), (3, "t", 6, "U", 0, 1)],

@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from tidemark import model
 
-_PARSED_FIELDS = ", ".join(f"{k} variant" for k in model.KNOWN_KEYS)
-PARSE_SCHEMA = f"struct<{_PARSED_FIELDS}, _corrupt_record string>"
+
+def _parse_schema(keys: tuple[str, ...], kind: str = "variant") -> str:
+    return f"struct<{', '.join(f'{k} {kind}' for k in keys)}, _corrupt_record string>"
+
 
 # Strict JSON: Spark's reader is lenient on a few points by default.
 PARSE_OPTIONS = {
@@ -52,18 +54,24 @@ _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _SCALAR_KINDS = _NUMBER_KINDS + ("BOOLEAN", "STRING")
 
 
-def parse_payload(value: Column) -> Column:
+def parse_payload(value: Column, keys: tuple[str, ...] = model.KNOWN_KEYS) -> Column:
     """Parse JSON text into a struct of VARIANT fields (one per known key)."""
-    return F.from_json(value, PARSE_SCHEMA, PARSE_OPTIONS)
+    return F.from_json(value, _parse_schema(keys), PARSE_OPTIONS)
+
+
+def without_mark(value: Column) -> Column:
+    """The text without one leading byte-order mark."""
+    return F.regexp_replace(value, f"^{BYTE_ORDER_MARK}", "")
 
 
 # --- stage 1: inspect each parsed field once ---------------------------------
 
-def _inspections(value: Column, parsed: Column) -> dict[str, Column]:
+def _inspections(value: Column, parsed: Column, relaxed: bool = False) -> dict[str, Column]:
     """Columns describing the parse: per key its JSON kind (null when the key
     is missing), its text and, for integer keys, its 64-bit value."""
     out = {}
-    for key in model.KNOWN_KEYS:
+    read = model.WIRE_KEYS if relaxed else model.KNOWN_KEYS
+    for key in read:
         v = parsed.getField(key)
         out[f"_k_{key}"] = F.schema_of_variant(v)
         if key != model.PROCESSING_KEY:
@@ -76,8 +84,13 @@ def _inspections(value: Column, parsed: Column) -> dict[str, Column]:
     # Only broken text needs the second opinion: is it valid JSON of another kind?
     out["_other_json"] = F.when(corrupt, F.try_parse_json(value).isNotNull()
                                 | F.json_array_length(value).isNotNull())
+    # VARIANT refuses a field whose object repeats a key, though its text is sound.
+    texts = F.from_json(value, _parse_schema(read, "string"), PARSE_OPTIONS)
+    out["_repeats"] = F.coalesce(F.when(corrupt, texts.getField("_corrupt_record").isNull()), F.lit(False))
     out["_bom"] = value.startswith(BYTE_ORDER_MARK)
     out["_null"] = value.isNull()
+    if relaxed:
+        return out | {"_unknown": F.lit(False)}
     keys = F.json_object_keys(value)
     known = F.array(*[F.lit(k) for k in model.KNOWN_KEYS])
     out["_unknown"] = F.size(F.array_except(keys, known)) > 0
@@ -101,7 +114,7 @@ def _text(kind: Column, text: Column) -> tuple[Column, Column]:
     return value, kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _conversions(c) -> dict[str, Column]:
+def _conversions(c, relaxed: bool = False) -> dict[str, Column]:
     """Field values and a combined bad-value flag from stage-1 columns ``c``."""
     out, bad = {}, F.lit(False)
     for key in model.WIRE_KEYS:
@@ -112,8 +125,11 @@ def _conversions(c) -> dict[str, Column]:
             value, is_bad = _text(kind, text)
         out[f"_v_{key}"] = value
         bad = bad | F.coalesce(is_bad, F.lit(False))
-    stamp = c(f"_k_{model.PROCESSING_KEY}")
-    out["_bad"] = bad | (stamp.isNotNull() & (stamp != "VOID"))
+    bad = bad | c("_repeats")
+    if not relaxed:
+        stamp = c(f"_k_{model.PROCESSING_KEY}")
+        bad = bad | (stamp.isNotNull() & (stamp != "VOID"))
+    out["_bad"] = bad
     return out
 
 
@@ -125,8 +141,9 @@ def _verdict(c) -> tuple[Column, Column, Column]:
     all_null = None
     for v in values.values():
         all_null = v.isNull() if all_null is None else all_null & v.isNull()
-    syntax = ~c("_null") & (c("_bom") | (c("_corrupt") & ~F.coalesce(c("_other_json"), F.lit(False))))
-    not_object = c("_null") | c("_blank") | c("_corrupt")
+    broken = c("_corrupt") & ~c("_repeats")
+    syntax = ~c("_null") & (c("_bom") | (broken & ~F.coalesce(c("_other_json"), F.lit(False))))
+    not_object = c("_null") | c("_blank") | broken
     reason = (F.when(syntax, F.lit(model.SYNTAX))
               .when(not_object, F.lit(model.NOT_OBJECT))
               .when(c("_unknown"), F.lit(model.UNKNOWN_KEY))
@@ -148,12 +165,13 @@ def _classified(c) -> list[Column]:
 
 
 def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None,
-                 extra: dict[str, Column] | None = None) -> DataFrame:
+                 extra: dict[str, Column] | None = None, relaxed: bool = False) -> DataFrame:
     """Append ``outcome, reason`` and the six canonical fields to ``df``.
 
     ``parsed`` may name a column already holding :func:`parse_payload` of
     ``value``.  ``extra`` adds more columns computed from the row (for
-    instance from the parsed payload) alongside the decode.
+    instance from the parsed payload) alongside the decode.  ``relaxed``
+    ignores unknown keys and the processing time, whatever they hold.
 
     Each stage is one struct column, which keeps the plan small for the
     optimizer.  The results leave through a one-row ``inline`` generator:
@@ -164,10 +182,10 @@ def decode_frame(df: DataFrame, value: str = "value", parsed: str | None = None,
     keep = [c for c in df.columns if c != "_parsed"]
     if parsed is None:
         parsed = "_parsed"
-        df = df.withColumn(parsed, parse_payload(F.col(value)))
-    inspections = _inspections(F.col(value), F.col(parsed))
+        df = df.withColumn(parsed, parse_payload(F.col(value), model.WIRE_KEYS if relaxed else model.KNOWN_KEYS))
+    inspections = _inspections(F.col(value), F.col(parsed), relaxed)
     stage1 = df.withColumn("_i", F.struct(*[c.alias(n) for n, c in inspections.items()]))
-    conversions = _conversions(lambda n: F.col("_i").getField(n))
+    conversions = _conversions(lambda n: F.col("_i").getField(n), relaxed)
     stage2 = stage1.withColumn("_c", F.struct(*[c.alias(n) for n, c in conversions.items()]))
 
     def field(n: str) -> Column:

@@ -271,6 +271,55 @@ def diff_between_loads(changes: DataFrame, from_load: int, to_load: int) -> Data
             .where(F.col("change").isNotNull()).select(*KEY, "change"))
 
 
+def branch_lines(changes: DataFrame, base_load: int, main_load: int) -> DataFrame:
+    """Rows of the tables in three states, told apart by ``line``.
+
+    ``base`` holds the loads up to ``base_load`` and ``main`` those up to
+    ``main_load``; on ``branch`` all later ones were applied to the base instead.
+    """
+    load, order = F.col("load_id"), F.struct(*_ORDER)
+    loads = {"base": load <= base_load, "main": load <= main_load,
+             "branch": (load <= base_load) | (load > main_load)}
+    states = [F.struct(F.lit(line).alias("line"), F.max_by(F.struct("op", *PAYLOAD), F.when(took, order)).alias("row"))
+              for line, took in loads.items()]
+    return (changes.groupBy(*KEY).agg(F.array(*states).alias("_states")).select(*KEY, F.inline("_states"))
+            .where(F.col("row.op") == UPSERT).select("line", *KEY, *[F.col("row")[c].alias(c) for c in PAYLOAD]))
+
+
+def merge_branch(lines: DataFrame) -> DataFrame:
+    """Merge the branch of :func:`branch_lines` into the main line.
+
+    A row comes from the side that changed it since the base.  If both did,
+    and not alike, it is a ``conflict`` and the main line's state stays.  Rows
+    that the merged tables lack are returned too, with ``present`` false.
+    """
+    def state(line: str) -> Column:
+        return F.first(F.when(F.col("line") == line, F.struct(*PAYLOAD)), ignorenulls=True).alias(line)
+    main, branch = F.col("main"), F.col("branch")
+    on_main, on_branch = ~main.eqNullSafe(F.col("base")), ~branch.eqNullSafe(F.col("base"))
+    result = (F.when(~on_main & ~on_branch, "unchanged").when(~on_branch, "main").when(~on_main, "branch")
+              .when(main.eqNullSafe(branch), "both").otherwise("conflict"))
+    return (lines.groupBy(*KEY).agg(*[state(line) for line in ("base", "main", "branch")])
+            .withColumn("_row", F.when(on_main, main).otherwise(branch))
+            .select(*KEY, result.alias("merge_result"), F.col("_row").isNotNull().alias("present"),
+                    *[F.col("_row")[c].alias(c) for c in PAYLOAD]))
+
+
+def without_load(changes: DataFrame, load_id: int) -> DataFrame:
+    """Keys whose state a load decides, with the change that decides them without it.
+
+    ``op`` and all that follows is null where there is none; ``undone`` is what
+    the load did to the key.
+    """
+    rest = ["op", *PAYLOAD, "load_id", "seq"]
+    order = F.struct(*_ORDER)
+    return (changes.groupBy(*KEY).agg(
+        F.max_by(F.struct("load_id", "op"), order).alias("_last"),
+        F.max_by(F.struct(*rest), F.when(F.col("load_id") != load_id, order)).alias("_before"))
+        .where(F.col("_last.load_id") == load_id)
+        .select(*KEY, F.col("_last.op").alias("undone"), *[F.col("_before")[c].alias(c) for c in rest]))
+
+
 def out_of_order_changes(log: DataFrame) -> DataFrame:
     """Changes whose seq is below the largest seq of earlier changes (by
     change_id) of the same load.  The running maximum is block-wise, so a

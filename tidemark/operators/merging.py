@@ -1,4 +1,4 @@
-"""Merge newly arrived loads into stored keyed tables.
+"""Merge newly arrived loads into stored keyed tables, and take faulty ones out again.
 
 The tables lie in a :class:`~tidemark.operators.keyed_store.KeyedStore`, one
 version per merged load.  A merge writes only the buckets that hold one of its
@@ -48,3 +48,26 @@ def merge_load(spark: SparkSession, changes: DataFrame, path: str, load_id: int,
     # Buckets without a changed key still say what an earlier load did.
     action = F.when(F.col("version") == load_id, F.col("merge_action")).otherwise("kept")
     return tables.read(load_id).withColumn("merge_action", action).select(_STORED)
+
+
+def withdraw_load(spark: SparkSession, changes: DataFrame, path: str, load_id: int, version: int,
+                  max_rows: int = MAX_ROWS) -> DataFrame:
+    """Undo ``load_id`` in the tables at ``path``, as their new ``version``.
+
+    ``changes`` are all valid ones that the tables hold.  What the load
+    overwrote or deleted comes back, what it added goes, and later changes stay;
+    only buckets with such a key are written again.  Returns all rows afterwards
+    with ``undo_action``: ``reverted``, ``revived`` (the load had deleted the key)
+    or ``kept``.
+    """
+    def result(old, new):
+        def row(side, action):
+            return F.struct(*[side[c].alias(c) for c in C.RESOLVED_COLUMNS], action.alias("merge_action"))
+        action = F.when(new["undone"] == C.DELETE, "revived").otherwise("reverted")
+        return F.when(new.isNull(), row(old, F.lit("kept"))).when(new["op"] == C.UPSERT, row(new, action))
+
+    tables = stored_tables(spark, changes, path, max_rows)
+    undone = C.without_load(changes, load_id)
+    tables.merge(version, undone.select(*C.RESOLVED_COLUMNS, "op", "undone"), result)
+    action = F.when(F.col("version") == version, F.col("merge_action")).otherwise("kept")
+    return tables.read(version).select(*C.RESOLVED_COLUMNS, action.alias("undo_action"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark import model
-from tidemark.functions.decode import decode_frame, parse_payload
+from tidemark.functions.decode import decode_frame, parse_payload, without_mark
 from tidemark.functions.event_time import (day_text, epoch_micros, micros_between,
                                            payload_event_time, seconds_between, trunc_hour)
 
@@ -39,6 +39,12 @@ def decode_records(df: DataFrame, value: str = "value",
     return decode_frame(parsed, value, parsed="_parsed", extra=extra)
 
 
+def decode_relaxed(df: DataFrame, value: str = "value") -> DataFrame:
+    """Like :func:`decode_records`, but one leading byte-order mark is skipped and
+    unknown keys and the processing time are ignored, whatever they hold."""
+    return decode_frame(df.withColumn("_sound", without_mark(F.col(value))), "_sound", relaxed=True).drop("_sound")
+
+
 def kept(df: DataFrame) -> DataFrame:
     """Rows whose decode outcome is kept."""
     return df.where(F.col("outcome") == model.KEPT)
@@ -204,17 +210,44 @@ def duplicate_message_ids(msgs: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-def dedupe_redelivered(msgs: DataFrame) -> DataFrame:
-    """One row per id: its first delivery (lowest koffset, then kpartition).
+def dedupe_redelivered(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per id: its first delivery (lowest koffset, then kpartition), with
+    the further columns ``keep`` of that record.
 
     ``min_by`` is a partial aggregate, so a heavily repeated id is reduced
     inside each task before the exchange."""
-    fields = ["kpartition", "koffset"] + [c for c in model.PAYLOAD_COLUMNS if c != "id"]
+    fields = ["kpartition", "koffset"] + [c for c in model.PAYLOAD_COLUMNS if c != "id"] + list(keep)
     first = F.min_by(F.struct(*fields), F.struct("koffset", "kpartition"))
     return (msgs.groupBy("id").agg(first.alias("f"), F.count(F.lit(1)).alias("n_deliveries"))
             .select("id", *[F.col("f")[c].alias(c) for c in fields], "n_deliveries"))
 
 
+def type_transitions(msgs: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+    """Which type follows which among each client's messages, and after what time.
+
+    ``msgs`` has one row per ``id``; they are taken in order of ``event_ts``, then
+    ``id``.  Steps within a slot of time and steps from one slot to the next are
+    found apart, so a client with a large share of all messages is spread over
+    its hours.  ``msgs`` is read twice.
+    """
+    at = epoch_micros(F.col("event_ts"))
+    rows = (msgs.where(F.col("clientId").isNotNull())
+            .select("clientId", "id", F.struct("type", at.alias("at")).alias("_now"),
+                    F.floor(at / F.lit(slot_seconds * 1_000_000)).alias("_slot")))
+    order = [F.col("_now.at"), F.col("id")]
+    inside = rows.select("clientId", F.lag("_now").over(
+        Window.partitionBy("clientId", "_slot").orderBy(*order)).alias("_last"), "_now")
+    ends = rows.groupBy("clientId", "_slot").agg(F.min_by("_now", F.struct(*order)).alias("_now"),
+                                                 F.max_by("_now", F.struct(*order)).alias("_end"))
+    across = ends.select("clientId", F.lag("_end").over(
+        Window.partitionBy("clientId").orderBy("_slot")).alias("_last"), "_now")
+    gap = F.col("_now.at") - F.col("_last.at")
+    return (inside.unionByName(across).where(F.col("_last").isNotNull())
+            .groupBy(F.col("_last.type").alias("from_type"), F.col("_now.type").alias("to_type"))
+            .agg(F.count(F.lit(1)).alias("n_steps"), F.countDistinct("clientId").alias("n_clients"),
+                 (F.avg(gap) / 1e6).alias("avg_gap_s"), (F.max(gap) / 1e6).alias("max_gap_s")))
+
+
 def record_key_mismatch(msgs: DataFrame) -> DataFrame:
     """Kept records whose producer key disagrees with the payload client id."""
     key = F.col("record_key")

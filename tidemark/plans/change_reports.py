@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import changes as C
 from tidemark.session import new_work_dir
 from tidemark.sources import inputs
+from tidemark.sources.lake import folder_beside, publish_folder
 
 # History retention of the message tables: one hour, at least three versions.
 MAX_AGE = dt.timedelta(hours=1)
@@ -98,6 +99,23 @@ def diff_between_loads(spark: SparkSession, root: str, from_load: int = 20,
     return C.diff_between_loads(applicable_change_log(spark, root), from_load, to_load)
 
 
+def merge_table_branches(spark: SparkSession, root: str, base_load: int = 23, main_load: int = 35,
+                         work: str | None = None) -> DataFrame:
+    """Merge the loads after ``main_load``, applied apart from the main line, back into it.
+
+    Below ``work``, ``lines`` holds each line's tables, and the merged ones appear
+    in ``merged`` in one step, under ``present=true``; what they lack lies beside them.
+    """
+    work = work or new_work_dir(spark, "branches")
+    lines = C.branch_lines(applicable_change_log(spark, root), base_load, main_load)
+    lines.write.partitionBy("line").parquet(f"{work}/lines")
+    merged = C.merge_branch(spark.read.schema(lines.schema).parquet(f"{work}/lines"))
+    aside = folder_beside(f"{work}/merged")
+    merged.write.partitionBy("present").parquet(aside)
+    publish_folder(spark, aside, f"{work}/merged")
+    return spark.read.schema(merged.schema).parquet(f"{work}/merged").select(merged.columns)
+
+
 def quarantine_invalid_changes(spark: SparkSession, root: str) -> DataFrame:
     """Change rows that cannot be applied, with the reason."""
     return C.invalid_changes(change_log(spark, root))
@@ -287,3 +305,34 @@ SELECT table_name, id, {_PAYLOAD}, load_id, seq,
             THEN 'updated' ELSE 'inserted' END AS merge_action
 FROM after
 """
+
+MERGED_BRANCHES_SQL = _VALID + f"""
+, base AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 23) WHERE rn = 1 AND op = 'U'),
+main AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 35) WHERE rn = 1 AND op = 'U'),
+branch AS (SELECT * FROM (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <= 23 OR load_id > 35) WHERE rn = 1 AND op = 'U'),
+keys AS (SELECT table_name, id FROM base UNION SELECT table_name, id FROM main UNION SELECT table_name, id FROM branch),
+states AS (
+  SELECT k.table_name, k.id,
+         (SELECT row({_PAYLOAD}) FROM base s WHERE s.table_name = k.table_name AND s.id = k.id) AS b,
+         (SELECT row({_PAYLOAD}) FROM main s WHERE s.table_name = k.table_name AND s.id = k.id) AS m,
+         (SELECT row({_PAYLOAD}) FROM branch s WHERE s.table_name = k.table_name AND s.id = k.id) AS r
+  FROM keys k),
+decided AS (
+  SELECT *, CASE WHEN m IS NOT DISTINCT FROM b AND r IS NOT DISTINCT FROM b THEN 'unchanged'
+                 WHEN r IS NOT DISTINCT FROM b THEN 'main' WHEN m IS NOT DISTINCT FROM b THEN 'branch'
+                 WHEN m IS NOT DISTINCT FROM r THEN 'both' ELSE 'conflict' END AS merge_result FROM states),
+held AS (SELECT d.*, merge_result = 'branch' AS from_branch FROM decided d)
+SELECT h.table_name, h.id, merge_result, coalesce(m.id, r.id) IS NOT NULL AS present,
+       {', '.join(f'CASE WHEN from_branch THEN r.{c.strip()} ELSE m.{c.strip()} END AS {c.strip()}' for c in _PAYLOAD.split(','))}
+FROM held h
+LEFT JOIN main m ON NOT from_branch AND m.table_name = h.table_name AND m.id = h.id
+LEFT JOIN branch r ON from_branch AND r.table_name = h.table_name AND r.id = h.id
+"""
+
+WITHDRAWN_LOAD_40_SQL = _VALID + f"""
+, before AS (SELECT *, {_WINNER} AS rn FROM v),
+after AS (SELECT *, {_WINNER} AS rn FROM v WHERE load_id <> 40)
+SELECT table_name, id, {', '.join('a.' + c.strip() for c in _PAYLOAD.split(','))}, a.load_id, a.seq,
+       CASE WHEN b.load_id <> 40 THEN 'kept' WHEN b.op = 'D' THEN 'revived' ELSE 'reverted' END AS undo_action
+FROM after a JOIN before b USING (table_name, id) WHERE a.rn = 1 AND b.rn = 1 AND a.op = 'U'
+"""

@@ -20,7 +20,8 @@ from tidemark.operators import maintenance as MT
 from tidemark.operators import offsets as O
 from tidemark.operators import rewritable_files as RF
 from tidemark.operators.messages import decode_records, kept
-from tidemark.plans import legacy_loads
+from tidemark.operators.quarantine import replay_quarantine
+from tidemark.plans import legacy_loads, topic_reports
 from tidemark.session import new_work_dir, path_has_entries, shared_root
 from tidemark.sources import inputs
 from tidemark.sources.lake import MESSAGE_TABLE_LAYOUT, Layout, write_table
@@ -56,6 +57,16 @@ def ingest_messages_to_table(spark: SparkSession, root: str) -> DataFrame:
     return SI.read_message_table(spark, f"{work}/table").select(*CANONICAL)
 
 
+def replay_quarantined_messages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Load quarantined messages that relaxed rules can read; the rest stays in quarantine.
+
+    The table and the new quarantine lie below ``work``."""
+    work = work or new_work_dir(spark, "replay")
+    quarantine = topic_reports.quarantine_rejected_messages(spark, root)
+    return replay_quarantine(quarantine, f"{work}/table", f"{work}/quarantine").select(
+        "kpartition", "koffset", "old_reason", "outcome", "reason", *model.PAYLOAD_COLUMNS)
+
+
 WIRE_ROW_SCHEMA = ("id bigint, type string, message string, rawDatetime string, "
                    "process_id bigint, client_id bigint")
 

@@ -152,6 +152,14 @@ def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.dedupe_redelivered(M.kept(decoded_topic(spark, root)))
 
 
+def message_type_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Which message type follows which in the clients' activity, how often and after what time."""
+    shared_root(spark)
+    first = M.dedupe_redelivered(kept_messages(spark, root), keep=("event_ts",))
+    # Both kinds of steps read these columns; checkpointed, payloads are decoded once.
+    return M.type_transitions(first.select("clientId", "id", "type", "event_ts").checkpoint())
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Kept messages behind the 5-second watermark of their topic partition."""
     msgs = M.drop_replays(kept_messages(spark, root))

@@ -48,6 +48,16 @@ def test_odd_rows(spark):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_few_vectors_are_all_found(spark):
+    rows = read_input(spark, data_dir("sf0.01"), "embeddings").where("vec_id is not null").dropDuplicates(["vec_id"])
+    for n in (1, 10, 15, 120):
+        few = spark.createDataFrame(rows.orderBy("vec_id").limit(n).collect(), rows.schema)
+        got: dict = {}
+        for r in nearest_vectors(few, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        assert got == {q: found for q, found in brute(few.collect()).items() if found}
+
+
 def test_curve_visits_every_cell_in_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     index = hilbert_index(cells, bits=3)

@@ -7,7 +7,8 @@ curve; the best of all windows are merged and ranked by their exact products.
 
 The window is a share of the curve.  Vectors that point in all directions
 alike, with no structure to project on, need about half of it on each of four
-curves to find nine neighbours in ten; clustered ones need much less.
+curves to find nine neighbours in ten; clustered ones need much less.  No window
+is narrower than a few hundred vectors, so few vectors are all compared.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ CURVES, SHARE = 4, 0.5
 # Projected axes, and bits of the index per axis.
 AXES, BITS = 3, 10
 BLOCK_ROWS, FEWEST_BLOCKS = 4096, 8
+# Vectors in a window, at least.
+NARROWEST = 400
 # Queries that meet one block in one task.
 QUERY_ROWS = 20_000
 
@@ -127,15 +130,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     most = curves.agg(F.max("n"), F.max("q")).first()
     blocks = max(FEWEST_BLOCKS, -(-(most[0] or 0) // BLOCK_ROWS))
     parts = max(1, -(-(most[1] or 0) // QUERY_ROWS))
+    width = F.ceil(F.greatest(F.lit(SHARE), F.least(F.lit(1.0), NARROWEST / F.count("*"))) * blocks)
     cuts = placed.groupBy("curve", "size").agg(F.percentile_approx(
-        "key", [i / blocks for i in range(1, blocks)], 20 * blocks).alias("cuts"))
+        "key", [i / blocks for i in range(1, blocks)], 20 * blocks).alias("cuts"), width.cast("int").alias("width"))
     placed = placed.join(F.broadcast(cuts), ["curve", "size"]).withColumn(
         "block", F.size(F.filter("cuts", lambda c: c < F.col("key")))).drop("cuts")
-    width = max(1, round(SHARE * blocks))
-    first = F.greatest(F.lit(0), F.least(F.lit(blocks - width), F.col("block") - width // 2))
+    first = F.greatest(F.lit(0), F.least(blocks - F.col("width"), F.col("block") - F.floor(F.col("width") / 2))).cast("int")
     queries = placed.where("asks").select(
         "vec_id", "embedding", "curve", "size", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"),
-        F.explode(F.sequence(first, first + width - 1)).alias("block"))
+        F.explode(F.sequence(first, first + F.col("width") - 1)).alias("block"))
     others = placed.select("vec_id", "embedding", "curve", "size", "block",
                            F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     found = (queries.withColumn("asks", F.lit(True)).unionByName(others.withColumn("asks", F.lit(False)))

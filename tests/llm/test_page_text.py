@@ -5,6 +5,9 @@ from __future__ import annotations
 import html
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.conftest import data_dir
 from tidemark.llm.page_text import Page, extract_text, main_texts, match_trees
 from tidemark.sources.inputs import read_input
@@ -41,6 +44,21 @@ def test_constant_containers_are_template(spark):
     assert all("Story and so on" in r.text for r in extract_text(copies).collect())
 
 
+def test_few_pages_are_enough(spark):
+    # made-up pages: hosts with three different pages, two, and two copies of one
+    def page(i, host, story, inner=""):
+        return (i, f"http://{host}.example/{i}", f"<div>Powered by boxes</div><article><p>{story} goes on for a while and then some more</p>"
+                f"{inner}</article>")
+    box = "<div>Read on</div>"
+    rows = [page(i, "three", f"Story {i}", box) for i in range(3)] + [page(i, "two", f"Tale {i}") for i in (3, 4)] + [
+        page(i, "copies", "Tale") for i in (5, 6)]
+    got = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Story {i} goes on for a while and then some more\nRead on" for i in range(3)}
+                   | {i: f"Tale {i} goes on for a while and then some more" for i in (3, 4)}
+                   | {i: "Powered by boxes\nTale goes on for a while and then some more" for i in (5, 6)})
+
+
 def test_first_page_of_another_layout_does_not_hide_the_template(spark):
     # made-up pages: an empty one and one of another layout come first
     rows = [(0, "http://h.example/0", None), (1, "http://h.example/1", "<table><tr><td>Index</table>")]
@@ -64,6 +82,27 @@ def test_odd_pages(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def largest_matching(one, two, a=0, b=0):
+    """Size of the best matching below two nodes, by trying every pair of first children."""
+    if one[a][0] != two[b][0]:
+        return 0
+    ours, theirs = ([i for i, n in enumerate(tree) if n[1] == at] for tree, at in ((one, a), (two, b)))
+
+    def forest(i, j):
+        return max((largest_matching(one, two, ours[x], theirs[y]) + forest(x + 1, y + 1)
+                    for x in range(i, len(ours)) for y in range(j, len(theirs))), default=0)
+    return 1 + forest(0, 0)
+
+
+@settings(max_examples=150, deadline=None)
+@given(*[st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 5)), max_size=6)] * 2)
+def test_tree_matching_is_the_largest(first, second):
+    one, two = ([["", -1]] + [[label, min(parent, i)] for i, (label, parent) in enumerate(shape)]
+                for shape in (first, second))
+    pairs = match_trees(one, two)
+    assert len(pairs) == len(set(pairs)) == largest_matching(one, two)
+
+
 def test_tree_matching_keeps_order():
     one = [["", -1], ["a", 0], ["b", 0], ["c", 2], ["a", 0]]
     two = [["", -1], ["b", 0], ["c", 1], ["a", 0]]

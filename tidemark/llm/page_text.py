@@ -5,7 +5,7 @@ aligned with a page of its most common layout by simple tree matching: container
 say the same on nearly all pages belong to the template, those that vary are
 slots for content.  Slots that only navigate, advertise or comment are known
 by their tags and names.  The article itself is never taken for template, even
-where a host repeats it.
+where a host repeats it; nor is anything inside an ``article`` element.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tidemark.session import new_work_dir
 from tidemark.sources.inputs import read_input
 
-# A container is template if it says the same on this share of at least so many pages.
-CONSTANT_SHARE, FEWEST_PAGES = 0.9, 10
+# A container is template if it says the same on this share of at least so many different pages.
+CONSTANT_SHARE, FEWEST_PAGES = 0.9, 2
 DEEPEST = 100
 
 # HTML elements whose content is not running text.
@@ -147,7 +147,12 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, outline, model in zip(batch["host"], batch["outline"], batch["model"]):
             page, tree = json.loads(outline), json.loads(model)
+            inside: list[bool] = []
+            for _, parent, *_ in tree:
+                inside.append(parent >= 0 and (inside[parent] or tree[parent][0].split(" ")[0] == "article"))
             for i, j in match_trees(page, tree):
+                if inside[j]:
+                    continue
                 count = seen[host, j]
                 count[0] += 1
                 count[1] += page[i][2:] == tree[j][2:]
@@ -168,7 +173,8 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     models = (outlines.where("containers > 0").groupBy("host", "layout").agg(
         F.count("*").alias("pages"), F.min_by("outline", F.struct("page_id", "outline")).alias("model"))
         .groupBy("host").agg(F.max_by("model", F.struct("pages", F.length("model"), "layout")).alias("model")))
-    counts = (outlines.select("host", "outline").join(models, "host")
+    # Copies of a page tell nothing about what its host repeats.
+    counts = (outlines.select("host", "outline").distinct().join(models, "host")
               .mapInPandas(_compare, "host string, node int, pages long, same long, chars long")
               .groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in ("pages", "same", "chars")]))
     constant = ((F.col("node") > 0) & (F.col("chars") > 0) & (F.col("pages") >= FEWEST_PAGES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 from tidemark.llm.near_duplicates import near_duplicates
@@ -23,3 +25,17 @@ def test_each_stage_passes_documents_on(spark):
         assert whole > civil > single > 0.6 * whole
         assert masked == single and encoded == mixed
         assert docs.where("not lossless").count() == 0
+
+
+def test_further_columns_and_empty_tables(spark):
+    docs = read_input(spark, data_dir("odd"), "documents")
+    more = ["toxic", "time", "times", "decided_id", "document", "decision", "kept", "taken"]
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} "), F.xxhash64("doc_id").cast("string")).alias(name) for name in more])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), data_dir("odd")).isEmpty()
+        docs = stage(spark, docs, data_dir("odd")).checkpoint()
+        assert not docs.isEmpty()
+        for column in more:
+            assert docs.where(~F.col(column).eqNullSafe(F.concat(
+                F.lit(f"{column} "), F.xxhash64("doc_id").cast("string")))).isEmpty(), (name, column)
+    assert corpus_pipeline.encode(spark, docs.limit(0), data_dir("odd")).isEmpty()

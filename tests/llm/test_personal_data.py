@@ -60,6 +60,39 @@ def test_field_learns_kinds_and_boundaries():
     assert pd_.decode_spans("order 1299-5571 of 2023", weights) == []
 
 
+def test_forms_beside_the_rules():
+    # made-up numbers, for the test only
+    weights = pd_.fit_weights([], pd_.example_passages())
+    found = {"call (555) 010-1234": "(555) 010-1234", "020 7946 0958": "020 7946 0958",
+             "pay 4111.1111.1111.1111.": "4111.1111.1111.1111", "ring 0171 234 5678 now": "0171 234 5678"}
+    for text, number in found.items():
+        assert [text[s:e] for _, s, e in pd_.find_spans(text, weights)[1]] == [number]
+    for text in ("order 1299-5571 of 2023", "order 1234567890", "2024-03-12 10:22:33", "ISBN 978-3-16-148410-0",
+                 "4111.1111.1111.1112", "invoice 2024-000123-77", "1,234,567,890"):
+        assert pd_.find_spans(text, weights)[1] == [], text
+
+
+def best_by_trying_all(size, segments, at=0):
+    """The largest total score over all sequences of segments."""
+    if at == size:
+        return 0.0
+    return max([best_by_trying_all(size, segments, at + 1)]
+               + [score + best_by_trying_all(size, segments, end) for start, end, score in segments if start == at])
+
+
+def test_chosen_spans_are_the_best_of_all_sequences():
+    # made-up numbers, for the test only
+    weights = pd_.fit_weights([], pd_.example_passages())
+    for text in ("(555) 010-1234 020 7946 0958", "10.2.3.4 555-010-1234", "4111 1111 1111 1111 +1 (555) 010-1234"):
+        size, found = pd_._segments(text)
+        scored = [(i, j, max(sum(weights.get((k, x), 0.0) for x in features) for k in pd_.KINDS))
+                  for i, j, _, _, features in found]
+        total = {(s, e): score for (_, _, s, e, _), (_, _, score) in zip(found, scored)}
+        chosen = sum(total[s, e] for _, s, e in pd_.decode_spans(text, weights))
+        best = best_by_trying_all(size, [s for s in scored if s[2] > pd_.MARGIN])
+        assert abs(chosen - best) < 1e-9 and chosen > 0
+
+
 def test_masking_and_odd_rows(spark):
     # made-up contacts, for the test only
     docs = spark.createDataFrame([(1, "write to a.b@c.example now", "x", 3), (2, None, None, None), (3, "", "", 0),

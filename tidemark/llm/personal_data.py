@@ -4,12 +4,14 @@ Fixed rules find the plain forms.  A semi-Markov conditional random field then
 reads the surroundings of digits and @ signs again: it scores whole candidate
 spans by their shape, length, checks and neighbours, and chooses boundaries
 and kinds together, so forms the rules miss are added.  Its weights are fitted
-on a bounded sample of the same corpus that the rules have labelled.
+on a bounded sample of the same corpus that the rules have labelled, and on
+made-up numbers in forms that the rules do not know.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Callable, Iterator
 
@@ -26,6 +28,17 @@ MAX_TOKENS = 24
 # A span is added if its score, a log-odds against "no entity", exceeds this.
 MARGIN = 2.0
 
+# Ways to write numbers, # being any digit, and ways that other numbers are written.
+FORMS = {
+    "phone": ("(###) ###-####", "(###) ### ####", "###-###-####", "###.###.####", "0## #### ####", "0### ### ####",
+              "0#### ######", "(0##) #### ####", "+# (###) ###-####", "+## ## #### ####"),
+    "card": ("####.####.####.####", "####-####-####-####", "#### #### #### ####", "#### ###### #####"),
+    None: ("####-####", "####-######", "##########", "############", "####-##-## ##:##:##", "##/##/#### ##:##", "#.##.#####",
+           "###-#-##-######-#", "#,###,###,###", "#### #### ####", "##-#######-##", "####.####.####.####",
+           "#### #### #### ####", "#### - #### ####", "##.## ##.## ##.##", "### ### ###"),
+}
+EXAMPLES_PER_FORM = 12
+
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -82,6 +95,21 @@ def rule_spans(text: str) -> list[Span]:
     return found
 
 
+def example_passages() -> list[tuple[str, dict[tuple[int, int], str]]]:
+    """Made-up numbers in all ``FORMS``, each with its spans; the same ones each time."""
+    dice, out = random.Random(7), []
+    for kind, forms in FORMS.items():
+        for form in forms:
+            for i in range(EXAMPLES_PER_FORM):
+                number = re.sub("#", lambda _: str(dice.randrange(1, 10)), form)
+                if len(_digits(number)) >= 13:
+                    # Exactly one last digit passes the check, which cards do and others do not.
+                    number = next(n for d in "0123456789" if passes_luhn(_digits(n := number[:-1] + d)) == (kind == "card"))
+                start, end = (("", ""), ("", "."), ("", ", ext"), ("no:", " a1"))[i % 4]
+                out.append((start + number + end, {(len(start), len(start + number)): kind} if kind else {}))
+    return out
+
+
 def _features(text: str, start: int, end: int) -> list[str]:
     """Properties of a whole span: its shape, size, checks and neighbours."""
     span = text[start:end]
@@ -93,6 +121,8 @@ def _features(text: str, start: int, end: int) -> list[str]:
                bool(re.search(r"[A-Za-z0-9][._%@-]?$", text[max(0, start - 2):start])))
     out = ["bias", f"shape={shape[:24]}", f"digits={'any' if '@' in span else min(len(digits), 20)}",
            f"goes_on={goes_on}", f"first={shape[0]}", f"last={shape[-1]}"]
+    if "@" not in span:
+        out.append("sizes=" + re.sub("[0-9]+", lambda m: str(len(m[0])), re.sub("[A-Za-z]+", "a", span))[:24])
     if 13 <= len(digits) <= 19:
         out.append(f"luhn={passes_luhn(digits)}")
     if shape == "9.9.9.9":
@@ -119,8 +149,10 @@ def _segments(text: str) -> tuple[int, list[tuple[int, int, int, int, list[str]]
 Weights = dict[tuple[str, str], float]
 
 
-def fit_weights(passages: list[str], rounds: int = 12, rate: float = 0.3, decay: float = 1e-3) -> Weights:
-    """Weights that make the rules' spans likely among all ways to cut the passages.
+def fit_weights(passages: list[str], examples: list[tuple[str, dict[tuple[int, int], str]]] = (), rounds: int = 12,
+                rate: float = 0.3, decay: float = 1e-3) -> Weights:
+    """Weights that make the rules' spans in the passages, and the given ones in the
+    examples, likely among all ways to cut them.
 
     Each round adds, for every passage, the features of its labelled spans and
     takes away what the present weights expect (forward and backward sums over
@@ -128,7 +160,8 @@ def fit_weights(passages: list[str], rounds: int = 12, rate: float = 0.3, decay:
     """
     weights: Weights = {}
     squares: Weights = {}
-    lattices = [(_segments(p), {(s, e): k for k, s, e in rule_spans(p)}) for p in passages]
+    labelled = [(p, {(s, e): k for k, s, e in rule_spans(p)}) for p in passages] + list(examples)
+    lattices = [(_segments(text), spans) for text, spans in labelled]
     for _ in range(rounds):
         for (size, segments), gold in lattices:
             arcs = [(i, j, k, f, sum(weights.get((k, x), 0.0) for x in f), gold.get((s, e)) == k)
@@ -225,7 +258,7 @@ def learn_weights(docs: DataFrame) -> Weights:
     sample = (docs.select(F.col("text")).where("text rlike '[@0-9]' and pmod(xxhash64(text), 16) = 0")
               .mapInPandas(passages, "passage string").distinct()
               .orderBy(F.xxhash64("passage"), "passage").limit(TRAINING_PASSAGES))
-    return fit_weights([r.passage for r in sample.collect()])
+    return fit_weights([r.passage for r in sample.collect()], example_passages())
 
 
 def _find(weights, change: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

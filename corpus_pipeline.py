@@ -3,6 +3,11 @@
 Each stage takes all documents its predecessor kept and is written to the
 shared work folder before the next one reads it, so a lost executor or a
 restart costs one stage at most.
+
+Documents may have further columns of any name, which all stages but the last
+pass on unchanged.  Null and empty texts are kept until the sources are mixed,
+which takes no document without words.  Documents with the same id share what
+is decided about them, and so do those without one.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,22 +27,25 @@ from tidemark.sources.inputs import read_input
 
 
 def _with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents with what was decided about them; rows without an id are matched by that."""
-    return docs.join(decisions.withColumnRenamed("doc_id", "decided_id"),
-                     docs["doc_id"].eqNullSafe(F.col("decided_id")))
+    """Each ``document`` with the ``decision`` on it; rows without an id are matched by that.
+
+    Both are structs, so no column of the documents can clash with one of a stage."""
+    return docs.select(F.struct("*").alias("document")).join(
+        decisions.select(F.struct("*").alias("decision")),
+        F.col("document.doc_id").eqNullSafe(F.col("decision.doc_id")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not called toxic, judged by models learned from ``labels``."""
     scores = score_toxicity(docs, read_input(spark, sf_dir, "labels"))
     fine = scores.groupBy("doc_id").agg(F.max("predicted").alias("toxic")).where("toxic = 0")
-    return _with_decisions(docs, fine).select(docs.columns)
+    return _with_decisions(docs, fine).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return _with_decisions(docs, kept).select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _with_decisions(docs, kept).select("document.*").dropDuplicates(["doc_id", "text"])
 
 
 def mask_contacts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     times = (mix_sources(docs).where("taken > 0").groupBy("doc_id")
              .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("times")))
     return (_with_decisions(docs, times)
-            .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
+            .select("document", F.explode(F.sequence(F.lit(1), "decision.times"))).select("document.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

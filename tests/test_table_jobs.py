@@ -140,8 +140,8 @@ def test_resume_from_commits(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     raw = pd.read_parquet(os.path.join(folder, "topic_records.parquet"))
     commits = pd.read_parquet(os.path.join(folder, "offset_commits.parquet"))
-    for group, job in (("ingest-raw-zone", R.resume_ingest_from_commits),
-                       ("relay-clean", R.relay_resume_from_commits)):
+    for group, job in (("ingest-raw-zone", T.resume_ingest_from_commits),
+                       ("relay-clean", T.relay_resume_from_commits)):
         mine = commits[(commits.group_id == group) & (commits.topic == "bench.messages")]
         latest = (mine.sort_values(["committed_at", "commit_id"]).groupby("kpartition")
                   .committed_offset.last().to_dict())

@@ -20,8 +20,3 @@ def encode_message(**columns: Column) -> Column:
         col = columns.get(name, F.lit(None))
         fields.append(col.alias(wire))
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
-def encode_frame_row() -> Column:
-    """``encode_message`` over the canonical columns of the current frame."""
-    return encode_message(**{name: F.col(name) for name in model.PAYLOAD_COLUMNS})

@@ -37,9 +37,6 @@ CANONICAL_SCHEMA = StructType([
     StructField("processedDatetime", TimestampNTZType(), True),
 ])
 
-# Event-time layout written by producers into rawDatetime.
-EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 # Decode outcomes and reject reasons.
 KEPT, EMPTY, REJECTED = "kept", "empty", "rejected"
 SYNTAX, NOT_OBJECT, UNKNOWN_KEY, BAD_VALUE, NULL_ID = (

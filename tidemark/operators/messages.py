@@ -200,11 +200,12 @@ def message_outcome_counts(decoded: DataFrame) -> DataFrame:
 
 def duplicate_message_ids(msgs: DataFrame) -> DataFrame:
     """Ids seen in more than one captured row, with how many distinct
-    positions and payload texts they have."""
-    return (msgs.groupBy("id")
+    positions and payload texts they have.  Digests stand for the texts, so no
+    payload is shuffled."""
+    return (msgs.select("id", "kpartition", "koffset", F.sha2("value", 256).alias("digest")).groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.countDistinct("kpartition", "koffset").alias("n_offsets"),
-                 F.countDistinct("value").alias("n_payloads"),
+                 F.countDistinct("digest").alias("n_payloads"),
                  F.min("koffset").alias("first_offset"),
                  F.max("koffset").alias("last_offset"))
             .where(F.col("n_rows") > 1))

@@ -8,6 +8,7 @@ Each job writes below a fresh folder in the session's shared work area
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,8 +86,35 @@ def relay_clean_messages(spark: SparkSession, root: str) -> DataFrame:
         "value", "m.*")
 
 
-def resume_consumers_and_commit(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Deliver what the stopped ingest and relay have not read yet, then commit their new offsets.
+INGEST_GROUP, RELAY_GROUP = "ingest-raw-zone", "relay-clean"
+_POSITION = ("kpartition", "koffset")
+# What each consumer group delivers of the records it reads.
+_DELIVERIES = {
+    INGEST_GROUP: lambda records: SI.message_rows(records, keep=_POSITION),
+    RELAY_GROUP: lambda records: SR.relay_records(records).select(*_POSITION, "value"),
+}
+
+
+def resume_ingest_from_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Write what the stopped ingest has not read yet to its table, commit its offsets and read the rows back."""
+    work = new_work_dir(spark, "resume")
+    resume_consumers_and_commit(spark, root, work, (INGEST_GROUP,))
+    schema = model.extended_schema(model.CANONICAL_SCHEMA, ("kpartition", "integer"), ("koffset", "long"))
+    return spark.read.schema(schema).parquet(f"{work}/{INGEST_GROUP}").select(*_POSITION, *model.PAYLOAD_COLUMNS)
+
+
+def relay_resume_from_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Publish what the stopped relay has not read yet, commit its offsets and read the messages back."""
+    work = new_work_dir(spark, "resume")
+    resume_consumers_and_commit(spark, root, work, (RELAY_GROUP,))
+    published = spark.read.schema("kpartition int, koffset bigint, value string").parquet(f"{work}/{RELAY_GROUP}")
+    return published.select(*_POSITION, "value", F.from_json("value", WIRE_ROW_SCHEMA).alias("m")).select(
+        *_POSITION, "value", "m.*")
+
+
+def resume_consumers_and_commit(spark: SparkSession, root: str, work: str | None = None,
+                                groups: tuple[str, ...] = (INGEST_GROUP, RELAY_GROUP)) -> DataFrame:
+    """Deliver what stopped consumers have not read yet, then commit their new offsets.
 
     Output and new commits lie below ``work``; a further run with the same
     folder starts from them.  A run is named by the last commit before it, so
@@ -100,20 +128,19 @@ def resume_consumers_and_commit(spark: SparkSession, root: str, work: str | None
     if path_has_entries(spark, f"{work}/commits"):
         commits = commits.unionByName(spark.read.schema(schema).parquet(f"{work}/commits"))
     last_id, last_time = commits.agg(F.max("commit_id"), F.max("committed_at").cast("string")).first()
-    groups = []
-    for group, rows in (("ingest-raw-zone", lambda r: SI.message_rows(r, keep=("kpartition",))),
-                        ("relay-clean", lambda r: SR.relay_records(r).select("kpartition", "value"))):
+    results = []
+    for group in groups:
         positions = O.consumer_positions(records, commits, group, model.MESSAGE_TOPIC).checkpoint()
-        remaining = rows(spread(O.from_resume_positions(records, positions.drop("new_offset"))))
+        remaining = _DELIVERIES[group](spread(O.from_resume_positions(records, positions.drop("new_offset"))))
         folder = f"{work}/{group}/after_commit={last_id or 0}"
         write_table(remaining, folder, HOUR_LAYOUT if "processedDatetime" in remaining.columns else Layout(),
                     mode="overwrite")
         delivered = (spark.read.schema(remaining.schema).parquet(folder)
                      .groupBy("kpartition").agg(F.count(F.lit(1)).alias("n_delivered")))
-        groups.append(positions.join(delivered, "kpartition", "left").select(
+        results.append(positions.join(delivered, "kpartition", "left").select(
             F.lit(group).alias("group_id"), "kpartition", "resume_offset",
             F.coalesce("n_delivered", F.lit(0)).cast("bigint").alias("n_delivered"), "new_offset"))
-    result = groups[0].unionByName(groups[1]).checkpoint()
+    result = reduce(DataFrame.unionByName, results).checkpoint()
     # Two rows per topic partition at most.
     number = F.row_number().over(Window.orderBy("group_id", "kpartition"))
     moved = result.where("new_offset > resume_offset").select(
@@ -272,13 +299,15 @@ def backfill_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Batch-load landed objects into the canonical table and quarantine bad
     lines; returns the rows appended to the table."""
     work = new_work_dir(spark, "backfill")
-    decoded = decoded_lines(spark, root)
+    # Decoded once for both tables.
+    decoded = decoded_lines(spark, root).persist()
     rows = kept(decoded).select("object_key", "line_no", *model.PAYLOAD_COLUMNS,
                                 F.col("object_modified").alias("processedDatetime"))
     write_table(rows, f"{work}/table", HOUR_LAYOUT, mode="append")
     (decoded.where(F.col("outcome") == model.REJECTED)
      .select("object_key", "line_no", "line", "reason").write.mode("append")
      .parquet(f"{work}/quarantine"))
+    decoded.unpersist()
     return spark.read.schema(rows.schema).parquet(f"{work}/table")
 
 

@@ -183,30 +183,6 @@ def offset_commit_regressions(spark: SparkSession, root: str) -> DataFrame:
     return O.commit_regressions(commits, read_capture(spark, root))
 
 
-def resume_ingest_from_commits(spark: SparkSession, root: str,
-                               group_id: str = "ingest-raw-zone") -> DataFrame:
-    """Kept records a restarted ingest writes: those at or after the group's
-    committed offsets (earliest offset for partitions it never committed)."""
-    commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
-    resume = O.resume_positions(commits, group_id, model.MESSAGE_TOPIC)
-    pending = O.from_resume_positions(
-        read_capture(spark, root, model.MESSAGE_TOPIC, for_decoding=True), resume)
-    return (M.kept(M.decode_records(pending))
-            .select(*_POSITION, *model.PAYLOAD_COLUMNS))
-
-
-def relay_resume_from_commits(spark: SparkSession, root: str,
-                              group_id: str = "relay-clean") -> DataFrame:
-    """Records a restarted relay publishes, re-encoded under the wire names."""
-    from tidemark.streaming.relay import relay_records
-    commits = inputs.read_input(spark, root, inputs.OFFSET_COMMITS)
-    resume = O.resume_positions(commits, group_id, model.MESSAGE_TOPIC)
-    pending = O.from_resume_positions(
-        read_capture(spark, root, model.MESSAGE_TOPIC, for_decoding=True), resume)
-    return relay_records(pending).select(*_POSITION, "value", "id", "type", "message",
-                                         "rawDatetime", "process_id", "client_id")
-
-
 # Reference SQL (DuckDB) for the jobs that need no payload decoding.
 TOPIC_VALUES_SQL = """
 SELECT kpartition, koffset, value FROM topic_records WHERE topic = 'bench.messages'

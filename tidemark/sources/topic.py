@@ -41,7 +41,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as is
+    except (AttributeError, NotImplementedError):  # sessions without RDD access (Spark Connect) keep the input as is
         return df
     return df if parts >= cores else df.repartition(cores)
 

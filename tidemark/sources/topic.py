@@ -20,14 +20,17 @@ CAPTURE_SCHEMA = (
     "topic string, kpartition int, koffset bigint, broker_ts timestamp_ntz, record_key string, "
     "value string, headers array<struct<key:string,value:string>>")
 
+# Decoded rows take up several times the bytes of their scan, so a split of full size goes to several tasks.
+SPREAD = 4
+
 
 def read_capture(spark: SparkSession, root: str, topic: str | None = None,
                  for_decoding: bool = False) -> DataFrame:
     """Batch scan of the capture, optionally one topic (the filter reaches the scan).
 
     Decoding is CPU-heavy per record, so with ``for_decoding`` a capture
-    that arrives as fewer scan splits than the cluster has cores is spread
-    over all of them; cheap scans are left as they are.
+    that its scan may deal unevenly is spread over the cluster's cores;
+    cheap scans are left as they are.
     """
     df = read_input(spark, root, TOPIC_RECORDS)
     if topic is not None:
@@ -36,14 +39,32 @@ def read_capture(spark: SparkSession, root: str, topic: str | None = None,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer
-    partitions; a large input already has enough and is left alone."""
+    """Deal the rows of ``df`` anew, in even partitions of bounded size, unless
+    its scan has many splits.
+
+    A small scan is cut into about one split per core by bytes, and all rows of
+    a row group go to one of them, so most splits may be empty.  With twice as
+    many splits as cores they are of full size and each holds rows.
+    """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except (AttributeError, NotImplementedError):  # sessions without RDD access (Spark Connect) keep the input as is
         return df
-    return df if parts >= cores else df.repartition(cores)
+    return df if parts >= 2 * cores else df.hint("rebalance")
+
+
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Deal the rows of a micro-batch evenly, however few files or row groups it
+    comes from, into tasks that do not grow with it.  Adaptive execution does
+    not size the partitions of a batch that is kept in memory, so their number
+    follows the scan's."""
+    try:
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        parts = batch.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return batch.hint("rebalance")
+    return batch.repartition(max(cores, SPREAD * parts))
 
 
 def read_topic_values(spark: SparkSession, root: str, topic: str) -> DataFrame:

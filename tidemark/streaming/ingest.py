@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidemark import model
 from tidemark.functions.event_time import epoch_micros, parse_event_time
 from tidemark.session import path_has_entries, refuse_new_checkpoint
-from tidemark.sources.topic import spread, utc_wall_clock
+from tidemark.sources.topic import spread_batch, utc_wall_clock
 from tidemark.operators.evolution import Column as SpecColumn
 from tidemark.operators.evolution import enforce_required
 from tidemark.operators.messages import decode_records, kept, rejected
@@ -60,12 +60,22 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return rejected(decoded).select("topic", "kpartition", "koffset", "broker_ts", "value", "reason")
 
 
+def decode_batch(batch: DataFrame, *keep: str, event_time_fallback: str | None = None) -> DataFrame:
+    """Decode a micro-batch for several writes: its position, the columns ``keep`` and, of rejected records, the payload.
+
+    Only that is kept in memory.
+    """
+    records = spread_batch(batch.select("topic", "kpartition", "koffset", *keep, "value"))
+    return decode_records(records, event_time_fallback=event_time_fallback).withColumn(
+        "value", F.when(F.col("outcome") == model.REJECTED, F.col("value")))
+
+
 def write_batch(batch: DataFrame, load_id: int, table_path: str, quarantine_path: str,
                 clock: Column | None = None, layout: Layout = MESSAGE_TABLE_LAYOUT,
                 reports_path: str | None = None) -> None:
     """Write one micro-batch; idempotent for a given ``load_id``.  The batch
     is decoded once and kept for its writes (table, quarantine and report)."""
-    decoded = decode_records(spread(batch), event_time_fallback="broker_ts" if reports_path else None).persist()
+    decoded = decode_batch(batch, "broker_ts", event_time_fallback="broker_ts" if reports_path else None).persist()
     try:
         write_table(stamped_rows(decoded, clock), f"{table_path}/{LOAD_COLUMN}={load_id}", layout,
                     mode="overwrite")

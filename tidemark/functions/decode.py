@@ -74,9 +74,10 @@ def _inspections(value: Column, parsed: Column, relaxed: bool = False) -> dict[s
     for key in read:
         v = parsed.getField(key)
         out[f"_k_{key}"] = F.schema_of_variant(v)
-        if key != model.PROCESSING_KEY:
+        if key in TEXT_KEYS:
             out[f"_s_{key}"] = F.try_variant_get(v, "$", "string")
         if key in INTEGER_KEYS:
+            out[f"_s_{key}"] = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
             out[f"_n_{key}"] = F.try_variant_get(v, "$", "bigint")
     corrupt = parsed.getField("_corrupt_record").isNotNull()
     out["_corrupt"] = corrupt
@@ -93,7 +94,9 @@ def _inspections(value: Column, parsed: Column, relaxed: bool = False) -> dict[s
         return out | {"_unknown": F.lit(False)}
     keys = F.json_object_keys(value)
     known = F.array(*[F.lit(k) for k in model.KNOWN_KEYS])
-    out["_unknown"] = F.size(F.array_except(keys, known)) > 0
+    # As many keys as fields found: all are known.
+    found = sum((parsed.getField(k).isNotNull().cast("int") for k in read), F.lit(0))
+    out["_unknown"] = F.when(F.size(keys) != found, F.size(F.array_except(keys, known)) > 0).otherwise(F.lit(False))
     return out
 
 

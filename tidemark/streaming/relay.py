@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tidemark import model
 from tidemark.session import refuse_new_checkpoint
-from tidemark.sources.topic import spread
 from tidemark.functions.encode import encode_message
 from tidemark.operators.messages import decode_records, kept, rejected
 from tidemark.sources.lake import writer_options, Layout
+from tidemark.streaming.ingest import decode_batch
 
 _WIRE_FIELDS = {"id": "id", "type": "type", "message": "message", "rawDatetime": "rawDatetime",
                 "processId": "process_id", "clientId": "client_id"}
@@ -50,7 +50,7 @@ def start_relay(records: DataFrame, output_path: str, rejects_path: str, checkpo
         refuse_new_checkpoint(records.sparkSession, checkpoint, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(spread(batch)).persist()
+        decoded = decode_batch(batch).persist()
         try:
             good = kept(decoded).select(encode_message(
                 **{c: F.col(c) for c in model.PAYLOAD_COLUMNS}).alias("value"))

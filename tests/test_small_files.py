@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tidemark.operators.maintenance import rows_by_slot
 from tidemark.sources.lake import MESSAGE_TABLE_LAYOUT, writer_options
 
 
@@ -18,3 +19,18 @@ def test_bloom_filters_are_as_small_as_their_file(spark, tmp_path):
     columns = sum(group.column(i).total_compressed_size for i in range(group.num_columns))
     # Both filters are there: some KB, not the 64 KB each that one for a large file takes.
     assert columns + 2_000 < os.path.getsize(file) < columns + 20_000
+
+
+def test_compaction_moves_rows_once(spark, tmp_path):
+    rows = spark.range(2000).select("id", (F.col("id") % 2).cast("string").alias("part"))
+    rows.repartition(4).write.partitionBy("part").parquet(str(tmp_path / "t"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a table whose size lets Spark expect too many partitions to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = rows_by_slot(spark, str(tmp_path / "t"), rows.select("id").schema, ["part"], 1_000)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("- Exchange ") == 1, plan
+    assert out.exceptAll(rows).isEmpty() and out.count() == 2000

@@ -81,3 +81,15 @@ def test_odd_rows(spark):
     assert subwords.encode_documents(docs.limit(0), MODEL).count() == 0
     whole = subwords.encode_documents(read_input(spark, data_dir("odd"), "documents"), MODEL)
     assert whole.where("not lossless").count() == 0
+
+
+def test_merges_are_drawn_only_when_their_turn_comes(monkeypatch):
+    # made-up words, all different
+    text = " ".join(f"{a}{b}ation" for a in ("inter", "trans", "under", "con") for b in ("form", "port", "stand", "nect"))
+    hashed = []
+    spread = subwords.mix
+    monkeypatch.setattr(subwords, "mix", lambda x: hashed.append(x.size) or spread(x))
+    ids = subwords.Encoder(VOCABULARY).encode([text] * 50, list(range(50)))
+    merges = 50 * (len(text) + 1) - sum(map(len, ids))
+    # Two values for each turn, of which a tenth skips its merge, and one for each word and text.
+    assert sum(hashed) < 2 * merges / 0.85 + 50 * 17 + 1

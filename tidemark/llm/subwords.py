@@ -9,30 +9,21 @@ falls below the dropout rate.  Every occurrence of a word is thus cut anew,
 while the same seed repeats the whole segmentation and another seed (one per
 epoch, say) gives another.  Either way decoding gives back the text exactly.
 
-Most occurrences skip few merges, so the encoder remembers ways of cutting a
-unit: the merges skipped, the pieces left, and the merges that were on offer.
-An occurrence draws for the merges on offer; if it skips more of them it goes on
-to the way that skips those too, until it agrees with its way.  That gives the
-same pieces as an agenda of its own, which is what an occurrence gets whose way
-is met for the first time.
-
-Short units are merged side by side in numpy arrays, one step of
-every unit's agenda at a time; long units have a heap of their own.
+A merge is drawn for when its turn comes, since those whose turn never comes
+make no difference.  Short units are merged side by side in numpy arrays, one
+step of every unit's agenda at a time; long units have a heap of their own.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-import re
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.shingles import mix
@@ -44,48 +35,47 @@ DROPOUT = 0.1
 LONG_UNIT = 64
 # Slots of the table of merges, as a power of two: far more than merges.
 PAIR_BITS = 20
-# Ways remembered by a task before it starts afresh, and texts encoded at a time.
-CACHE_WAYS = 400_000
-SLICE_TEXTS = 200
-# Units merged side by side: few enough for the arrays to stay in the processor's cache.
-LEARN_UNITS = 4000
+# Texts encoded at a time, and units merged side by side: few enough for the
+# arrays to stay in the processor's cache.
+SLICE_TEXTS = 50
+SIDE_BY_SIDE = 4000
 
-_UNIT = re.compile(r" *[^ ]+| +")
 _SPACE, _MARK = 0x20, 0x2581
-_NO_MERGE = np.int64(2**62)
+_NO_MERGE = np.iinfo(np.int32).max
+# Symbols are ids of pieces, then characters outside the vocabulary; the last one is none.
+_SYMBOL_BITS, _ORDER_BITS = 21, 20
+_NONE = 2**_SYMBOL_BITS - 1
 
 
 def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two slots of the pair table in which each key may stand."""
-    spread = mix(keys.astype(np.uint64))
-    return ((spread >> np.uint64(64 - PAIR_BITS)).astype(np.int64),
-            (spread & np.uint64(2**PAIR_BITS - 1)).astype(np.int64))
+    spread = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((spread >> np.uint64(64 - PAIR_BITS)).view(np.int64),
+            (spread >> np.uint64(64 - 2 * PAIR_BITS) & np.uint64(2**PAIR_BITS - 1)).view(np.int64))
 
 
-def _pair_table(merges: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Place every key in one of its two slots, moving earlier ones over where needed."""
-    pairs, merged = np.full(2**PAIR_BITS, -1, dtype=np.int64), np.zeros(2**PAIR_BITS, dtype=np.int64)
-    slots = np.stack(_places(np.array([m[0] for m in merges], dtype=np.int64)), axis=1).tolist()
-    both = {key: slot for (key, _), slot in zip(merges, slots)}
-    for key, into in merges:
-        at = both[key][0]
-        while pairs[at] >= 0:
-            key, into, pairs[at], merged[at] = int(pairs[at]), int(merged[at]), key, into
-            at = both[key][1] if both[key][0] == at else both[key][0]
-        pairs[at], merged[at] = key, into
-    return pairs, merged
+def _pair_table(keys: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """Place every key, with its order, in one of its two slots, moving earlier ones over where needed."""
+    slots = dict(zip(keys.tolist(), np.stack(_places(keys), axis=1).tolist()))
+    table = [-1] * 2**PAIR_BITS
+    for entry in (keys << _ORDER_BITS | orders).tolist():
+        at = slots[entry >> _ORDER_BITS][0]
+        while entry >= 0:
+            entry, table[at] = table[at], entry
+            if entry >= 0:
+                first, second = slots[entry >> _ORDER_BITS]
+                at = second if first == at else first
+    return np.array(table, dtype=np.int64)
 
 
 @dataclass
 class Vocabulary:
     """Pieces of a SentencePiece BPE model with byte fallback."""
     pieces: list[bytes]       # the bytes that each id stands for
-    char_ids: np.ndarray      # id of each single character, or -1
+    char_symbols: np.ndarray  # symbol of each single character
     byte_ids: np.ndarray      # id of each byte
-    pairs: np.ndarray         # hash table of the (left id, right id) keys that may merge
-    merged: np.ndarray        # the id that each of them gives
-    order: np.ndarray         # place of each id in the order of merging
-    by_order: np.ndarray      # the id at each place
+    pairs: np.ndarray         # hash table of the pairs that may merge, with the order of what they give
+    by_order: np.ndarray      # the id at each place in the order of merging
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -96,7 +86,7 @@ class Vocabulary:
         plain = {model.id_to_piece(i): i for i in range(size)
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         pieces, byte_ids = [b""] * size, np.zeros(256, dtype=np.int64)
-        char_ids = np.full(0x110000, -1, dtype=np.int64)
+        char_symbols = size + np.arange(0x110000)
         for i in range(size):
             if model.is_byte(i):
                 byte = int(model.id_to_piece(i)[1:-1], 16)
@@ -104,80 +94,70 @@ class Vocabulary:
         for piece, i in plain.items():
             pieces[i] = piece.replace("▁", " ").encode()
             if len(piece) == 1:
-                char_ids[ord(piece)] = i
+                char_symbols[ord(piece)] = i
         # A space is written as the mark; the mark itself goes through its bytes.
-        char_ids[_SPACE], char_ids[_MARK] = char_ids[_MARK], -1
-        merges = [(plain[p[:k]] * size + plain[p[k:]], i) for p, i in plain.items()
-                  for k in range(1, len(p)) if p[:k] in plain and p[k:] in plain]
+        char_symbols[_SPACE], char_symbols[_MARK] = char_symbols[_MARK], size + _MARK
         by_order = np.lexsort((np.arange(size), [-model.get_score(i) for i in range(size)]))
-        return cls(pieces, char_ids, byte_ids, *_pair_table(merges), np.argsort(by_order), by_order)
-
-    def candidates(self, left: np.ndarray, right: np.ndarray,
-                   place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Id that each pair of neighbours may merge to (-1 if none), and a code of the merge."""
-        key = left * len(self.pieces) + right
+        merges = np.array([(plain[p[:k]], plain[p[k:]], i) for p, i in plain.items()
+                           for k in range(1, len(p)) if p[:k] in plain and p[k:] in plain], dtype=np.int64).reshape(-1, 3)
+        pairs = _pair_table(merges[:, 0] << _SYMBOL_BITS | merges[:, 1], np.argsort(by_order)[merges[:, 2]])
+        return cls(pieces, char_symbols, byte_ids, pairs, by_order)
+
+    def orders(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place in the order of merging of what each pair of neighbours gives; -1 if they may not merge."""
+        key = left << _SYMBOL_BITS | right
         first, second = _places(key)
-        at = np.where(self.pairs[first] == key, first, second)
-        allowed = (self.pairs[at] == key) & (left >= 0) & (right >= 0)
-        return (np.where(allowed, self.merged[at], -1),
-                mix(key.astype(np.uint64) * np.uint64(65537) + place.astype(np.uint64)))
+        one, other = self.pairs[first], self.pairs[second]
+        found = np.where(one >> _ORDER_BITS == key, one, other)
+        return np.where(found >> _ORDER_BITS == key, found & (2**_ORDER_BITS - 1), -1)
+
+    def skips(self, key: np.ndarray, left: np.ndarray, right: np.ndarray, place: np.ndarray,
+              dropout: float) -> np.ndarray:
+        """Whether occurrences of units, given by their keys, skip these merges."""
+        merge = mix((left * len(self.pieces) + right).view(np.uint64) * np.uint64(65537) + place.view(np.uint64))
+        return (mix(key + merge) >> np.uint64(11)) < np.uint64(int(dropout * 2**53))
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids were made from."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
-def _skips(key: np.ndarray, merges: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether occurrences of units, given by their keys, skip these merges."""
-    return (mix(key + merges) >> np.uint64(11)) < np.uint64(int(dropout * 2**53))
-
+def _merge_side_by_side(vocabulary: Vocabulary, symbols: np.ndarray, key: np.ndarray,
+                        dropout: float) -> None:
+    """Run the agendas of many units, each a column of ``symbols`` between two rows of no symbol.
 
-def _merge_side_by_side(vocabulary: Vocabulary, symbols: np.ndarray, owner: np.ndarray,
-                        skips: Callable[[np.ndarray, np.ndarray], np.ndarray]
-                        ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Run the agendas of many units; ``skips`` tells which merges of which units are skipped.
-
-    Returns the final symbols and their units, then the merges on offer and their units.
+    The merged piece takes the place of its first symbol, and no symbol that of the others.
     """
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    place = np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
+    width = symbols.shape[1]
     # rank: order of the merge each symbol may enter with its right neighbour, then its place.
-    rank = np.full(len(symbols), _NO_MERGE)
-    fresh = np.flatnonzero(owner[:-1] == owner[1:])
-    done, offers = [], []
-    while len(symbols):
-        into, merges = vocabulary.candidates(symbols[fresh], symbols[fresh + 1], place[fresh])
-        into[skips(merges, owner[fresh])] = -1
-        offers.append((owner[fresh][into >= 0], merges[into >= 0]))
-        rank[fresh] = np.where(into >= 0, vocabulary.order[into] * LONG_UNIT + place[fresh], _NO_MERGE)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        sizes = np.diff(np.append(starts, len(owner)))
-        best = np.minimum.reduceat(rank, starts)
-        stays = np.repeat(best != _NO_MERGE, sizes)
-        at = np.flatnonzero(stays & (rank == np.repeat(best, sizes)))
-        symbols[at] = vocabulary.by_order[rank[at] // LONG_UNIT]
-        done.append((owner[~stays], place[~stays], symbols[~stays]))
-        stays[at + 1] = False
-        rank[at] = _NO_MERGE
-        at = (np.cumsum(stays) - 1)[at]
-        symbols, owner, place, rank = symbols[stays], owner[stays], place[stays], rank[stays]
+    ranks = np.full(symbols.shape, _NO_MERGE, dtype=np.int32)
+    order = vocabulary.orders(symbols[1:-1], symbols[2:])
+    place = np.arange(len(order))[:, None]
+    ranks[1:-1] = np.where(order >= 0, order * LONG_UNIT + place, _NO_MERGE)
+    symbol, rank = symbols.reshape(-1), ranks.reshape(-1)
+    after = np.arange(len(symbol)) + width
+    before = after - 2 * width
+    while True:
+        best = ranks.min(axis=0)
+        unit = np.flatnonzero(best != _NO_MERGE)
+        if not len(unit):
+            return
+        order, place = np.divmod(best[unit].astype(np.int64), LONG_UNIT)
+        at = (place + 1) * width + unit
+        right = after[at]
+        if dropout:
+            skip = vocabulary.skips(key[unit], symbol[at], symbol[right], place, dropout)
+            rank[at[skip]] = _NO_MERGE
+            at, right, order, place = at[~skip], right[~skip], order[~skip], place[~skip]
+        symbol[at] = vocabulary.by_order[order]
+        symbol[right], rank[right] = _NONE, _NO_MERGE
+        after[at] = following = after[right]
+        before[following] = at
         # Only the pairs on both sides of a merged piece are new.
-        left = at[(at > 0) & (owner[at - 1] == owner[at])] - 1
-        rank[left] = _NO_MERGE
-        fresh = np.concatenate([left, at[(at + 1 < len(owner))]])
-        fresh = fresh[owner[fresh] == owner[fresh + 1]]
-    owner, place, symbols = (np.concatenate([d[i] for d in done]) if done else np.empty(0, np.int64)
-                             for i in range(3))
-    order = np.lexsort((place, owner))
-    unit, merges = (np.concatenate([o[i] for o in offers]) if offers else np.empty(0, kind)
-                    for i, kind in enumerate((np.int64, np.uint64)))
-    by_unit = np.argsort(unit, kind="stable")
-    return symbols[order], owner[order], merges[by_unit], unit[by_unit]
-
-
-def _marked(merges: np.ndarray, unit: np.ndarray) -> np.ndarray:
-    """Codes of merges within units."""
-    return mix(merges + unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        left = before[at]
+        fresh = np.concatenate([left, at])
+        order = vocabulary.orders(symbol[fresh], symbol[np.concatenate([at, following])])
+        rank[fresh] = np.where(order >= 0, order * LONG_UNIT + np.concatenate([left // width - 1, place]), _NO_MERGE)
 
 
 def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.ndarray, dropout: float) -> list[int]:
@@ -185,204 +165,108 @@ def _merge_long(vocabulary: Vocabulary, symbols: list[int], key: np.ndarray, dro
     size = len(symbols)
     before, after = list(range(-1, size - 1)), list(range(1, size + 1))
 
-    def offers(places: list[int]) -> list[tuple[int, int, int, int, int]]:
+    def offers(places: list[int]) -> list[tuple[int, int, int, int]]:
         places = [p for p in places if p >= 0 and after[p] < size]
         left = np.array([symbols[p] for p in places], dtype=np.int64)
         right = np.array([symbols[after[p]] for p in places], dtype=np.int64)
-        into, merges = vocabulary.candidates(left, right, np.array(places, dtype=np.int64))
-        into[_skips(key, merges, dropout)] = -1
-        return [(int(vocabulary.order[i]), p, int(i), int(a), int(b))
-                for i, p, a, b in zip(into, places, left, right) if i >= 0]
+        order = vocabulary.orders(left, right)
+        order[vocabulary.skips(key, left, right, np.array(places, dtype=np.int64), dropout)] = -1
+        return [o for o in zip(order.tolist(), places, left.tolist(), right.tolist()) if o[0] >= 0]
     agenda = offers(list(range(size)))
     heapq.heapify(agenda)
-    gone = -2**40
     while agenda:
-        _, p, into, left, right = heapq.heappop(agenda)
+        order, p, left, right = heapq.heappop(agenda)
         q = after[p]
         if symbols[p] != left or q >= size or symbols[q] != right:
             continue
-        symbols[p], symbols[q], after[p] = into, gone, after[q]
+        symbols[p], symbols[q], after[p] = int(vocabulary.by_order[order]), _NONE, after[q]
         if after[q] < size:
             before[after[q]] = p
         for offer in offers([before[p], p]):
             heapq.heappush(agenda, offer)
-    return [s for s in symbols if s != gone]
-
-
-def _met_again(known: dict, names: list, times: list[int], size: int) -> list[int]:
-    """Number the names met twice or more from ``size`` on, and return their indices; mark the others."""
-    new = []
-    for i, (name, n) in enumerate(zip(names, times)):
-        if known.get(name, -1) < 0:
-            if n > 1 or name in known:
-                known[name] = size + len(new)
-                new.append(i)
-            else:
-                known[name] = -1
-    return new
+    return symbols
 
 
 class Encoder:
-    """Encodes texts and remembers the ways of cutting the units it has met."""
+    """Encodes texts, drawing for every occurrence of a unit."""
 
     def __init__(self, vocabulary: Vocabulary, seed: int = SEED, dropout: float = DROPOUT) -> None:
         self.vocabulary, self.dropout = vocabulary, dropout
         self.seed = mix(np.array([seed], dtype=np.uint64))
-        self._forget()
-
-    def _forget(self) -> None:
-        # The way of each unit that skips nothing, and the way reached from another by
-        # skipping more; -1 after the first time.
-        self.whole: dict[str, int] = {}
-        self.further: dict[int, int] = {}
-        # By way: its unit, the codes of the merges skipped, and the ids.
-        self.units: list[str] = []
-        self.skipped: list[bytes] = []
-        self.ids: list[bytes] = []
-        # The merges on offer, and where those of each way start.
-        self.offers, self.starts = np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
-
-    def _learn(self, units: list[str], skipped: list[bytes]) -> None:
-        """Add a way for each of these short units."""
-        offers, sizes = [self.offers], [np.diff(self.starts)]
-        for at in range(0, len(units), LEARN_UNITS):
-            own = skipped[at:at + LEARN_UNITS]
-            known = np.sort(_marked(np.frombuffer(b"".join(own), dtype=np.uint64),
-                                    np.repeat(np.arange(len(own)), [len(s) // 8 for s in own])))
-
-            def skips(merges: np.ndarray, unit: np.ndarray, known: np.ndarray = known) -> np.ndarray:
-                if not len(known):
-                    return np.zeros(len(merges), dtype=bool)
-                marked = _marked(merges, unit)
-                return known[np.minimum(np.searchsorted(known, marked), len(known) - 1)] == marked
-            ids, merges, offered = self._merge(units[at:at + LEARN_UNITS], skips)
-            self.ids += ids
-            offers.append(merges)
-            sizes.append(np.bincount(offered, minlength=len(own)))
-        self.units += units
-        self.skipped += skipped
-        self.offers = np.concatenate(offers)
-        self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-
-    def _merge(self, units: list[str], skips: Callable[[np.ndarray, np.ndarray], np.ndarray]
-               ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Ids of each short unit, then the merges on offer and their units."""
-        symbols = self._symbols("".join(units))
-        owner = np.repeat(np.arange(len(units)), list(map(len, units)))
-        merged, unit, merges, offered = _merge_side_by_side(self.vocabulary, symbols, owner, skips)
-        ends = np.searchsorted(unit, np.arange(len(units)), side="right").tolist()
-        data, starts = merged.astype(np.int32).tobytes(), [0, *ends[:-1]]
-        ids = [data[4 * start:4 * end] for start, end in zip(starts, ends)]
-        for i in set(unit[merged < 0].tolist()):
-            ids[i] = self._spelled(merged[starts[i]:ends[i]].tolist())
-        return ids, merges, offered
-
-    def _symbols(self, text: str) -> np.ndarray:
-        """Ids of single characters; those outside the vocabulary as negative numbers."""
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
-        symbols = self.vocabulary.char_ids[codes]
-        return np.where(symbols < 0, -1 - codes, symbols)
-
-    def _draw(self, way: np.ndarray, keys: np.ndarray) -> None:
-        """Move occurrences of units, given by their keys, on to the ways they are cut."""
-        left = np.flatnonzero(way >= 0)
-        while len(left):
-            first = self.starts[way[left]]
-            sizes = self.starts[way[left] + 1] - first
-            which = np.repeat(np.arange(len(left)), sizes)
-            merges = self.offers[np.arange(len(which)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)]
-            skip = np.flatnonzero(_skips(keys[left][which], merges, self.dropout))
-            which, merges = which[skip], merges[skip]
-            starts = np.flatnonzero(np.diff(which, prepend=-1))
-            if not len(starts):
-                return
-            ends = np.append(starts[1:], len(which))
-            left = left[which[starts]]
-            branch, at, back, times = np.unique(
-                _marked(np.add.reduceat(mix(merges), starts), way[left]),
-                return_index=True, return_inverse=True, return_counts=True)
-            branch = branch.tolist()
-            new = _met_again(self.further, branch, times.tolist(), len(self.units))
-            at = at[new]
-            before = way[left[at]].tolist()
-            data = merges.tobytes()
-            self._learn([self.units[w] for w in before],
-                        [self.skipped[w] + data[8 * a:8 * b]
-                         for w, a, b in zip(before, starts[at].tolist(), ends[at].tolist())])
-            way[left] = np.array([self.further[b] for b in branch], dtype=np.int64)[back]
-            left = left[way[left] >= 0]
-
-    def _cut_directly(self, units: list[str], keys: np.ndarray) -> list[bytes]:
-        """Ids of occurrences of units, by an agenda for each."""
-        ids = [b""] * len(units)
-        short = [i for i, u in enumerate(units) if len(u) <= LONG_UNIT]
-        for at in range(0, len(short), LEARN_UNITS):
-            some = short[at:at + LEARN_UNITS]
-            own = keys[some]
-            found, _, _ = self._merge([units[i] for i in some],
-                                      lambda merges, unit, own=own: _skips(own[unit], merges, self.dropout))
-            for i, cut in zip(some, found):
-                ids[i] = cut
-        for i, unit in enumerate(units):
-            if len(unit) > LONG_UNIT:
-                ids[i] = self._spelled(_merge_long(self.vocabulary, self._symbols(unit).tolist(),
-                                                   keys[i:i + 1], self.dropout))
-        return ids
-
-    def _spelled(self, symbols: list[int]) -> bytes:
-        """Ids with characters outside the vocabulary written as their bytes."""
-        out: list[int] = []
-        for s in symbols:
-            out.extend([s] if s >= 0 else
-                       self.vocabulary.byte_ids[list(chr(-1 - s).encode("utf-8", "surrogatepass"))])
-        return np.array(out, dtype=np.int32).tobytes()
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> None:
+        """Merge within units, given by where they start and their sizes; merged symbols become none."""
+        by_size = np.argsort(sizes.astype(np.int32), kind="stable")
+        n_short = int(np.searchsorted(sizes[by_size], LONG_UNIT, side="right"))
+        for first in range(0, n_short, SIDE_BY_SIDE):
+            units = by_size[first:min(first + SIDE_BY_SIDE, n_short)]
+            place = np.arange(sizes[units[-1]])[:, None]
+            inside = place < sizes[units]
+            at = (starts[units] + place)[inside]
+            columns = np.full((len(place) + 2, len(units)), _NONE)
+            columns[1:-1][inside] = symbols[at]
+            _merge_side_by_side(self.vocabulary, columns, keys[units], self.dropout)
+            symbols[at] = columns[1:-1][inside]
+        for i in by_size[n_short:].tolist():
+            own = slice(starts[i], starts[i] + sizes[i])
+            symbols[own] = _merge_long(self.vocabulary, symbols[own].tolist(), keys[i:i + 1], self.dropout)
+
+    def _spelled(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids with characters outside the vocabulary written as their bytes, and how many each symbol gives."""
+        codes = symbols - len(self.vocabulary.pieces)
+        strange = (codes >= 0) & (symbols != _NONE)
+        times = (symbols != _NONE).astype(np.int64)
+        if not strange.any():
+            return symbols[times > 0], times
+        codes = codes[strange]
+        times[strange] += (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+        data = codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        ids = np.repeat(symbols, times)
+        ids[np.repeat(strange, times)] = self.vocabulary.byte_ids[np.frombuffer(data, dtype=np.uint8)]
+        return ids, times
 
     def encode(self, texts: list[str | None], documents: list[int] | None = None) -> list[np.ndarray]:
         """Token ids per text; a null text gives none, an empty one a single space.
 
         ``documents`` are the numbers that the draws depend on; by default all are 0.
         """
-        own = [_UNIT.findall(" " + t) if t is not None else [] for t in texts]
-        units = list(chain.from_iterable(own))
-        if max(len(self.units), len(self.whole), len(self.further)) > CACHE_WAYS:
-            self._forget()
-        way = np.array([self.whole.get(u, -1) for u in units], dtype=np.int64)
-        strange = np.flatnonzero(way < 0).tolist()
-        times = Counter(units[i] for i in strange if len(units[i]) <= LONG_UNIT)
-        names = list(times)
-        wanted = [names[i] for i in _met_again(self.whole, names, list(times.values()), len(self.units))]
-        self._learn(wanted, [b""] * len(wanted))
-        way[strange] = [self.whole.get(units[i], -1) for i in strange]
-        sizes = np.array(list(map(len, own)), dtype=np.int64)
-        ends = np.cumsum(sizes)
-        position = np.arange(len(units)) - np.repeat(ends - sizes, sizes)
+        own = [" " + t if t is not None else "" for t in texts]
+        ends = np.cumsum([len(t) for t in own], dtype=np.int64)
+        codes = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        if not len(codes):
+            return [np.empty(0, dtype=np.int32) for _ in texts]
+        # A unit starts at each text and at each space after another character.
+        space = codes == _SPACE
+        opens = space & ~np.concatenate([[False], space[:-1]])
+        firsts = np.concatenate([[0], ends[:-1]])
+        opens[firsts[firsts < ends]] = True
+        starts = np.flatnonzero(opens)
+        first_units = np.searchsorted(starts, firsts)
+        n_units = np.diff(np.append(first_units, len(starts)))
+        position = np.arange(len(starts)) - np.repeat(first_units, n_units)
         document = mix(np.array(documents or [0] * len(texts), dtype=np.int64).view(np.uint64) + self.seed)
-        keys = mix(np.repeat(document, sizes) + position.astype(np.uint64))
-        if self.dropout:
-            self._draw(way, keys)
-        cut = [self.ids[w] if w >= 0 else b"" for w in way.tolist()]
-        direct = np.flatnonzero(way < 0)
-        for i, ids in zip(direct.tolist(), self._cut_directly([units[i] for i in direct.tolist()], keys[direct])):
-            cut[i] = ids
-        return [np.frombuffer(b"".join(cut[end - size:end]), dtype=np.int32)
-                for end, size in zip(ends.tolist(), sizes.tolist())]
-
-
-def _encode(vocabulary, seed: int, dropout: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys = mix(np.repeat(document, n_units) + position.view(np.uint64))
+        symbols = self.vocabulary.char_symbols[codes]
+        self._merge(symbols, starts, np.diff(np.append(starts, len(codes))), keys)
+        ids, times = self._spelled(symbols)
+        return np.split(ids.astype(np.int32), np.concatenate([[0], np.cumsum(times)])[ends[:-1]])
+
+
+def _encode(vocabulary, seed: int, dropout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value, seed, dropout)
         for batch in batches:
-            for at in range(0, len(batch), SLICE_TEXTS):
-                rows = batch.iloc[at:at + SLICE_TEXTS]
-                texts = [None if pd.isna(t) else t for t in rows["text"]]
+            for at in range(0, batch.num_rows, SLICE_TEXTS):
+                rows = batch.slice(at, SLICE_TEXTS)
+                numbers, texts = (rows.column(name).to_pylist() for name in ("doc_id", "text"))
                 # Texts without an id draw by what they say.
                 ids = encoder.encode(texts, [zlib.crc32((t or "").encode("utf-8", "surrogatepass"))
-                                             if pd.isna(i) else int(i) for i, t in zip(rows["doc_id"], texts)])
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].astype("Int64").array, "n_tokens": [len(i) for i in ids],
-                    "token_ids": ids,
-                    "lossless": [encoder.vocabulary.decode(i.tolist()) == (t or "")
-                                 for i, t in zip(ids, texts)]})
+                                             if i is None else i for i, t in zip(numbers, texts)])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
+                     pa.array(ids, pa.list_(pa.int32())),
+                     pa.array([encoder.vocabulary.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)])],
+                    ["doc_id", "n_tokens", "token_ids", "lossless"])
     return run
 
 
@@ -397,7 +281,7 @@ def encode_documents(docs: DataFrame, model_file: str, seed: int = SEED,
     same id and text get the same tokens under one seed.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInPandas(
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(
         _encode(vocabulary, seed, dropout),
         "doc_id long, n_tokens long, token_ids array<int>, lossless boolean")
 

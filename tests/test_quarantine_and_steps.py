@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plain_decoder import KNOWN, decode
 from sql_oracle import assert_same_rows
-from tidemark.operators.messages import type_transitions
+from tidemark.operators.messages import dedupe_redelivered, type_transitions
 from tidemark.operators.quarantine import replay_quarantine
 from tidemark.plans import table_jobs, topic_reports
 from tidemark.streaming.ingest import read_message_table
@@ -84,3 +84,19 @@ def test_steps_between_types_match_a_plain_pass(spark, scale):
                                      "clientId long, id long, type string, event_ts timestamp_ntz")
     assert_same_rows([tuple(r) for r in type_transitions(messages, slot_seconds=1).collect()], want)
     assert type_transitions(messages.where(F.lit(False))).isEmpty()
+
+
+def test_steps_of_first_deliveries_with_nulls_and_one_shuffle_of_messages(spark):
+    # made-up deliveries: (kpartition, koffset, id, clientId, type, seconds after noon)
+    deliveries = [(0, 1, 1, 7, "a", 0), (0, 1, 1, 7, "a", 0), (1, 5, 1, 7, "b", 9), (0, 2, 2, 7, None, 2),
+                  (0, 3, 3, 7, "a", 7205), (0, 4, 4, None, "a", 3), (0, 9, 4, 7, "a", 3), (0, 5, 5, None, "b", 4)]
+    msgs = spark.createDataFrame(deliveries, "kpartition int, koffset long, id long, clientId long, type string, s int")
+    msgs = msgs.withColumn("event_ts", F.expr("TIMESTAMP_NTZ'2024-01-01 12:00:00' + make_interval(0, 0, 0, 0, 0, 0, s)"))
+    first = dedupe_redelivered(msgs.drop("s"), keep=("event_ts",))
+    assert first.columns == ["id", "kpartition", "koffset", "type", "clientId", "event_ts", "n_deliveries"]
+    assert {r.id: (r.koffset, r.clientId, r.n_deliveries) for r in first.collect()} == {
+        1: (1, 7, 3), 2: (2, 7, 1), 3: (3, 7, 1), 4: (4, None, 2), 5: (5, None, 1)}
+    steps = type_transitions(first)
+    assert_same_rows([tuple(r) for r in steps.collect()], [("a", None, 1, 1, 2.0, 2.0), (None, "a", 1, 1, 7203.0, 7203.0)])
+    final = steps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final

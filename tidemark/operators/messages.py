message_type_transitions: shuffle only the columns that the steps need

Symptom: message_type_transitions wrote 360 MB of shuffle data for 85 MB of captured records.
Evidence: Finding each message's first delivery shuffled message texts that no step uses (129 MB), and steps within an hour and between hours each shuffled the messages by client and hour (28 and 36 MB).
Fix: Choose the needed columns before the first deliveries are found, and let both kinds of steps read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 679 s, shuffle 3.56 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 2619 -> 2156 s, shuffle 12.94 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 680 -> 735 s, shuffle 3.56 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -213,11 +213,13 @@ def duplicate_message_ids(msgs: DataFrame) -> DataFrame:
 
 def dedupe_redelivered(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per id: its first delivery (lowest koffset, then kpartition), with
-    the further columns ``keep`` of that record.
+    the payload columns that ``msgs`` has and the further columns ``keep`` of that record.
 
     ``min_by`` is a partial aggregate, so a heavily repeated id is reduced
-    inside each task before the exchange."""
-    fields = ["kpartition", "koffset"] + [c for c in model.PAYLOAD_COLUMNS if c != "id"] + list(keep)
+    inside each task before the exchange.  Its record is shuffled as a whole:
+    select the payload columns that are needed first."""
+    fields = (["kpartition", "koffset"] + [c for c in model.PAYLOAD_COLUMNS if c != "id" and c in msgs.columns]
+              + list(keep))
     first = F.min_by(F.struct(*fields), F.struct("koffset", "kpartition"))
     return (msgs.groupBy("id").agg(first.alias("f"), F.count(F.lit(1)).alias("n_deliveries"))
             .select("id", *[F.col("f")[c].alias(c) for c in fields], "n_deliveries"))
@@ -229,12 +231,13 @@ def type_transitions(msgs: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     ``msgs`` has one row per ``id``; they are taken in order of ``event_ts``, then
     ``id``.  Steps within a slot of time and steps from one slot to the next are
     found apart, so a client with a large share of all messages is spread over
-    its hours.  ``msgs`` is read twice.
+    its hours.  Both read the rows from one shuffle by client and slot.
     """
     at = epoch_micros(F.col("event_ts"))
     rows = (msgs.where(F.col("clientId").isNotNull())
             .select("clientId", "id", F.struct("type", at.alias("at")).alias("_now"),
-                    F.floor(at / F.lit(slot_seconds * 1_000_000)).alias("_slot")))
+                    F.floor(at / F.lit(slot_seconds * 1_000_000)).alias("_slot"))
+            .repartition("clientId", "_slot"))
     order = [F.col("_now.at"), F.col("id")]
     inside = rows.select("clientId", F.lag("_now").over(
         Window.partitionBy("clientId", "_slot").orderBy(*order)).alias("_last"), "_now")

@@ -155,7 +155,8 @@ def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
 def message_type_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Which message type follows which in the clients' activity, how often and after what time."""
     shared_root(spark)
-    first = M.dedupe_redelivered(kept_messages(spark, root), keep=("event_ts",))
+    msgs = kept_messages(spark, root).select(*_POSITION, "id", "clientId", "type", "event_ts")
+    first = M.dedupe_redelivered(msgs, keep=("event_ts",))
     # Both kinds of steps read these columns; checkpointed, payloads are decoded once.
     return M.type_transitions(first.select("clientId", "id", "type", "event_ts").checkpoint())
 

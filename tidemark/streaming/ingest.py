@@ -99,11 +99,7 @@ def batch_report(decoded: DataFrame, load_id: int, reports_path: str, delay_seco
     batches less the delay (null, and nothing late, before the first kept
     message).  It is read from their reports, so a replayed batch reports the same.
     """
-    spark = decoded.sparkSession
-    newest = None
-    if path_has_entries(spark, reports_path):
-        earlier = read_reports(spark, reports_path).where(F.col(LOAD_COLUMN) < load_id)
-        newest = earlier.agg(F.max("newest_event").cast("string")).first()[0]
+    newest = newest_event_before(decoded.sparkSession, load_id, reports_path, delay_seconds)
     watermark = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_seconds} SECONDS")
     outcome = F.col("outcome")
     is_kept = outcome == model.KEPT
@@ -115,6 +111,24 @@ def batch_report(decoded: DataFrame, load_id: int, reports_path: str, delay_seco
         F.max(F.when(is_kept, F.col("event_ts"))).alias("newest_event"))
 
 
+def newest_event_before(spark: SparkSession, load_id: int, reports_path: str, delay_seconds: int) -> str | None:
+    """The newest event time of all batches before ``load_id``, as text.
+
+    The report just before knows it: its watermark stands for all batches
+    before that one.  All reports are read only where that one is missing, as
+    when reports were left out for a while.
+    """
+    last = f"{reports_path}/{LOAD_COLUMN}={load_id - 1}"
+    if path_has_entries(spark, last):
+        earlier = read_reports(spark, last)
+    elif path_has_entries(spark, reports_path):
+        earlier = read_reports(spark, reports_path).where(F.col(LOAD_COLUMN) < load_id)
+    else:
+        return None
+    seen = F.greatest("newest_event", F.col("watermark") + F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    return earlier.agg(F.max(seen).cast("string")).first()[0]
+
+
 def read_reports(spark: SparkSession, reports_path: str) -> DataFrame:
     """The reports of all micro-batches so far, one row each."""
     return spark.read.schema(REPORT_SCHEMA).option("basePath", reports_path).parquet(reports_path)

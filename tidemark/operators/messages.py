message_type_transitions: shuffle each delivery's position once

Symptom: With fewer columns per delivery, a task that finds the first deliveries took in more rows and needed up to 235 MB on 12.6 million records, where the query's largest task had needed 218 MB.
Evidence: dedupe_redelivered sent each record's offset and partition twice, once in the record and once as its order.
Fix: Let the position lead the record and take the least one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 828 -> 679 s, shuffle 3.56 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 2619 -> 2156 s, shuffle 12.94 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 680 -> 735 s, shuffle 3.56 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -215,14 +215,14 @@ def dedupe_redelivered(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """One row per id: its first delivery (lowest koffset, then kpartition), with
     the payload columns that ``msgs`` has and the further columns ``keep`` of that record.
 
-    ``min_by`` is a partial aggregate, so a heavily repeated id is reduced
+    ``min`` is a partial aggregate, so a heavily repeated id is reduced
     inside each task before the exchange.  Its record is shuffled as a whole:
     select the payload columns that are needed first."""
-    fields = (["kpartition", "koffset"] + [c for c in model.PAYLOAD_COLUMNS if c != "id" and c in msgs.columns]
-              + list(keep))
-    first = F.min_by(F.struct(*fields), F.struct("koffset", "kpartition"))
+    payload = [c for c in model.PAYLOAD_COLUMNS if c != "id" and c in msgs.columns] + list(keep)
+    # The position leads, so the least record is the first delivery.
+    first = F.min(F.struct("koffset", "kpartition", *payload))
     return (msgs.groupBy("id").agg(first.alias("f"), F.count(F.lit(1)).alias("n_deliveries"))
-            .select("id", *[F.col("f")[c].alias(c) for c in fields], "n_deliveries"))
+            .select("id", *[F.col("f")[c].alias(c) for c in ("kpartition", "koffset", *payload)], "n_deliveries"))
 
 
 def type_transitions(msgs: DataFrame, slot_seconds: int = 3600) -> DataFrame:
